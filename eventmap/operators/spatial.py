@@ -18,12 +18,12 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmap.functions.geometry import (cover_cells, cover_index_ranges, haversine_m,
+from eventmap.functions.geometry import (cover_index_ranges, haversine_m, interleave,
                                          strictly_inside_cols, valid_box, z2_cell)
 from eventmap.schema import EARTH_RADIUS_M
 
-# Largest number of (box, cell) rows that is broadcast.
-CELL_BUDGET = 2_000_000
+# Largest number of (box, cell) rows that is broadcast (a few MB).
+CELL_BUDGET = 50_000
 # Cell sizes tried, finest first.
 LEVELS = tuple(range(30, 1, -2))
 # Salt buckets for per-site top-k, so one site with a crowd of candidates is
@@ -53,9 +53,18 @@ def choose_bits(boxes: DataFrame, budget: int = CELL_BUDGET) -> tuple[int, int]:
 
 
 def explode_box_cells(boxes: DataFrame, bits: int) -> DataFrame:
-    """One row per (box row, covered cell): the box columns plus ``cell``."""
-    return boxes.withColumn("cell", F.explode(cover_cells(
-        F.col("west"), F.col("south"), F.col("east"), F.col("north"), bits)))
+    """One row per (box row, covered cell): the box columns plus ``cell``.
+
+    Rows and columns of the grid are exploded one after the other and
+    interleaved as plain expressions, which keeps the step code-generated.
+    """
+    ix0, ix1, iy0, iy1 = cover_index_ranges(F.col("west"), F.col("south"),
+                                            F.col("east"), F.col("north"), bits)
+    ranged = boxes.where((ix0 <= ix1) & (iy0 <= iy1))
+    return (ranged.withColumn("_iy", F.explode(F.sequence(iy0, iy1)))
+            .withColumn("_ix", F.explode(F.sequence(ix0, ix1)))
+            .withColumn("cell", interleave(F.col("_ix"), F.col("_iy")))
+            .drop("_ix", "_iy"))
 
 
 def join_points_boxes(points: DataFrame, boxes: DataFrame, geom: str = "geom",
