@@ -87,15 +87,18 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
     the original text.
     """
     spark: SparkSession = lines.sparkSession
-    classify_lines(lines, box).write.mode("overwrite").parquet(staging_path)
-    staging = spark.read.parquet(staging_path)
+    # Staged by load, so that replacing one load reads only its own folder.
+    (classify_lines(lines, box).write.mode("overwrite").partitionBy("load_id")
+        .parquet(staging_path))
+    staging = spark.read.schema(classify_lines(lines, box).schema).parquet(staging_path)
     result = IngestResult(staging, store_root, name, quarantine_path_of(store_root, name))
 
     rows = result.stored_rows()
     if replace:
         fstore.replace_loads(rows, store_root, name, load_ids or [], bits=bits)
     else:
-        fstore.write_features(rows, store_root, name, bits=bits, mode="overwrite", by_load=True)
+        # A new store: laid out by day and cell, the load kept as a column.
+        fstore.write_features(rows, store_root, name, bits=bits, mode="overwrite")
 
     (staging.where(F.col("outcome").startswith("bad_"))
         .select("file_name", "line_no", F.col("outcome").alias("reason"), "line", "load_id")

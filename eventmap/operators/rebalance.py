@@ -33,18 +33,19 @@ def rebalance_cells(points: DataFrame, geom: str = "geom", cap_fraction: float =
     def prefix(b: int):
         return F.shiftright(F.col("z"), max_bits - b)
 
+    # A child never holds more points than its parent, so the crowded cells
+    # of every level come out of one aggregation over all levels at once
+    # (partial counts per task first).  At most 1 / cap_fraction cells are
+    # crowded per level, which bounds what reaches the driver.
+    levels = list(range(start_bits, max_bits + 1, 2))
+    per_level = located.select(F.explode(F.array(*[
+        F.struct(F.lit(b).alias("b"), prefix(b).alias("c")) for b in levels])).alias("p"))
+    crowded_rows = (per_level.groupBy("p.b", "p.c").agg(F.count(F.lit(1)).alias("n"))
+                    .where((F.col("n") > F.lit(cap)) & (F.col("b") < F.lit(max_bits)))
+                    .select("b", "c").collect())
     over: dict[int, list[int]] = {}
-    b = start_bits
-    parents: list[int] | None = None
-    while True:
-        rows = located if parents is None else located.where(prefix(b - 2).isin(parents))
-        counts = rows.groupBy(prefix(b).alias("c")).agg(F.count(F.lit(1)).alias("n"))
-        crowded = [r.c for r in counts.where(F.col("n") > F.lit(cap)).select("c").collect()]
-        if not crowded or b >= max_bits:
-            break
-        over[b] = crowded
-        parents = crowded
-        b += 2
+    for r in crowded_rows:
+        over.setdefault(int(r.b), []).append(int(r.c))
 
     # Final level of a point: the first level whose prefix is not crowded.
     expr = None

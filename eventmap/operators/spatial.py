@@ -105,10 +105,17 @@ def circle_boxes(sites: DataFrame, lon: str = "lon", lat: str = "lat",
     west, east = F.col(lon) - dlon, F.col(lon) + dlon
     south = F.greatest(F.col(lat) - dlat, F.lit(-90.0)) - F.lit(1e-9)
     north = F.least(F.col(lat) + dlat, F.lit(90.0)) + F.lit(1e-9)
+    # Pieces never overlap: a circle wider than a hemisphere of longitude
+    # takes the whole range as one piece; otherwise the part past the date
+    # line wraps round as a second piece.
+    whole = dlon >= F.lit(180.0)
     pieces = F.array(
-        F.struct(F.greatest(west, F.lit(-180.0)).alias("w"), F.least(east, F.lit(180.0)).alias("e")),
-        F.when(east > F.lit(180.0), F.struct(F.lit(-180.0).alias("w"), (east - F.lit(360.0)).alias("e"))),
-        F.when(west < F.lit(-180.0), F.struct((west + F.lit(360.0)).alias("w"), F.lit(180.0).alias("e"))))
+        F.struct(F.when(whole, F.lit(-180.0)).otherwise(F.greatest(west, F.lit(-180.0))).alias("w"),
+                 F.when(whole, F.lit(180.0)).otherwise(F.least(east, F.lit(180.0))).alias("e")),
+        F.when(~whole & (east > F.lit(180.0)),
+               F.struct(F.lit(-180.0).alias("w"), (east - F.lit(360.0)).alias("e"))),
+        F.when(~whole & (west < F.lit(-180.0)),
+               F.struct((west + F.lit(360.0)).alias("w"), F.lit(180.0).alias("e"))))
     # Open boxes: widen by an epsilon so closed-circle edges are covered.
     return (sites.withColumn("_piece", F.explode(F.filter(pieces, lambda s: s.isNotNull())))
             .withColumn("west", F.col("_piece.w") - F.lit(1e-9))
@@ -154,7 +161,7 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
               geom: str = "geom", site_key: str = "site_id", lon: str = "lon",
-              lat: str = "lat", start_radius_m: float = 1000.0, growth: float = 8.0
+              lat: str = "lat", start_radius_m: float = 5000.0, growth: float = 10.0
               ) -> DataFrame:
     """The k nearest points of every site, exact, ties by ``key`` ascending.
 
@@ -182,17 +189,18 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
         probe = open_sites.withColumn("radius_m", F.lit(r))
         hits = join_points_within(pts, probe, geom, lon, lat, "radius_m").select(
             site_key, key, "distance_m")
-        ranked = top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], want, key)
-        counts = hits.groupBy(site_key).agg(F.count(F.lit(1)).alias("_n"))
-        # The settled ids are at most the number of query sites.
-        settled_ids = counts.where(F.col("_n") >= want).select(site_key)
+        # The ranked rows are at most k per open site; written once to the
+        # checkpoint folder so the settled test and the result share them.
+        ranked = top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], want, key).checkpoint()
         if final:
             results.append(ranked)
             break
-        settled_list = [row[0] for row in settled_ids.collect()]
-        results.append(ranked.where(F.col(site_key).isin(settled_list)))
-        open_sites = open_sites.where(~F.col(site_key).isin(settled_list))
-        if open_sites.limit(1).count() == 0:
+        # A site is settled once its k-th candidate exists within the radius.
+        settled = [row[0] for row in ranked.where(F.col("rank") == want)
+                   .select(site_key).collect()]
+        results.append(ranked.where(F.col(site_key).isin(settled)))
+        open_sites = open_sites.where(~F.col(site_key).isin(settled))
+        if not open_sites.take(1):
             break
         radius *= growth
     out = results[0]

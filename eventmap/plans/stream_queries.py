@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmap.functions.codecs import bytes_to_long
 from eventmap.functions.geometry import z2_cell
 from eventmap.operators.spatial import join_points_boxes
 from eventmap.plans.area_queries import valid_areas
@@ -150,5 +149,3 @@ def feature_stream_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out")
     return spark.read.schema(out.schema).parquet(f"{run}/out")
 
-
-__all__ = ["bytes_to_long"]

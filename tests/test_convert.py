@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from eventmap.operators.convert import convert_lines, in_box
 from eventmap.operators.ingest import classify_lines

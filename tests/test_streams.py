@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from eventmap.sources import topics
 from eventmap.streaming import features as FS

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventmap.functions.text import tokens
 from eventmap.operators.words import top_words, word_counts
