@@ -181,6 +181,10 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
     if want == 0:
         return spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
     results = []
+    # Query sites form a small list; their ids tell when every site is settled.
+    remaining = {row[0] for row in open_sites.select(site_key).collect()}
+    if not remaining:
+        return spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
     radius = start_radius_m
     half_circumference = math.pi * EARTH_RADIUS_M
     while True:
@@ -200,7 +204,8 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
                    .select(site_key).collect()]
         results.append(ranked.where(F.col(site_key).isin(settled)))
         open_sites = open_sites.where(~F.col(site_key).isin(settled))
-        if not open_sites.take(1):
+        remaining -= set(settled)
+        if not remaining:
             break
         radius *= growth
     out = results[0]
