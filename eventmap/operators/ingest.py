@@ -87,10 +87,14 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
     the original text.
     """
     spark: SparkSession = lines.sparkSession
-    # Staged by load, so that replacing one load reads only its own folder.
-    (classify_lines(lines, box).write.mode("overwrite").partitionBy("load_id")
-        .parquet(staging_path))
-    staging = spark.read.schema(classify_lines(lines, box).schema).parquet(staging_path)
+    # Staged by load when loads are replaced, so that replacing one load
+    # reads only its own folder.
+    writer = classify_lines(lines, box).write.mode("overwrite")
+    if replace:
+        writer = writer.partitionBy("load_id")
+    writer.parquet(staging_path)
+    staged_schema = classify_lines(lines, box).schema
+    staging = spark.read.schema(staged_schema).parquet(staging_path)
     result = IngestResult(staging, store_root, name, quarantine_path_of(store_root, name))
 
     rows = result.stored_rows()

@@ -32,24 +32,32 @@ TOPK_SALT = 32
 
 
 def choose_bits(boxes: DataFrame, budget: int = CELL_BUDGET) -> tuple[int, int]:
-    """Finest cell size whose exploded cell count fits the budget.
-
-    One aggregate over the (small) box table gives the exact count at every
-    level; returns (bits, cells).  If no level fits, the coarsest is returned
-    with its count, and the caller does not broadcast.
+    """Finest cell size whose exploded cell count provably fits the budget.
+
+    A box spanning dx degrees of longitude and dy of latitude touches at
+    most (dx*m/360 + 2) * (dy*m/180 + 2) cells of an m x m grid.  Summed over
+    the boxes this bound needs only four sums, taken in one small aggregate;
+    the finest level whose bound fits is chosen.  Returns (bits, bound).  If
+    no level fits, the coarsest level is returned with its bound and the
+    caller does not broadcast.
     """
-    sums = []
-    for b in LEVELS:
-        ix0, ix1, iy0, iy1 = cover_index_ranges(F.col("west"), F.col("south"),
-                                                F.col("east"), F.col("north"), b)
-        n = F.greatest(ix1 - ix0 + 1, F.lit(0)) * F.greatest(iy1 - iy0 + 1, F.lit(0))
-        sums.append(F.coalesce(F.sum(n.cast("double")), F.lit(0.0)).alias(f"b{b}"))
-    row = boxes.agg(*sums).collect()[0]
+    dx = F.least(F.col("east"), F.lit(180.0)) - F.greatest(F.col("west"), F.lit(-180.0))
+    dy = F.least(F.col("north"), F.lit(90.0)) - F.greatest(F.col("south"), F.lit(-90.0))
+    dx, dy = F.greatest(dx, F.lit(0.0)), F.greatest(dy, F.lit(0.0))
+    row = boxes.agg(F.coalesce(F.sum(dx * dy), F.lit(0.0)).alias("a"),
+                    F.coalesce(F.sum(dx), F.lit(0.0)).alias("sx"),
+                    F.coalesce(F.sum(dy), F.lit(0.0)).alias("sy"),
+                    F.count(F.lit(1)).alias("n")).collect()[0]
+
+    def bound(b: int) -> int:
+        m = float(1 << (b // 2))
+        return math.ceil(row.a * m * m / (360.0 * 180.0) + 2 * row.sx * m / 360.0
+                         + 2 * row.sy * m / 180.0 + 4 * row.n)
+
     for b in LEVELS:
-        if row[f"b{b}"] <= budget:
-            return b, int(row[f"b{b}"])
-    b = LEVELS[-1]
-    return b, int(row[f"b{b}"])
+        if bound(b) <= budget:
+            return b, bound(b)
+    return LEVELS[-1], bound(LEVELS[-1])
 
 
 def explode_box_cells(boxes: DataFrame, bits: int) -> DataFrame:
@@ -161,7 +169,7 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
               geom: str = "geom", site_key: str = "site_id", lon: str = "lon",
-              lat: str = "lat", start_radius_m: float = 5000.0, growth: float = 10.0
+              lat: str = "lat", start_radius_m: float = 10_000.0, growth: float = 30.0
               ) -> DataFrame:
     """The k nearest points of every site, exact, ties by ``key`` ascending.
 
@@ -173,7 +181,12 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
     distance_m.
     """
     spark = points.sparkSession
-    pts = points.where(F.col(geom).isNotNull()).select(key, geom)
+    # Every round scans the points; a written table in the shared folder cuts
+    # their lineage so rounds do not recompute them.
+    from eventmap.session import new_run_dir
+    pts_path = new_run_dir(spark, "nearest-points")
+    points.where(F.col(geom).isNotNull()).select(key, geom).write.parquet(pts_path)
+    pts = spark.read.parquet(pts_path)
     open_sites = sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
         site_key, lon, lat)
     total = pts.count()
@@ -193,9 +206,9 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
         probe = open_sites.withColumn("radius_m", F.lit(r))
         hits = join_points_within(pts, probe, geom, lon, lat, "radius_m").select(
             site_key, key, "distance_m")
-        # The ranked rows are at most k per open site; written once to the
-        # checkpoint folder so the settled test and the result share them.
-        ranked = top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], want, key).checkpoint()
+        # The ranked rows are at most k per open site; kept (recomputable if
+        # an executor is lost) so the settled test and the result share them.
+        ranked = top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], want, key).persist()
         if final:
             results.append(ranked)
             break

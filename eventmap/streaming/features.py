@@ -124,11 +124,10 @@ def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint
             .write.mode("overwrite").parquet(f"{changes}/seq={batch_id:07d}"))
 
     run_available(agg, checkpoint, output_mode="update", foreach_batch=sink)
+    # Fold the changes by offset (not by batch), so the result never depends
+    # on the order in which micro-batches delivered a fid's messages.
     log = spark.read.parquet(changes)
-    latest = (log.groupBy("fid")
-              .agg(F.max_by(F.struct(*_STATE_FIELDS), F.col("batch_id")).alias("s"))
-              .select("fid", *[F.col(f"s.{c}").alias(c) for c in _STATE_FIELDS]))
-    return live_rows(latest)
+    return live_rows(latest_per_fid(log.select("fid", *_STATE_FIELDS)))
 
 
 def track_distance(records: DataFrame) -> DataFrame:
