@@ -19,6 +19,7 @@ from eventmap.functions.parsing import file_day_of
 from eventmap.operators.convert import box_flag, convert_lines
 from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX
 from eventmap.sources import store as fstore
+from eventmap.sources.export_files import SPLIT_KEYS, number_lines
 
 OUTCOMES = ("outside_box", "stored", "bad_date", "bad_point", "bad_number")
 
@@ -31,14 +32,15 @@ def classify_lines(lines: DataFrame, box: tuple[float, float, float, float] = DE
     day), outcome, line (kept for rejected lines only), fid and the 27
     attributes (NULL unless stored).
     """
+    keys = tuple(c for c in ("line_no", *SPLIT_KEYS) if c in lines.columns)
     flagged = box_flag(lines, box)
-    conv = convert_lines(flagged, keep=("file_name", "line_no", "line", "in_box"))
+    conv = convert_lines(flagged, keep=("file_name", *keys, "line", "in_box"))
     inside = F.col("in_box")
     outcome = F.when(~inside, F.lit("outside_box")).otherwise(
         F.coalesce(F.col("reject_reason"), F.lit("stored")))
     stored = outcome == F.lit("stored")
     return conv.select(
-        "file_name", "line_no",
+        "file_name", *keys,
         file_day_of("file_name").alias("file_day"),
         F.substring("file_name", 1, 8).alias("load_id"),
         outcome.alias("outcome"),
@@ -80,6 +82,10 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
                  replace: bool = False, load_ids: list[str] | None = None) -> IngestResult:
     """Ingest export lines into the feature store.
 
+    ``lines`` holds file_name, line and either line_no or the split keys of
+    :func:`eventmap.sources.export_files.scan_lines_unnumbered` (then the
+    text is read once and numbered from the staging table).
+
     ``replace=False`` writes a new store (overwriting ``root/name``).
     ``replace=True`` replaces only the loads in ``load_ids`` (the file days
     read) and keeps every other load.  Rejected in-box lines go to the
@@ -95,6 +101,10 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
     writer.parquet(staging_path)
     staged_schema = classify_lines(lines, box).schema
     staging = spark.read.schema(staged_schema).parquet(staging_path)
+    if "_row" in staging.columns:
+        # Lines were staged with their split keys: number them from the
+        # staged key columns instead of reading the text a second time.
+        staging = number_lines(staging)
     result = IngestResult(staging, store_root, name, quarantine_path_of(store_root, name))
 
     rows = result.stored_rows()

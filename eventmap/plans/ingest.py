@@ -32,7 +32,7 @@ def ingest_days(spark: SparkSession, export_root: str, store_root: str,
     of these days in an existing store.
     """
     globs = ef.day_globs(spark, export_root, start, end)
-    lines = ef.scan_lines(spark, globs)
+    lines = ef.scan_lines_unnumbered(spark, globs)
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     load_ids = [(start_d + dt.timedelta(days=i)).strftime("%Y%m%d")
                 for i in range((end_d - start_d).days + 1)]

@@ -24,34 +24,52 @@ def _as_list(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read text files as (file_name, line_no, line); line_no counts from 1.
-
-    A large file is read in several splits, so the position of a line in its
-    file is the line's position inside its split plus the lines of the
-    earlier splits of that file.  The per-split counts form a small table
-    (one row per file split, i.e. at most input bytes / split size rows) that
-    is broadcast back; the lines themselves are never shuffled or sorted.
-    ``monotonically_increasing_id`` numbers rows in scan order inside a task,
-    and the split-to-task assignment of a file scan is fixed by the listing,
-    so both branches see the same numbers.
+SPLIT_KEYS = ("_path", "_block", "_row")
+
+
+def scan_lines_unnumbered(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read text files as (file_name, line) plus the split keys of each line.
+
+    ``_path`` and ``_block`` name the file split a line was read from and
+    ``_row`` its position in the scan (``monotonically_increasing_id``
+    numbers rows in scan order inside a task, and the split-to-task
+    assignment of a file scan is fixed by the listing).  :func:`number_lines`
+    turns these into line numbers.
     """
-    raw = (spark.read.option("lineSep", "\n").text(_as_list(paths))
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_name").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_row")))
-    splits = (raw.groupBy("_path", "_block")
+    return (spark.read.option("lineSep", "\n").text(_as_list(paths))
+            .select(F.col("_metadata.file_name").alias("file_name"),
+                    F.col("value").alias("line"),
+                    F.col("_metadata.file_path").alias("_path"),
+                    F.col("_metadata.file_block_start").alias("_block"),
+                    F.monotonically_increasing_id().alias("_row")))
+
+
+def number_lines(df: DataFrame) -> DataFrame:
+    """Replace the split keys of :func:`scan_lines_unnumbered` rows by line_no.
+
+    A large file is read in several splits, so a line's position in its file
+    is its position inside its split plus the lines of the earlier splits of
+    that file.  The per-split counts form a small table (one row per file
+    split, i.e. at most input bytes / split size rows) that is broadcast
+    back; the lines themselves are never shuffled or sorted.  When ``df`` is
+    a written table, the counting pass reads only the three key columns.
+    """
+    splits = (df.groupBy("_path", "_block")
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.select("_path", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (raw.join(F.broadcast(splits), ["_path", "_block"])
+    rest = [c for c in df.columns if c not in SPLIT_KEYS and c not in ("file_name", "line_no")]
+    return (df.join(F.broadcast(splits), ["_path", "_block"])
             .select("file_name",
                     (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-                    "line"))
+                    *rest))
+
+
+def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read text files as (file_name, line_no, line); line_no counts from 1."""
+    return number_lines(scan_lines_unnumbered(spark, paths)).select("file_name", "line_no", "line")
 
 
 def export_fields(line: str = "line") -> list:
