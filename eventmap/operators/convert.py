@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventmap.functions.geometry import make_point, strictly_inside
 from eventmap.functions.parsing import (decimal_ok, int_ok, parse_day, parse_decimal, parse_int,
                                         split_fields)
-from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX, FEATURE_ATTRIBUTES
+from eventmap.schema import DEFAULT_BOX, FEATURE_ATTRIBUTES
 
 _FIELDS = "_fields"
 
@@ -71,11 +71,12 @@ def box_flag(df: DataFrame, box: tuple[float, float, float, float] = DEFAULT_BOX
     return df.withColumn(name, F.coalesce(strictly_inside(lon, lat, box), F.lit(False)))
 
 
-def _attribute_values(fields: Column) -> tuple[dict[str, Column], Column, Column, Column]:
+def _attribute_values(fields: Column, attributes=FEATURE_ATTRIBUTES
+                      ) -> tuple[dict[str, Column], Column, Column, Column]:
     values: dict[str, Column] = {}
     number_checks = []
     date_ok = point_ok = None
-    for name, pos, kind in FEATURE_ATTRIBUTES:
+    for name, pos, kind in attributes:
         if kind == "string":
             values[name] = _f(fields, pos)
         elif kind == "int":
@@ -94,29 +95,34 @@ def _attribute_values(fields: Column) -> tuple[dict[str, Column], Column, Column
             values[name] = make_point(parse_decimal(_f(fields, x_pos)),
                                       parse_decimal(_f(fields, y_pos)))
             point_ok = values[name].isNotNull()
-    numbers_ok = number_checks[0]
-    for c in number_checks[1:]:
+    numbers_ok = F.lit(True)
+    for c in number_checks:
         numbers_ok = numbers_ok & c
+    if date_ok is None or point_ok is None:
+        raise ValueError("a feature type needs one date and one point attribute")
     return values, date_ok, point_ok, numbers_ok
 
 
-def convert_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Convert every line: ``keep`` columns, fid, the 27 attributes, reject_reason.
+def convert_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
+                  attributes=FEATURE_ATTRIBUTES) -> DataFrame:
+    """Convert every line: ``keep`` columns, fid, the attributes, reject_reason.
 
-    Accepted and rejected rows come out of the same pass; split them with
-    :func:`accepted` and :func:`rejected`.
+    ``attributes`` is the feature type as (name, source field, kind) entries
+    (kinds string, int, double, date, point), by default the event type of
+    :mod:`eventmap.schema`.  Accepted and rejected rows come out of the same
+    pass; split them with :func:`accepted` and :func:`rejected`.
     """
     df = with_fields(df, line)
-    values, date_ok, point_ok, numbers_ok = _attribute_values(F.col(_FIELDS))
+    values, date_ok, point_ok, numbers_ok = _attribute_values(F.col(_FIELDS), attributes)
+    names = [name for name, _, _ in attributes]
     reason = (F.when(~date_ok, F.lit("bad_date"))
               .when(~point_ok, F.lit("bad_point"))
               .when(~numbers_ok, F.lit("bad_number")))
     staged = df.select(*keep, fid_of(line).alias("fid"),
-                       *[values[n].alias(n) for n in ATTRIBUTE_NAMES],
+                       *[values[n].alias(n) for n in names],
                        reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
-    return staged.select(*keep, "fid",
-                         *[F.when(ok, F.col(n)).alias(n) for n in ATTRIBUTE_NAMES],
+    return staged.select(*keep, "fid", *[F.when(ok, F.col(n)).alias(n) for n in names],
                          "reject_reason")
 
 

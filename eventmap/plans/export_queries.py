@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmap.functions.parsing import file_day_of, split_fields
 from eventmap.operators.convert import accepted, box_flag, convert_lines, fid_of, in_box
 from eventmap.operators.ingest import classify_lines
+from eventmap.operators.views import sql_over_view
 from eventmap.plans.tables import export_lines
 from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX, EXPORT_FIELDS
 from eventmap.session import new_run_dir, spread
@@ -44,8 +45,7 @@ def raw_sql_view(spark: SparkSession, folder: str, sql: str = RAW_BOX_SQL,
                  view: str = "raw_data") -> DataFrame:
     """Name the positional table as a view and run user SQL over it."""
     raw = lines_of(spark, folder).select("file_name", "line_no", *ef.export_fields("line"))
-    raw.createOrReplaceTempView(view)
-    return spark.sql(sql)
+    return sql_over_view(raw, sql, view)
 
 
 def export_staged_rows(spark: SparkSession, folder: str, staging: str | None = None,

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import buffer_ring, ring_bounds, z2_cell
 from eventmap.operators.rebalance import rebalance_cells
+from eventmap.operators.views import preview
 from eventmap.plans.ingest import FEATURE_NAME, buffer_query_sql
 from eventmap.plans.tables import stored_features
 from eventmap.schema import FEATURE_COLUMNS
@@ -46,11 +47,8 @@ def approx_distinct_fids_per_day(spark: SparkSession, folder: str, rsd: float =
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first n stored rows by fid then load_id, numbered from 1."""
-    sf = stored_features(spark, folder)
-    top = sf.orderBy("fid", "load_id").limit(n)
-    order = Window.orderBy("fid", "load_id")
-    return top.select(F.row_number().over(order).cast("int").alias("rn"), "fid", "load_id",
-                      "globalEventId", "dtg", "actor1Name", "actor2Name")
+    top = preview(stored_features(spark, folder), n, ["fid", "load_id"], number="rn")
+    return top.select("rn", "fid", "load_id", "globalEventId", "dtg", "actor1Name", "actor2Name")
 
 
 def distinct_points(spark: SparkSession, folder: str) -> DataFrame:

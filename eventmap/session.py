@@ -51,6 +51,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_bounded(df: DataFrame, bound: DataFrame,
+                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` when ``bound`` (a table with at least as many rows as
+    ``df`` can have, e.g. the dimension it is grouped by) is small.
+
+    Counting the bounding dimension table is cheap and avoids computing
+    ``df`` twice.
+    """
+    n = bound.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem of ``path`` and the path object, for listings."""
     jvm = spark.sparkContext._jvm

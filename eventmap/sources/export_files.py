@@ -82,6 +82,22 @@ def export_fields(line: str = "line") -> list:
             for i in range(EXPORT_FIELDS)]
 
 
+def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "\t",
+                   n_cols: int = EXPORT_FIELDS) -> DataFrame:
+    """Headerless delimited text as file_name, line_no and ``n_cols`` text
+    columns _c0.. (no quoting, nothing trimmed, empty or missing as NULL,
+    extra fields dropped).  Any Hadoop path or glob works."""
+    lines = scan_lines(spark, paths)
+    fields = F.split(F.col("line"), _regex_quote(sep), -1)
+    return lines.select("file_name", "line_no", *[
+        F.nullif(F.get(fields, i), F.lit("")).alias(f"_c{i}") for i in range(n_cols)])
+
+
+def _regex_quote(sep: str) -> str:
+    import re
+    return re.escape(sep)
+
+
 def scan_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Export files as file_name, line_no and the 42 positional text columns."""
     return scan_lines(spark, paths).select("file_name", "line_no", *export_fields("line"))

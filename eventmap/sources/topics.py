@@ -93,3 +93,24 @@ def utf8_records(records: DataFrame) -> DataFrame:
     return records.select(F.col("key").cast("string").alias("key"),
                           F.col("value").cast("string").alias("value"),
                           "partition", "offset", "timestamp")
+
+
+def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str, stream: bool = True,
+               **options: str) -> DataFrame:
+    """A Kafka topic from its earliest offsets, with the same record columns.
+
+    Needs Spark's Kafka connector on the classpath (not bundled here).
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic).option("startingOffsets", "earliest"))
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(*RECORD_COLUMNS)
+
+
+def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write ``key`` and ``value`` columns to a Kafka topic (connector needed)."""
+    (df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+       .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+       .option("topic", topic).save())
