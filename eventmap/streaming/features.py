@@ -130,25 +130,38 @@ def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint
     return live_rows(latest_per_fid(log.select("fid", *_STATE_FIELDS)))
 
 
-def track_distance(records: DataFrame) -> DataFrame:
+def track_distance(records: DataFrame, bucket_offsets: int = 1 << 16) -> DataFrame:
     """Great-circle length of each fid's track of reported points.
 
     Redeliveries (a value equal to an earlier one of the same fid) are
-    dropped; deletions do not break a track.  Consecutive points are paired
-    with ``lag`` over the fid's messages in offset order.
+    dropped; deletions do not break a track.  So that one very busy fid is
+    not walked by a single task, its messages are cut into offset buckets:
+    consecutive points are paired with ``lag`` inside each (fid, bucket), and
+    the last point of a bucket is paired with the first of the next in a
+    second window over the per-bucket rows only.
     """
     from eventmap.functions.geometry import haversine_m
 
+    def dist(a, b):
+        return haversine_m(a.getField("x"), a.getField("y"), b.getField("x"), b.getField("y"))
+
     v = valid_features(records).where(F.col("geom").isNotNull())
     first = (v.groupBy("fid", "value_text")
              .agg(F.min_by(F.struct("offset", "geom"), F.col("offset")).alias("m"))
-             .select("fid", F.col("m.offset").alias("offset"), F.col("m.geom").alias("geom")))
-    w = Window.partitionBy("fid").orderBy("offset")
+             .select("fid", F.col("m.offset").alias("offset"), F.col("m.geom").alias("geom"))
+             .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket_offsets))))
+    w = Window.partitionBy("fid", "bucket").orderBy("offset")
     prev = F.lag("geom").over(w)
-    steps = first.withColumn("step", F.when(prev.isNotNull(), haversine_m(
-        prev.getField("x"), prev.getField("y"), F.col("geom.x"), F.col("geom.y"))))
-    return steps.groupBy("fid").agg(F.count(F.lit(1)).alias("positions"),
-                                    F.coalesce(F.sum("step"), F.lit(0.0)).alias("distance_m"))
+    steps = first.withColumn("step", F.when(prev.isNotNull(), dist(prev, F.col("geom"))))
+    buckets = steps.groupBy("fid", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("step"), F.lit(0.0)).alias("inner"),
+        F.min_by("geom", F.col("offset")).alias("head"), F.max_by("geom", F.col("offset")).alias("tail"))
+    wb = Window.partitionBy("fid").orderBy("bucket")
+    prev_tail = F.lag("tail").over(wb)
+    joined = buckets.withColumn("link", F.when(prev_tail.isNotNull(), dist(prev_tail, F.col("head"))))
+    return joined.groupBy("fid").agg(
+        F.sum("n").alias("positions"),
+        (F.sum("inner") + F.coalesce(F.sum("link"), F.lit(0.0))).alias("distance_m"))
 
 
 def feature_messages_of(features: DataFrame) -> DataFrame:

@@ -68,3 +68,21 @@ def test_current_state_upserts_and_deletes(spark, scratch):
     assert {r.fid: (r.geom.x, r.offset) for r in batch.collect()} == got
     q = {(r.fid, r.reason) for r in FS.quarantine_rows(topics.read_topic(spark, f"{scratch}/src")).collect()}
     assert q == {("d", "bad_json"), ("a", "bad_point"), ("d", "bad_date")}
+
+
+def test_track_distance_splits_busy_tracks_exactly(spark):
+    import math
+    # Made-up messages: one fid walks east along the equator in 0.01 degree steps,
+    # with a redelivered copy that must not count.
+    rows, off = [], 0
+    for i in range(50):
+        rows.append(("walker", _feature(0.01 * i, 0.0), 0, off))
+        off += 7
+    rows.append(("walker", _feature(0.0, 0.0), 0, off))
+    recs = spark.createDataFrame([(k.encode(), v.encode(), "t", p, o, None, 0) for k, v, p, o in rows],
+                                 topics.TOPIC_SCHEMA)
+    small = FS.track_distance(recs, bucket_offsets=16).first()
+    whole = FS.track_distance(recs, bucket_offsets=1 << 40).first()
+    step = 2 * 6371008.7714 * math.asin(math.sin(math.radians(0.01) / 2))
+    assert small.positions == whole.positions == 50
+    assert abs(small.distance_m - 49 * step) < 1e-6 and abs(whole.distance_m - small.distance_m) < 1e-6
