@@ -124,3 +124,28 @@ def copy_feature_store(spark: SparkSession, folder: str, src_root: str | None =
     return fstore.read_features(spark, dst_root, FEATURE_NAME, keep_layout=True).select(
         *FEATURE_COLUMNS, "load_id", "day", "z2")
 
+
+
+def actor_pair_day_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows and mentions per (actor1Code, actor2Code) pair and event day.
+
+    Shows which actor pairs dominate each day; a NULL code forms its own
+    group.  Partial counts per task come first, so a dominant pair is
+    pre-summed before the shuffle.
+    """
+    sf = stored_features(spark, folder)
+    return (sf.groupBy("actor1Code", "actor2Code", F.to_date("dtg").alias("day"))
+            .agg(F.count(F.lit(1)).alias("features"), F.sum("numMentions").alias("mentions")))
+
+
+def cell_day_tone(spark: SparkSession, folder: str, bits: int = 8) -> DataFrame:
+    """Per event day and Z-order cell: rows, mean tone and the Goldstein range.
+
+    The map layer a dashboard draws from the store, one row per occupied
+    (day, cell).
+    """
+    sf = stored_features(spark, folder)
+    return (sf.groupBy(F.to_date("dtg").alias("day"), z2_cell("geom", bits).alias("z2"))
+            .agg(F.count(F.lit(1)).alias("features"), F.avg("avgTone").alias("avg_tone"),
+                 F.min("goldsteinScale").alias("min_goldstein"),
+                 F.max("goldsteinScale").alias("max_goldstein")))
