@@ -23,16 +23,39 @@ FROM points
 """
 
 
+def prefilter(lines: DataFrame, sql: str, view: str = "raw_data") -> DataFrame:
+    """Run user-edited SQL over the raw lines before conversion.
+
+    The view holds file_name, line, the positional text columns _c0.._c41
+    and the line's split keys.  The SQL may drop rows but must keep
+    file_name, line and the split keys (``SELECT *`` does); otherwise the
+    lines could not be converted or numbered, so a ValueError is raised.
+    """
+    from eventmap.operators.views import sql_over_view
+
+    raw = lines.select("*", *ef.export_fields("line"))
+    out = sql_over_view(raw, sql, view)
+    needed = ["file_name", "line", *[c for c in ef.SPLIT_KEYS if c in lines.columns]]
+    missing = [c for c in needed if c not in out.columns]
+    if missing:
+        raise ValueError(f"ingest SQL must keep columns {missing} (SELECT * keeps them)")
+    return out.select(*lines.columns)
+
+
 def ingest_days(spark: SparkSession, export_root: str, store_root: str,
                 start: dt.date | str, end: dt.date | str, name: str = FEATURE_NAME,
-                box=DEFAULT_BOX, bits: int = 4, replace: bool = False) -> IngestResult:
+                box=DEFAULT_BOX, bits: int = 4, replace: bool = False,
+                sql: str | None = None) -> IngestResult:
     """Ingest the export files of the days start..end (inclusive) into a store.
 
     Fails when a day has no file.  ``replace=True`` replaces only the loads
-    of these days in an existing store.
+    of these days in an existing store.  ``sql`` optionally filters the raw
+    lines first (see :func:`prefilter`); the strict box test still applies.
     """
     globs = ef.day_globs(spark, export_root, start, end)
     lines = ef.scan_lines_unnumbered(spark, globs)
+    if sql:
+        lines = prefilter(lines, sql)
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     load_ids = [(start_d + dt.timedelta(days=i)).strftime("%Y%m%d")
                 for i in range((end_d - start_d).days + 1)]

@@ -10,6 +10,7 @@ schema (:data:`eventmap.schema.EXPORT_TEXT_SCHEMA`).
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -94,7 +95,6 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
 
 
 def _regex_quote(sep: str) -> str:
-    import re
     return re.escape(sep)
 
 

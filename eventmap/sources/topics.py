@@ -88,6 +88,13 @@ def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8)
     records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/seq={seq:07d}")
 
 
+def text_messages(df: DataFrame, col: str) -> DataFrame:
+    """One keyless message per line of a text column (split at line feeds)."""
+    lines = df.select(F.explode(F.split(F.col(col), "\n", -1)).alias("line"))
+    return lines.select(F.lit(None).cast("binary").alias("key"),
+                        F.col("line").cast("binary").alias("value"))
+
+
 def utf8_records(records: DataFrame) -> DataFrame:
     """Key and value decoded as UTF-8 text, with partition, offset and timestamp."""
     return records.select(F.col("key").cast("string").alias("key"),

@@ -109,3 +109,28 @@ def test_replace_loads_keeps_other_loads_and_is_repeatable(spark, scratch):
         fstore.replace_loads(new, scratch, "t", ["20240101"], bits=4)
         got = sorted((r.fid, r.load_id) for r in fstore.read_features(spark, scratch, "t").collect())
         assert got == [("n1", "20240101"), ("x2", "20231231")]
+
+
+def test_ingest_sql_prefilter_and_missing_columns(spark, scratch):
+    from eventmap.plans.ingest import ingest_days
+    from tests.test_convert import _line
+
+    os.makedirs(f"{scratch}/files", exist_ok=True)
+    lines = [_line(), _line({1: "500002", 7: "PERTH"}), _line({32: "abc"})]
+    with open(f"{scratch}/files/20240101.export.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    res = ingest_days(spark, f"{scratch}/files", f"{scratch}/store", "2024-01-01", "2024-01-01",
+                      sql="SELECT * FROM raw_data WHERE _c6 <> 'PERTH'")
+    got = fstore.read_features(spark, f"{scratch}/store", "gdelt").collect()
+    assert [r.globalEventId for r in got] == ["500001"]
+    assert [(r.line_no, r.reason) for r in res.quarantine().collect()] == [(3, "bad_number")]
+    with pytest.raises(ValueError):
+        ingest_days(spark, f"{scratch}/files", f"{scratch}/store2", "2024-01-01", "2024-01-01",
+                    sql="SELECT file_name FROM raw_data")
+
+
+def test_text_messages_split_lines(spark):
+    from eventmap.sources import topics
+    df = spark.createDataFrame([("a b\nc\n\nd",)], "text string")
+    got = [r.value.decode() for r in topics.text_messages(df, "text").collect()]
+    assert got == ["a b", "c", "", "d"]
