@@ -109,10 +109,8 @@ def feature_stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Live features after the whole topic, kept by a streaming upsert; invalid
     messages are quarantined by a companion stream."""
     run = new_run_dir(spark, "feature-state")
-    FS.run_to_folder(spark, folder, f"{run}/quarantine", f"{run}/quarantine-checkpoint",
-                     FS.quarantine_rows, source_glob=_glob(FEATURE_TOPIC))
     return FS.run_current_state(spark, folder, f"{run}/changes", f"{run}/checkpoint",
-                                source_glob=_glob(FEATURE_TOPIC))
+                                source_glob=_glob(FEATURE_TOPIC), quarantine=f"{run}/quarantine")
 
 
 def live_features_per_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from eventmap.functions.codecs import feature_json, parse_feature_json
 from eventmap.functions.geometry import buffer_ring, strictly_inside, z2_cell
 from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX
 from eventmap.sources import topics
-from eventmap.streaming.runner import run_available
+from eventmap.streaming.runner import await_all, run_available, start_available
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def current_state(records: DataFrame) -> DataFrame:
 
 def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint: str,
                       source_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      quarantine: str | None = None) -> DataFrame:
     """Streaming form: upsert by fid, delete on a NULL value.
 
     The streaming aggregate keeps the latest message per fid in the state
@@ -123,7 +124,14 @@ def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite").parquet(f"{changes}/seq={batch_id:07d}"))
 
-    run_available(agg, checkpoint, output_mode="update", foreach_batch=sink)
+    queries = [start_available(agg, checkpoint, output_mode="update", foreach_batch=sink)]
+    if quarantine:
+        # Invalid messages go to a side folder from a companion query over
+        # the same source, running at the same time.
+        side = quarantine_rows(topics.read_topic_stream(spark, source, source_glob,
+                                                        max_files_per_trigger))
+        queries.append(start_available(side, f"{checkpoint}-quarantine", sink_path=quarantine))
+    await_all(*queries)
     # Fold the changes by offset (not by batch), so the result never depends
     # on the order in which micro-batches delivered a fid's messages.
     log = spark.read.parquet(changes)

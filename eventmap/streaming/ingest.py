@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventmap.operators.ingest import classify_lines
 from eventmap.schema import DEFAULT_BOX, FEATURE_COLUMNS
 from eventmap.sources import store as fstore
-from eventmap.streaming.runner import run_available
+from eventmap.streaming.runner import await_all, start_available
 
 
 def _watch(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
@@ -55,7 +55,8 @@ def run_stream_ingest(spark: SparkSession, folder: str, store_root: str, name: s
         "line_no", F.lit(None).cast("long"))
     staged = classify_lines(lines, box).where(F.col("outcome") == "stored")
     rows = fstore.with_layout(staged.select(*FEATURE_COLUMNS), bits)
-    run_available(rows, f"{checkpoint}/store", sink_path=base, partition_by=["day", "z2"])
+    store_query = start_available(rows, f"{checkpoint}/store", sink_path=base,
+                                  partition_by=["day", "z2"])
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         rejected = (classify_lines(_number_lines(batch), box)
@@ -63,8 +64,9 @@ def run_stream_ingest(spark: SparkSession, folder: str, store_root: str, name: s
                     .select("file_name", "line_no", F.col("outcome").alias("reason"), "line"))
         rejected.write.mode("overwrite").parquet(f"{base}.quarantine/seq={batch_id:07d}")
 
-    run_available(_watch(spark, folder, max_files_per_trigger), f"{checkpoint}/quarantine",
-                  foreach_batch=quarantine)
+    side_query = start_available(_watch(spark, folder, max_files_per_trigger),
+                                 f"{checkpoint}/quarantine", foreach_batch=quarantine)
+    await_all(store_query, side_query)
 
 
 def read_stream_store(spark: SparkSession, store_root: str, name: str) -> DataFrame:

@@ -86,3 +86,26 @@ def test_track_distance_splits_busy_tracks_exactly(spark):
     step = 2 * 6371008.7714 * math.asin(math.sin(math.radians(0.01) / 2))
     assert small.positions == whole.positions == 50
     assert abs(small.distance_m - 49 * step) < 1e-6 and abs(whole.distance_m - small.distance_m) < 1e-6
+
+
+def test_stream_ingest_restart_neither_loses_nor_repeats(spark, scratch):
+    import os
+    from eventmap.streaming.ingest import read_stream_store, run_stream_ingest
+    from tests.test_convert import _line
+
+    watch = f"{scratch}/incoming"
+    os.makedirs(watch)
+
+    def drop(name, lines):
+        with open(f"{watch}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+
+    drop("20240101.export.csv", [_line(), _line({1: "2"}), _line({32: "abc"})])
+    run_stream_ingest(spark, watch, f"{scratch}/store", "g", f"{scratch}/ck")
+    drop("20240102.export.csv", [_line({1: "3", 2: "20240102"}), _line({41: "10.0"})])
+    run_stream_ingest(spark, watch, f"{scratch}/store", "g", f"{scratch}/ck")
+    run_stream_ingest(spark, watch, f"{scratch}/store", "g", f"{scratch}/ck")
+    got = sorted(r.globalEventId for r in read_stream_store(spark, f"{scratch}/store", "g").collect())
+    assert got == ["2", "3", "500001"]
+    q = spark.read.parquet(f"{scratch}/store/g.quarantine").collect()
+    assert [(r.file_name, r.line_no, r.reason) for r in q] == [("20240101.export.csv", 3, "bad_number")]
