@@ -14,7 +14,7 @@ from eventmap.session import new_run_dir
 from eventmap.sources import export_files as ef
 from eventmap.sources import store as fstore
 
-FEATURE_NAME = "gdelt"
+FEATURE_NAME = "events"
 
 # The spatial query of the flagship, as SQL text over the reloaded store.
 STORE_BUFFER_SQL = """

@@ -121,7 +121,7 @@ def test_ingest_sql_prefilter_and_missing_columns(spark, scratch):
         fh.write("\n".join(lines) + "\n")
     res = ingest_days(spark, f"{scratch}/files", f"{scratch}/store", "2024-01-01", "2024-01-01",
                       sql="SELECT * FROM raw_data WHERE _c6 <> 'PERTH'")
-    got = fstore.read_features(spark, f"{scratch}/store", "gdelt").collect()
+    got = fstore.read_features(spark, f"{scratch}/store", "events").collect()
     assert [r.globalEventId for r in got] == ["500001"]
     assert [(r.line_no, r.reason) for r in res.quarantine().collect()] == [(3, "bad_number")]
     with pytest.raises(ValueError):
