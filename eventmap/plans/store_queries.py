@@ -85,10 +85,8 @@ def dedupe_feature_store(spark: SparkSession, folder: str, target_root: str | No
     The de-duplicated store is written to a new root; readers switch to it
     once the write has committed, so the old store stays whole until then.
     """
-    sf = stored_features(spark, folder)
     cols = FEATURE_COLUMNS + ["load_id"]
-    latest = (sf.groupBy("fid").agg(F.max_by(F.struct(*cols), F.col("load_id")).alias("r"))
-              .select(*[F.col(f"r.{c}").alias(c) for c in cols]))
+    latest = fstore.latest_copies(stored_features(spark, folder).select(*cols))
     target_root = target_root or new_run_dir(spark, "dedup")
     fstore.write_features(latest, target_root, FEATURE_NAME, bits=bits, mode="overwrite")
     return fstore.read_features(spark, target_root, FEATURE_NAME).select(*cols)

@@ -176,5 +176,17 @@ def copy_store(spark: SparkSession, src_root: str, dst_root: str, name: str,
                    by_load=by_load)
 
 
+def latest_copies(features: DataFrame, key: str = "fid", order: str = "load_id") -> DataFrame:
+    """One row per ``key``: the row with the greatest ``order`` (the latest load).
+
+    ``max_by`` aggregates partially in every task, so a fid repeated many
+    times is reduced before the shuffle.  Running it on its own output
+    changes nothing.
+    """
+    cols = features.columns
+    return (features.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+
+
 def load_ids_of(days: Sequence[dt.date | str]) -> list[str]:
     return [dt.date.fromisoformat(str(d)).strftime("%Y%m%d") for d in days]

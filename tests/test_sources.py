@@ -134,3 +134,42 @@ def test_text_messages_split_lines(spark):
     df = spark.createDataFrame([("a b\nc\n\nd",)], "text string")
     got = [r.value.decode() for r in topics.text_messages(df, "text").collect()]
     assert got == ["a b", "c", "", "d"]
+
+
+def test_latest_copies_is_idempotent(spark):
+    rows = [("a", 151.0, -33.0, "2024-01-01", "20240101"), ("a", 151.0, -33.0, "2024-01-01", "20240103"),
+            ("b", 140.0, -20.0, "2024-01-02", "20240102"), ("b", 140.0, -20.0, "2024-01-02", "20240102")]
+    df = _features(spark, rows)
+    once = fstore.latest_copies(df)
+    twice = fstore.latest_copies(once)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    assert sorted((r.fid, r.load_id) for r in once.collect()) == [("a", "20240103"), ("b", "20240102")]
+
+
+def test_loads_one_at_a_time_in_any_order_equal_one_load(spark, scratch):
+    from eventmap.plans.ingest import incremental_ingest
+    from tests.test_convert import _line
+
+    os.makedirs(f"{scratch}/files")
+    days = {"20240101": [_line(), _line({1: "2", 2: "20231229"})],
+            "20240102": [_line({1: "3", 2: "20240102"}), _line({1: "4", 2: "20240101"})],
+            "20240103": [_line({1: "5", 2: "20240103"}), _line({32: "abc"})]}
+    for d, lines in days.items():
+        with open(f"{scratch}/files/{d}.export.csv", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    old = _features(spark, [("o1", 151.0, -33.0, "2024-01-01", "20240101"),
+                            ("o2", 151.0, -33.0, "2024-01-02", "20231231")])
+
+    def fresh(label):
+        root = f"{scratch}/{label}"
+        fstore.write_features(old, root, "events", bits=4, by_load=True)
+        return root
+
+    a = fresh("all")
+    all_at_once = incremental_ingest(spark, f"{scratch}/files", a, "2024-01-01", "2024-01-03")
+    b = fresh("each")
+    for d in ["2024-01-03", "2024-01-01", "2024-01-02", "2024-01-01"]:
+        one_by_one = incremental_ingest(spark, f"{scratch}/files", b, d, d)
+    key = lambda df: sorted((r.fid, r.globalEventId, r.load_id) for r in df.collect())
+    assert key(all_at_once) == key(one_by_one)
+    assert sorted(r.globalEventId for r in all_at_once.collect()) == ["2", "3", "4", "5", "500001", "o2"]
