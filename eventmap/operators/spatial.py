@@ -181,23 +181,23 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
     distance_m.
     """
     spark = points.sparkSession
-    # Every round scans the points; a written table in the shared folder cuts
-    # their lineage so rounds do not recompute them.
     from eventmap.session import new_run_dir
-    pts_path = new_run_dir(spark, "nearest-points")
-    points.where(F.col(geom).isNotNull()).select(key, geom).write.parquet(pts_path)
-    pts = spark.read.parquet(pts_path)
-    open_sites = sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
-        site_key, lon, lat)
-    total = pts.count()
-    want = min(k, total)
-    if want == 0:
-        return spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
+
+    def written(df: DataFrame, label: str) -> DataFrame:
+        # A written table in the shared folder cuts the lineage between rounds.
+        path = new_run_dir(spark, label)
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    empty = spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
+    # Every round scans the points, so they are written once.
+    pts = written(points.where(F.col(geom).isNotNull()).select(key, geom), "nearest-points")
+    want = min(k, pts.count())
+    open_sites = written(sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+                         .select(site_key, lon, lat), "nearest-open")
+    if want == 0 or open_sites.isEmpty():
+        return empty
     results = []
-    # Query sites form a small list; their ids tell when every site is settled.
-    remaining = {row[0] for row in open_sites.select(site_key).collect()}
-    if not remaining:
-        return spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
     radius = start_radius_m
     half_circumference = math.pi * EARTH_RADIUS_M
     while True:
@@ -213,12 +213,12 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
             results.append(ranked)
             break
         # A site is settled once its k-th candidate exists within the radius.
-        settled = [row[0] for row in ranked.where(F.col("rank") == want)
-                   .select(site_key).collect()]
-        results.append(ranked.where(F.col(site_key).isin(settled)))
-        open_sites = open_sites.where(~F.col(site_key).isin(settled))
-        remaining -= set(settled)
-        if not remaining:
+        # Settled and open sites stay distributed tables: semi and anti joins
+        # split them, so no list of sites passes through the driver.
+        settled = ranked.where(F.col("rank") == want).select(site_key)
+        results.append(ranked.join(settled, site_key, "left_semi"))
+        open_sites = written(open_sites.join(settled, site_key, "left_anti"), "nearest-open")
+        if open_sites.isEmpty():
             break
         radius *= growth
     out = results[0]

@@ -20,7 +20,7 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(scratch)
     yield session
 
 
@@ -35,4 +35,6 @@ def tables_dir():
 
 @pytest.fixture()
 def scratch(spark):
-    return tempfile.mkdtemp(prefix="case-", dir=spark.conf.get("spark.checkpoint.dir"))
+    from eventmap.session import shared_root
+    root = shared_root(spark)
+    return tempfile.mkdtemp(prefix="case-", dir=root[5:] if root.startswith("file:") else root)
