@@ -26,16 +26,17 @@ FROM points
 def prefilter(lines: DataFrame, sql: str, view: str = "raw_data") -> DataFrame:
     """Run user-edited SQL over the raw lines before conversion.
 
-    The view holds file_name, line, the positional text columns _c0.._c41
-    and the line's split keys.  The SQL may drop rows but must keep
-    file_name, line and the split keys (``SELECT *`` does); otherwise the
-    lines could not be converted or numbered, so a ValueError is raised.
+    The view holds file_name, line_no, line and the positional text columns
+    _c0.._c41.  The SQL may drop rows but must keep file_name, line_no and
+    line (``SELECT *`` does); otherwise the lines could not be converted or
+    traced to their files, so a ValueError is raised.
     """
     from eventmap.operators.views import sql_over_view
 
     raw = lines.select("*", *ef.export_fields("line"))
     out = sql_over_view(raw, sql, view)
-    needed = ["file_name", "line", *[c for c in ef.SPLIT_KEYS if c in lines.columns]]
+    needed = ["file_name", "line", *[c for c in ("line_no", *ef.SPLIT_KEYS)
+                                     if c in lines.columns]]
     missing = [c for c in needed if c not in out.columns]
     if missing:
         raise ValueError(f"ingest SQL must keep columns {missing} (SELECT * keeps them)")
@@ -53,9 +54,14 @@ def ingest_days(spark: SparkSession, export_root: str, store_root: str,
     lines first (see :func:`prefilter`); the strict box test still applies.
     """
     globs = ef.day_globs(spark, export_root, start, end)
-    lines = ef.scan_lines_unnumbered(spark, globs)
     if sql:
-        lines = prefilter(lines, sql)
+        # Lines are numbered before the SQL may drop some: numbering counts
+        # the lines of each file split, so it must see all of them.  This
+        # reads the text twice; without SQL it is read once and numbered
+        # from the staging table.
+        lines = prefilter(ef.scan_lines(spark, globs), sql)
+    else:
+        lines = ef.scan_lines_unnumbered(spark, globs)
     start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
     load_ids = [(start_d + dt.timedelta(days=i)).strftime("%Y%m%d")
                 for i in range((end_d - start_d).days + 1)]

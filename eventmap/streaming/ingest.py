@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventmap.operators.ingest import classify_lines
 from eventmap.schema import DEFAULT_BOX, FEATURE_COLUMNS
 from eventmap.sources import store as fstore
+from eventmap.sources.export_files import number_lines
 from eventmap.streaming.runner import await_all, start_available
 
 
@@ -31,18 +32,8 @@ def _watch(spark: SparkSession, folder: str, max_files_per_trigger: int) -> Data
 
 
 def _number_lines(batch: DataFrame) -> DataFrame:
-    from pyspark.sql import Window
-    raw = batch.withColumn("_row", F.monotonically_increasing_id())
-    splits = (raw.groupBy("_path", "_block")
-              .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_block", "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    return (raw.join(F.broadcast(splits), ["_path", "_block"])
-            .select("file_name",
-                    (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-                    "line"))
+    """file_name, line_no, line of a micro-batch of whole files."""
+    return number_lines(batch.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def run_stream_ingest(spark: SparkSession, folder: str, store_root: str, name: str,

@@ -129,6 +129,22 @@ def test_ingest_sql_prefilter_and_missing_columns(spark, scratch):
                     sql="SELECT file_name FROM raw_data")
 
 
+def test_ingest_sql_prefilter_keeps_line_numbers_of_the_files(spark, scratch):
+    from eventmap.plans.ingest import ingest_days
+    from tests.test_convert import _line
+
+    os.makedirs(f"{scratch}/files", exist_ok=True)
+    # The first line is dropped by the SQL; the rejected lines keep the
+    # numbers they have in their file.
+    lines = [_line({7: "PERTH"}), _line({1: "500002", 32: "abc"}), _line(), _line({33: "x"})]
+    with open(f"{scratch}/files/20240101.export.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    res = ingest_days(spark, f"{scratch}/files", f"{scratch}/store", "2024-01-01", "2024-01-01",
+                      sql="SELECT * FROM raw_data WHERE _c6 <> 'PERTH'")
+    assert sorted((r.line_no, r.reason) for r in res.quarantine().collect()) == [
+        (2, "bad_number"), (4, "bad_number")]
+
+
 def test_text_messages_split_lines(spark):
     from eventmap.sources import topics
     df = spark.createDataFrame([("a b\nc\n\nd",)], "text string")
