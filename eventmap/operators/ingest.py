@@ -51,15 +51,24 @@ def classify_lines(lines: DataFrame, box: tuple[float, float, float, float] = DE
 
 @dataclass
 class IngestResult:
-    """Where an ingest wrote, with lazy views of its outputs."""
+    """Where an ingest wrote, with lazy views of its outputs.
+
+    ``staged`` is the staging table as written; ``staging`` adds line
+    numbers, which only the quarantine needs (numbering joins every row with
+    per-split counts, so the store and the report read ``staged``).
+    """
 
     staging: DataFrame
     store_root: str
     name: str
     quarantine_path: str
+    staged: DataFrame | None = None
+
+    def _rows(self) -> DataFrame:
+        return self.staged if self.staged is not None else self.staging
 
     def stored_rows(self) -> DataFrame:
-        return (self.staging.where(F.col("outcome") == "stored")
+        return (self._rows().where(F.col("outcome") == "stored")
                 .select("fid", *ATTRIBUTE_NAMES, "load_id"))
 
     def quarantine(self) -> DataFrame:
@@ -69,7 +78,7 @@ class IngestResult:
 
     def report(self) -> DataFrame:
         """Line counts per file day and outcome (every line counts once)."""
-        return (self.staging.groupBy("file_day", "outcome")
+        return (self._rows().groupBy("file_day", "outcome")
                 .agg(F.count(F.lit(1)).alias("lines")))
 
 
@@ -100,12 +109,14 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
         writer = writer.partitionBy("load_id")
     writer.parquet(staging_path)
     staged_schema = classify_lines(lines, box).schema
-    staging = spark.read.schema(staged_schema).parquet(staging_path)
+    staged = spark.read.schema(staged_schema).parquet(staging_path)
+    staging = staged
     if "_row" in staging.columns:
         # Lines were staged with their split keys: number them from the
         # staged key columns instead of reading the text a second time.
         staging = number_lines(staging)
-    result = IngestResult(staging, store_root, name, quarantine_path_of(store_root, name))
+    result = IngestResult(staging, store_root, name, quarantine_path_of(store_root, name),
+                          staged=staged)
 
     rows = result.stored_rows()
     if replace:
