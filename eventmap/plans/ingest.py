@@ -131,7 +131,8 @@ def store_reconciliation(spark: SparkSession, export_root: str, store_root: str,
     multisets (counts per fid compared with a full outer join, so no pairs
     are formed).
     """
-    lines = ef.scan_lines(spark, f"{export_root.rstrip('/')}/*")
+    # Matching is by fid, so lines need no numbers: the text is read once.
+    lines = ef.scan_lines_unnumbered(spark, f"{export_root.rstrip('/')}/*")
     from eventmap.operators.ingest import classify_lines
     src = (classify_lines(lines).where(F.col("outcome") == "stored")
            .groupBy("file_day", "fid").agg(F.count(F.lit(1)).alias("s")))
@@ -164,11 +165,13 @@ def export_to_feature_topic(spark: SparkSession, export_root: str, topic: str,
     from eventmap.sources import topics
     from eventmap.streaming import features as FS
 
-    lines = ef.scan_lines(spark, f"{export_root.rstrip('/')}/*")
+    # The text is read once; rejected lines are numbered from the staged
+    # split keys.
+    lines = ef.scan_lines_unnumbered(spark, f"{export_root.rstrip('/')}/*")
     staging = new_run_dir(spark, "staging")
     classify_lines(lines).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
-    (staged.where(F.col("outcome").startswith("bad_"))
+    (ef.number_lines(staged).where(F.col("outcome").startswith("bad_"))
         .select("file_name", "line_no", F.col("outcome").alias("reason"), "line")
         .write.mode("overwrite").parquet(quarantine))
     stored = staged.where(F.col("outcome") == "stored").select(*FEATURE_COLUMNS)
