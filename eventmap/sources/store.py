@@ -170,10 +170,8 @@ def copy_store(spark: SparkSession, src_root: str, dst_root: str, name: str,
     src = read_features(spark, src_root, name)
     if bits is None:
         bits = stored_bits(spark, src_root, name) or 4
-    by_load = False
-    write_features(src, dst_root, name, bits=bits, mode="append"
-                   if stored_bits(spark, dst_root, name) is not None else "overwrite",
-                   by_load=by_load)
+    mode = "append" if stored_bits(spark, dst_root, name) is not None else "overwrite"
+    write_features(src, dst_root, name, bits=bits, mode=mode)
 
 
 def latest_copies(features: DataFrame, key: str = "fid", order: str = "load_id") -> DataFrame:
