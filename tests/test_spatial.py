@@ -68,6 +68,25 @@ def test_nearest_k_matches_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_nearest_k_reaches_far_sites_and_breaks_ties_by_key(spark):
+    # All points in one small cluster; site 2 is on the far side of the globe,
+    # so only the whole-sphere round can settle it.  Two pairs of points are
+    # at equal distance from site 1 and are ranked by fid.
+    pts = [("b", 151.0, -33.0), ("a", 151.0, -33.0), ("d", 151.02, -33.0), ("c", 150.98, -33.0),
+           ("e", 151.5, -33.5), ("f", 152.0, -32.0)]
+    df = spark.createDataFrame(pts, "fid string, x double, y double").select(
+        "fid", F.struct(F.col("x").alias("x"), F.col("y").alias("y")).alias("geom"))
+    sites = [(1, 151.0, -33.0), (2, -29.0, 33.0)]
+    sdf = spark.createDataFrame(sites, "site_id long, lon double, lat double")
+    for k in (3, 10):
+        got = sorted((r.site_id, r["rank"], r.fid) for r in nearest_k(df, sdf, k=k).collect())
+        want = []
+        for s, lo, la in sites:
+            ranked = sorted((_hav(lo, la, x, y), f) for f, x, y in pts)[:k]
+            want += [(s, i + 1, f) for i, (_, f) in enumerate(ranked)]
+        assert got == sorted(want)
+
+
 def test_rebalance_cells_respect_cap(spark):
     pts, df = _points(spark, n=1000)
     out = rebalance_cells(df, cap_fraction=0.05).collect()
