@@ -29,6 +29,9 @@ LEVELS = tuple(range(30, 1, -2))
 # Salt buckets for per-site top-k, so one site with a crowd of candidates is
 # ranked by many tasks.
 TOPK_SALT = 32
+# Cell size of the partitions the nearest-feature search writes its points
+# in (8 bits: a 16 x 16 grid, so at most 256 partition ids per round).
+NEAREST_PARTITION_BITS = 8
 
 
 def choose_bits(boxes: DataFrame, budget: int = CELL_BUDGET) -> tuple[int, int]:
@@ -183,15 +186,19 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
     spark = points.sparkSession
     from eventmap.session import new_run_dir
 
-    def written(df: DataFrame, label: str) -> DataFrame:
+    def written(df: DataFrame, label: str, *parts: str) -> DataFrame:
         # A written table in the shared folder cuts the lineage between rounds.
         path = new_run_dir(spark, label)
-        df.write.parquet(path)
+        df.write.partitionBy(*parts).parquet(path)
         return spark.read.parquet(path)
 
     empty = spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
-    # Every round scans the points, so they are written once.
-    pts = written(points.where(F.col(geom).isNotNull()).select(key, geom), "nearest-points")
+    # The points are written once, partitioned by a coarse cell, so that each
+    # round reads only the partitions its open sites' circles cover.
+    pb = NEAREST_PARTITION_BITS
+    pts = written(points.where(F.col(geom).isNotNull()).select(key, geom)
+                  .withColumn("pcell", z2_cell(geom, pb, as_long=True))
+                  .hint("rebalance", "pcell"), "nearest-points", "pcell")
     want = min(k, pts.count())
     open_sites = written(sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
                          .select(site_key, lon, lat), "nearest-open")
@@ -204,7 +211,15 @@ def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
         final = radius >= half_circumference
         r = min(radius, half_circumference) * (1.0 + 1e-9)
         probe = open_sites.withColumn("radius_m", F.lit(r))
-        hits = join_points_within(pts, probe, geom, lon, lat, "radius_m").select(
+        # Coarse cells the circles cover: at most 4 ** (pb / 2) ids, a bound
+        # set by the grid, not by the data, so they are listed on the driver
+        # and become a partition filter.
+        boxes = circle_boxes(probe, lon, lat, "radius_m")
+        boxes = boxes.where(valid_box(F.col("west"), F.col("south"), F.col("east"), F.col("north")))
+        covered = sorted(int(row.cell) for row in
+                         explode_box_cells(boxes, pb).select("cell").distinct().collect())
+        near = pts.where(F.col("pcell").isin(covered)).drop("pcell")
+        hits = join_points_within(near, probe, geom, lon, lat, "radius_m").select(
             site_key, key, "distance_m")
         # The ranked rows are at most k per open site; kept (recomputable if
         # an executor is lost) so the settled test and the result share them.
