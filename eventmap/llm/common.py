@@ -28,6 +28,12 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
 
 
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it,
+    inside lambdas too (where Spark would compute it again for every element)."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column], zero: Column,
             chunk: int = 64) -> Column:
     """Running totals of an array under an associative ``combine``.
@@ -38,8 +44,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column], zero: C
         return F.aggregate(items, F.array(first),
                            lambda acc, x: F.concat(acc, F.array(combine(F.element_at(acc, -1), x))))
 
-    starts = F.sequence(F.lit(0), F.size(values), F.lit(chunk))
-    within = F.transform(starts, lambda i: scan(F.slice(values, i + 1, chunk), zero))
-    before = scan(F.transform(within, lambda w: F.element_at(w, -1)), zero)
-    return F.flatten(F.transform(
-        within, lambda w, i: F.transform(F.slice(w, 2, chunk), lambda x: combine(F.get(before, i), x))))
+    def joined(within: Column) -> Column:
+        before = scan(F.transform(within, lambda w: F.element_at(w, -1)), zero)
+        return bound(before, lambda b: F.flatten(F.transform(
+            within, lambda w, i: F.transform(F.slice(w, 2, chunk), lambda x: combine(F.get(b, i), x)))))
+
+    return bound(values, lambda v: bound(
+        F.transform(F.sequence(F.lit(0), F.size(v), F.lit(chunk)), lambda i: scan(F.slice(v, i + 1, chunk), zero)),
+        joined))
