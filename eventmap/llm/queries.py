@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmap.llm import sharding
+from eventmap.llm import bpe, secrets, sharding
 from eventmap.plans.tables import table
 
 
@@ -21,3 +23,26 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.into_shards(docs, "doc_id", 16).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the strong spans,
+    and all spans, those of linked credential parts included."""
+    found = secrets.find_secrets(table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
+    strong = F.filter("secrets", lambda s: s["kind"].isin(*secrets.STRONG))
+    return found.select(
+        "doc_id",
+        *[secrets.count_of("secrets", kind).alias(f"n_{kind}") for kind in secrets.STRONG],
+        F.sha2(secrets.listed(strong), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def encode_documents(spark: SparkSession, folder: str,
+                     ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
+    """Token ids of every document and what they decode to, as digests.
+
+    ``ranks`` is a rank file, in the folder TOKENIZER_DIR unless a path is given.
+    """
+    vocabulary = bpe.read_ranks(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode(docs, vocabulary, digests_only=True)
