@@ -24,7 +24,8 @@ class Part:
 
     ``pattern`` is matched leftmost and without overlap.  A match counts if its
     group ``group`` has ``least`` characters or more and contains a match of
-    each of ``needs``.  ``role`` is the part it plays in a credential, and
+    each of ``needs``.  Texts without one of the strings ``hints`` are not searched.
+    ``role`` is the part it plays in a credential, and
     ``completed_by`` the roles that must lie nearby for it to be reported.
     """
     kind: str
@@ -33,20 +34,22 @@ class Part:
     group: int = 0
     least: int = 1
     needs: tuple[str, ...] = ()
+    hints: tuple[str, ...] = ()
     completed_by: tuple[str, ...] = ()
 
 
 PARTS = (
     Part("assign", "(?i)(password|passwd|secret|token|api_?key)" + _LABELLED + "([A-Za-z0-9+/_.=-]+)",
-         "secret", group=2, least=8),
-    Part("access", "AKIA[A-Z0-9]{12,}", "identifier"),
-    Part("hex", "[0-9a-f]{32,}", "other"),
-    Part("key", "[A-Za-z0-9+/_-]{20,}", "secret", needs=("[a-z]", "[A-Z]", "[0-9]"),
+         "secret", group=2, least=8, hints=(":", "=")),
+    Part("access", "AKIA[A-Z0-9]{12,}", "identifier", hints=("AKIA",)),
+    Part("hex", "(?<![0-9a-f])[0-9a-f]{32,}", "other"),
+    Part("key", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", "secret", needs=("[a-z]", "[A-Z]", "[0-9]"),
+         hints=("AKIA", ":", "="),  # those of the identifiers that complete it
          completed_by=("identifier",)),
     Part("account", "(?i)(client_?id|account|user(?:name)?|login)" + _LABELLED + "([A-Za-z0-9@+_.-]+)",
-         "identifier", group=2, least=3, completed_by=("secret", "endpoint")),
-    Part("endpoint", r"""[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""", "endpoint",
-         completed_by=("identifier", "secret")),
+         "identifier", group=2, least=3, hints=(":", "="), completed_by=("secret", "endpoint")),
+    Part("endpoint", r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""", "endpoint",
+         hints=("://",), completed_by=("identifier", "secret")),
 )
 STRONG = tuple(p.kind for p in PARTS if not p.completed_by)
 ROLES = ("identifier", "secret", "endpoint")
@@ -76,8 +79,11 @@ def _spans(text: Column, part: Part, kind: int) -> Column:
             ok = ok & value.rlike(need)
         return ok
 
+    hinted = F.lit(not part.hints)
+    for hint in part.hints:
+        hinted = hinted | F.contains(text, F.lit(hint))
     fitting = F.filter(_found(text, part.pattern), lambda m: fits(m["match"]))
-    return F.when(text.rlike(part.pattern), F.transform(fitting, lambda m: F.struct(
+    return F.when(hinted & text.rlike(part.pattern), F.transform(fitting, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"), F.lit(kind).alias("kind")))) \
         .otherwise(F.array().cast(_SPANS))
 
