@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmap.llm import bpe, secrets, sharding
+from eventmap.llm import bpe, decontaminate, neardup, quality, secrets, sharding, substrings
 from eventmap.plans.tables import table
 
 
@@ -46,3 +46,26 @@ def encode_documents(spark: SparkSession, folder: str,
     vocabulary = bpe.read_ranks(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return bpe.encode(docs, vocabulary, digests_only=True)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur earlier."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return substrings.remove_repeats(docs, digests_only=True)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 80 percent of their word pairs."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return neardup.near_duplicates(docs, width=2)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and the verdict of the rules for every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return quality.judge(docs).drop("text")
