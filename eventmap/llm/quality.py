@@ -56,7 +56,7 @@ def _mostly_capitals(m: Measured) -> bool:
 
 RULES = (
     Rule("symbols", lambda m: 20 * m.n_symbols > m.word_chars),
-    Rule("repeated_lines", lambda m: 10 * m.n_dup_lines > 3 * m.n_lines),
+    Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > m.n_lines),
     Rule("word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words),
     Rule("few_different_words", lambda m: 20 * len(set(m.words)) < m.n_words),
     Rule("capitals", _mostly_capitals),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmap.llm import bpe, decontaminate, neardup, quality, secrets, sharding, substrings
+from eventmap.llm import bpe, decontaminate, lm, neardup, quality, secrets, sharding, substrings
 from eventmap.plans.tables import table
 
 
@@ -37,15 +37,15 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         secrets.listed(F.col("secrets")).alias("spans"))
 
 
-def encode_documents(spark: SparkSession, folder: str,
-                     ranks: str = "byte_bpe_multi_50k.tiktoken") -> DataFrame:
-    """Token ids of every document and what they decode to, as digests.
+def vocabulary(ranks: str = "byte_bpe_multi_50k.tiktoken") -> dict[bytes, int]:
+    """A rank file, in the folder TOKENIZER_DIR unless a path is given."""
+    return bpe.read_ranks(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
 
-    ``ranks`` is a rank file, in the folder TOKENIZER_DIR unless a path is given.
-    """
-    vocabulary = bpe.read_ranks(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document and what they decode to, as digests."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return bpe.encode(docs, vocabulary, digests_only=True)
+    return bpe.encode(docs, vocabulary(), digests_only=True)
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and the verdict of the rules for every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return quality.judge(docs).drop("text")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with models of six sevenths of the documents."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm.score(docs, held_out, vocabulary())
