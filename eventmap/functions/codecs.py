@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from eventmap.functions.geometry import make_point
 from eventmap.schema import FEATURE_ATTRIBUTES
 
 DTG_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
-DTG_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DTG_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def long_to_bytes(n: Column) -> Column:
@@ -30,22 +29,8 @@ def utf8(c: Column) -> Column:
 
 def feature_json(prefix: str = "") -> Column:
     """JSON object of the 27 attributes, nulls kept, dtg as zone-free text."""
-    parts = []
-    for name, _, kind in FEATURE_ATTRIBUTES:
-        c = F.col(prefix + name)
-        if kind == "date":
-            c = F.date_format(c, DTG_TEXT_FORMAT)
-        parts.append(c.alias(name))
-    return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-
-
-# All attributes read as JSON text first, so that one mistyped value does not
-# make the whole object unreadable; _corrupt catches text that is not JSON.
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name, _, _ in FEATURE_ATTRIBUTES]
-    + [T.StructField("_corrupt", T.StringType())])
-_POINT_TEXT_SCHEMA = T.StructType(
-    [T.StructField("x", T.StringType()), T.StructField("y", T.StringType())])
+    parts = [F.col(prefix + name).alias(name) for name, _, _ in FEATURE_ATTRIBUTES]
+    return F.to_json(F.struct(*parts), {"ignoreNullFields": "false", "timestampNTZFormat": DTG_TEXT_FORMAT})
 
 
 def parse_feature_json(text: Column) -> Column:
@@ -55,9 +40,13 @@ def parse_feature_json(text: Column) -> Column:
     (NULL geom allowed), ``attrs`` (struct of the 27 typed attributes; absent
     names and JSON null give NULL).
     """
-    p = F.from_json(text, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt",
-                                          "mode": "PERMISSIVE"})
-    is_object = text.isNotNull() & p.getField("_corrupt").isNull() & F.ltrim(text).startswith("{")
+    # In brackets, more than one object or text after it is an error or a longer array.
+    # Values are read as JSON text first, so that one mistyped value does not
+    # make the whole object unreadable.
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
+                          {"allowSingleQuotes": "false"})
+    p = F.get(objects, 0)
+    is_object = F.coalesce((F.size(objects) == 1) & p.isNotNull(), F.lit(False))
 
     dtg_text = p.getField("dtg")
     dtg_date = F.try_to_date(F.substring(dtg_text, 1, 10), "yyyy-MM-dd")
@@ -70,10 +59,8 @@ def parse_feature_json(text: Column) -> Column:
                                              F.dayofmonth(dtg_date), hh, mi, ss))
 
     geom_text = p.getField("geom")
-    g = F.from_json(geom_text, _POINT_TEXT_SCHEMA)
-    gx = g.getField("x").try_cast("double")
-    gy = g.getField("y").try_cast("double")
-    point = make_point(gx, gy)
+    g = F.from_json(geom_text, "x double, y double")  # numbers in quotes give NULL
+    point = make_point(g.getField("x"), g.getField("y"))
     geom_ok = geom_text.isNull() | point.isNotNull()
 
     typed = []

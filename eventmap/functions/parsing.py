@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import is_finite
 
+# The patterns end in \z: a $ would let a final carriage return or line feed pass.
 # An optional sign and digits.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign and a decimal number without exponent: 12, 12., 12.5, .5
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # Eight digits, yyyyMMdd.
-DATE_PATTERN = r"^[0-9]{8}$"
+DATE_PATTERN = r"^[0-9]{8}\z"
 
 
 def split_fields(line: Column | str) -> Column:
@@ -38,11 +39,9 @@ def field(fields: Column, n: int) -> Column:
 def parse_int(text: Column) -> Column:
     """A 32-bit int from sign-and-digits text; NULL if malformed or out of range.
 
-    Spark's text-to-int cast accepts exactly an optional sign and ASCII digits
-    (no decimal point, exponent or inner spaces) and ``try_cast`` turns
-    overflow into NULL, so no separate pattern test is needed.
+    The cast alone would also accept text with control characters around it.
     """
-    return text.try_cast("int")
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -110,7 +110,7 @@ def convert_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
     ``attributes`` is the feature type as (name, source field, kind) entries
     (kinds string, int, double, date, point), by default the event type of
     :mod:`eventmap.schema`.  Accepted and rejected rows come out of the same
-    pass; split them with :func:`accepted` and :func:`rejected`.
+    pass; :func:`accepted` keeps the former.
     """
     df = with_fields(df, line)
     values, date_ok, point_ok, numbers_ok = _attribute_values(F.col(_FIELDS), attributes)
@@ -128,7 +128,3 @@ def convert_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
 
 def accepted(converted: DataFrame) -> DataFrame:
     return converted.where(F.col("reject_reason").isNull()).drop("reject_reason")
-
-
-def rejected(converted: DataFrame) -> DataFrame:
-    return converted.where(F.col("reject_reason").isNotNull())

@@ -21,8 +21,6 @@ from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX
 from eventmap.sources import store as fstore
 from eventmap.sources.export_files import SPLIT_KEYS, number_lines
 
-OUTCOMES = ("outside_box", "stored", "bad_date", "bad_point", "bad_number")
-
 
 def classify_lines(lines: DataFrame, box: tuple[float, float, float, float] = DEFAULT_BOX
                    ) -> DataFrame:
@@ -73,19 +71,29 @@ class IngestResult:
 
     def quarantine(self) -> DataFrame:
         spark = self.staging.sparkSession
-        return spark.read.parquet(self.quarantine_path).select(
-            "file_name", "line_no", "reason", "line")
+        schema = "file_name string, line_no long, reason string, line string, load_id string"
+        return spark.read.schema(schema).parquet(self.quarantine_path).drop("load_id")
 
-    def report(self) -> DataFrame:
-        """Line counts per file day and outcome (every line counts once)."""
-        return (self._rows().groupBy("file_day", "outcome")
+    def count_outcomes(self) -> DataFrame:
+        """Line counts per load, file day and outcome (every line counts once)."""
+        return (self._rows().groupBy("load_id", "file_day", "outcome")
                 .agg(F.count(F.lit(1)).alias("lines")))
 
+    def report(self) -> DataFrame:
+        """The report kept beside the store: lines per file day and outcome."""
+        schema = "file_day date, outcome string, lines long, load_id string"
+        return self.staging.sparkSession.read.schema(schema).parquet(
+            report_path_of(self.store_root, self.name)).drop("load_id")
+
 
 def quarantine_path_of(root: str, name: str) -> str:
     return f"{fstore.store_path(root, name)}.quarantine"
 
 
+def report_path_of(root: str, name: str) -> str:
+    return f"{fstore.store_path(root, name)}.report"
+
+
 def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str,
                  box: tuple[float, float, float, float] = DEFAULT_BOX, bits: int = 4,
                  replace: bool = False, load_ids: list[str] | None = None) -> IngestResult:
@@ -99,7 +107,8 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
     ``replace=True`` replaces only the loads in ``load_ids`` (the file days
     read) and keeps every other load.  Rejected in-box lines go to the
     quarantine folder beside the store, with file, line number, reason and
-    the original text.
+    the original text, and line counts per file day and outcome to a report
+    folder.  Both are replaced together with the loads they describe.
     """
     spark: SparkSession = lines.sparkSession
     # Staged by load when loads are replaced, so that replacing one load
@@ -125,8 +134,13 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
         # A new store: laid out by day and cell, the load kept as a column.
         fstore.write_features(rows, store_root, name, bits=bits, mode="overwrite")
 
-    (staging.where(F.col("outcome").startswith("bad_"))
-        .select("file_name", "line_no", F.col("outcome").alias("reason"), "line", "load_id")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id").parquet(result.quarantine_path))
+    rejects = staging.where(F.col("outcome").startswith("bad_")).select(
+        "file_name", "line_no", F.col("outcome").alias("reason"), "line", "load_id")
+    counts = result.count_outcomes()
+    for df, path in ((rejects, result.quarantine_path), (counts, report_path_of(store_root, name))):
+        if replace:
+            # Loads without rejects now lose those of an earlier run.
+            fstore.replace_parts(df, path, [f"load_id={i}" for i in load_ids or []], "load_id")
+        else:
+            df.write.mode("overwrite").partitionBy("load_id").parquet(path)
     return result

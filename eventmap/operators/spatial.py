@@ -2,13 +2,9 @@
 
 Each box (or circle's bounding box) is exploded into the Z-order cells it
 covers and each point gets its one cell, so the join is an equi-join on the
-cell followed by the exact test.  The cell size is chosen from the boxes so
-that the exploded cell table stays under ``CELL_BUDGET`` rows; that count is
-computed exactly before the join, which is what allows the cell table to be
-broadcast: the big point side is then never shuffled, and a crowded cell
-(one position can hold a third of all rows) causes no skew.  When even the
-coarsest grid exceeds the budget the join falls back to a shuffle join,
-where adaptive execution splits skewed cells.
+cell followed by the exact test.  The cell size follows from the size of the
+boxes, whatever their number.  Spark broadcasts the cell table while it is
+small by its own measure, and otherwise shuffles both sides and splits crowded cells.
 """
 
 from __future__ import annotations
@@ -22,8 +18,8 @@ from eventmap.functions.geometry import (cover_index_ranges, haversine_m, interl
                                          strictly_inside_cols, valid_box, z2_cell)
 from eventmap.schema import EARTH_RADIUS_M
 
-# Largest number of (box, cell) rows that is broadcast (a few MB).
-CELL_BUDGET = 50_000
+# Cells that a box may cover on average; a short list of boxes may use more.
+CELLS_PER_BOX, CELLS_AT_LEAST = 32, 50_000
 # Cell sizes tried, finest first.
 LEVELS = tuple(range(30, 1, -2))
 # Salt buckets for per-site top-k, so one site with a crowd of candidates is
@@ -34,15 +30,13 @@ TOPK_SALT = 32
 NEAREST_PARTITION_BITS = 8
 
 
-def choose_bits(boxes: DataFrame, budget: int = CELL_BUDGET) -> tuple[int, int]:
-    """Finest cell size whose exploded cell count provably fits the budget.
+def choose_bits(boxes: DataFrame) -> int:
+    """Finest cell size (in bits) at which the boxes cover few cells each.
 
     A box spanning dx degrees of longitude and dy of latitude touches at
     most (dx*m/360 + 2) * (dy*m/180 + 2) cells of an m x m grid.  Summed over
     the boxes this bound needs only four sums, taken in one small aggregate;
-    the finest level whose bound fits is chosen.  Returns (bits, bound).  If
-    no level fits, the coarsest level is returned with its bound and the
-    caller does not broadcast.
+    the finest level whose bound fits is chosen.
     """
     dx = F.least(F.col("east"), F.lit(180.0)) - F.greatest(F.col("west"), F.lit(-180.0))
     dy = F.least(F.col("north"), F.lit(90.0)) - F.greatest(F.col("south"), F.lit(-90.0))
@@ -57,10 +51,8 @@ def choose_bits(boxes: DataFrame, budget: int = CELL_BUDGET) -> tuple[int, int]:
         return math.ceil(row.a * m * m / (360.0 * 180.0) + 2 * row.sx * m / 360.0
                          + 2 * row.sy * m / 180.0 + 4 * row.n)
 
-    for b in LEVELS:
-        if bound(b) <= budget:
-            return b, bound(b)
-    return LEVELS[-1], bound(LEVELS[-1])
+    most = max(CELLS_AT_LEAST, CELLS_PER_BOX * row.n)
+    return next((b for b in LEVELS if bound(b) <= most), LEVELS[-1])
 
 
 def explode_box_cells(boxes: DataFrame, bits: int) -> DataFrame:
@@ -78,18 +70,15 @@ def explode_box_cells(boxes: DataFrame, bits: int) -> DataFrame:
             .drop("_ix", "_iy"))
 
 
-def join_points_boxes(points: DataFrame, boxes: DataFrame, geom: str = "geom",
-                      budget: int = CELL_BUDGET) -> DataFrame:
+def join_points_boxes(points: DataFrame, boxes: DataFrame, geom: str = "geom") -> DataFrame:
     """Pairs (point row, box row) with the point strictly inside the box.
 
     ``boxes`` needs west, south, east, north (degrees, west < east); the
     output has all point and box columns.  Invalid boxes match nothing.
     """
     boxes = boxes.where(valid_box(F.col("west"), F.col("south"), F.col("east"), F.col("north")))
-    bits, n_cells = choose_bits(boxes, budget)
+    bits = choose_bits(boxes)
     cells = explode_box_cells(boxes, bits)
-    if n_cells <= budget:
-        cells = F.broadcast(cells)
     keyed = points.where(F.col(geom).isNotNull()).withColumn(
         "cell", z2_cell(geom, bits, as_long=True))
     joined = keyed.join(cells, "cell")
@@ -135,8 +124,7 @@ def circle_boxes(sites: DataFrame, lon: str = "lon", lat: str = "lat",
 
 
 def join_points_within(points: DataFrame, sites: DataFrame, geom: str = "geom",
-                       lon: str = "lon", lat: str = "lat", radius: str = "radius_m",
-                       budget: int = CELL_BUDGET) -> DataFrame:
+                       lon: str = "lon", lat: str = "lat", radius: str = "radius_m") -> DataFrame:
     """Pairs (point row, site row) with the point within the site's radius.
 
     Distances are great-circle (haversine) in metres, returned as
@@ -145,7 +133,7 @@ def join_points_within(points: DataFrame, sites: DataFrame, geom: str = "geom",
     valid = sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()
                         & F.col(radius).isNotNull() & (F.col(radius) > 0))
     boxes = circle_boxes(valid, lon, lat, radius)
-    pairs = join_points_boxes(points, boxes, geom, budget)
+    pairs = join_points_boxes(points, boxes, geom)
     dist = haversine_m(F.col(lon), F.col(lat), F.col(f"{geom}.x"), F.col(f"{geom}.y"))
     # A circle split at the date line gives two boxes; a point lies in one.
     return (pairs.withColumn("distance_m", dist)

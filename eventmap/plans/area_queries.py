@@ -9,7 +9,6 @@ from eventmap.functions.geometry import buffer_ring, cover_cells, make_point, va
 from eventmap.functions.sql import register_spatial_functions
 from eventmap.operators.spatial import join_points_boxes, join_points_within, nearest_k
 from eventmap.plans.tables import stored_features, table
-from eventmap.session import broadcast_bounded
 
 # Spatial SQL over the sites: point, 32-segment ring and 8-bit cell.
 SITE_FUNCTIONS_SQL = """
@@ -34,7 +33,7 @@ def multi_area_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("features"),
         F.count_distinct("globalEventId").alias("distinct_events"),
         F.min("dtg").alias("first_dtg"), F.max("dtg").alias("last_dtg"))
-    return (areas.select("area_id").join(broadcast_bounded(agg, areas), "area_id", "left")
+    return (areas.select("area_id").join(agg, "area_id", "left")
             .select("area_id", F.coalesce("features", F.lit(0)).cast("long").alias("features"),
                     F.coalesce("distinct_events", F.lit(0)).cast("long").alias("distinct_events"),
                     "first_dtg", "last_dtg"))

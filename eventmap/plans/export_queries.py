@@ -11,20 +11,24 @@ from eventmap.operators.ingest import classify_lines
 from eventmap.operators.views import sql_over_view
 from eventmap.plans.tables import export_lines
 from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX, EXPORT_FIELDS
-from eventmap.session import new_run_dir, spread
+from eventmap.session import new_run_dir
 from eventmap.sources import export_files as ef
 
-# The staging filter of the daily ingest, as user-editable SQL over the raw
-# positional view: latitude is _c39 and longitude _c40 (fields 40 and 41).
-RAW_BOX_SQL = """
-SELECT * FROM raw_data
-WHERE try_cast(trim(_c39) AS DOUBLE) > -43.9 AND try_cast(trim(_c39) AS DOUBLE) < -9.1
-  AND try_cast(trim(_c40) AS DOUBLE) > 112.8 AND try_cast(trim(_c40) AS DOUBLE) < 154.0
+# An example of a user's own SQL over the raw positional view: the named places
+# of the default box with the most reported mentions (fields 37, 40, 41 and 32).
+WEST, SOUTH, EAST, NORTH = DEFAULT_BOX
+BUSY_PLACES_SQL = f"""
+SELECT trim(_c36) AS place, count(*) AS lines, sum(try_cast(_c31 AS INT)) AS mentions
+FROM raw_data
+WHERE trim(_c36) <> ''
+  AND try_cast(_c40 AS DOUBLE) BETWEEN {WEST} AND {EAST}
+  AND try_cast(_c39 AS DOUBLE) BETWEEN {SOUTH} AND {NORTH}
+GROUP BY 1
 """
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(export_lines(spark, folder))
+    return export_lines(spark, folder)
 
 
 def feature_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +45,7 @@ def raw_box_filter(spark: SparkSession, folder: str, box=DEFAULT_BOX) -> DataFra
     return in_box(lines_of(spark, folder), box).select("file_name", "line_no", "line")
 
 
-def raw_sql_view(spark: SparkSession, folder: str, sql: str = RAW_BOX_SQL,
+def raw_sql_view(spark: SparkSession, folder: str, sql: str = BUSY_PLACES_SQL,
                  view: str = "raw_data") -> DataFrame:
     """Name the positional table as a view and run user SQL over it."""
     raw = lines_of(spark, folder).select("file_name", "line_no", *ef.export_fields("line"))

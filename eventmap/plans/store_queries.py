@@ -78,18 +78,16 @@ def cell_rebalance(spark: SparkSession, folder: str) -> DataFrame:
     return rebalance_cells(stored_features(spark, folder).select("geom"))
 
 
-def dedupe_feature_store(spark: SparkSession, folder: str, target_root: str | None = None,
-                         bits: int = 4) -> DataFrame:
-    """One row per fid, the copy of the latest load, written as a new store.
+def dedupe_feature_store(spark: SparkSession, root: str, name: str = FEATURE_NAME) -> DataFrame:
+    """Rewrite a store with one row per fid, the copy of the latest load, and read it back."""
+    fstore.keep_latest_copies(spark, root, name)
+    return fstore.read_features(spark, root, name)
 
-    The de-duplicated store is written to a new root; readers switch to it
-    once the write has committed, so the old store stays whole until then.
-    """
-    cols = FEATURE_COLUMNS + ["load_id"]
-    latest = fstore.latest_copies(stored_features(spark, folder).select(*cols))
-    target_root = target_root or new_run_dir(spark, "dedup")
-    fstore.write_features(latest, target_root, FEATURE_NAME, bits=bits, mode="overwrite")
-    return fstore.read_features(spark, target_root, FEATURE_NAME).select(*cols)
+
+def store_load_compaction(spark: SparkSession, root: str, name: str = FEATURE_NAME) -> DataFrame:
+    """Merge the small files of every load of a store and read the store back."""
+    fstore.compact_loads(spark, root, name)
+    return fstore.read_features(spark, root, name)
 
 
 def read_feature_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

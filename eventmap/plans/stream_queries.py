@@ -9,7 +9,7 @@ from eventmap.functions.geometry import z2_cell
 from eventmap.operators.spatial import join_points_boxes
 from eventmap.plans.area_queries import valid_areas
 from eventmap.plans.tables import export_lines, stored_features, topic_records
-from eventmap.session import broadcast_bounded, new_run_dir
+from eventmap.session import new_run_dir
 from eventmap.sources import topics
 from eventmap.streaming import features as FS
 from eventmap.streaming import wordcount as WC
@@ -118,7 +118,7 @@ def live_features_per_area(spark: SparkSession, folder: str) -> DataFrame:
     areas = valid_areas(spark, folder).select("area_id", "west", "south", "east", "north")
     hits = join_points_boxes(live.select("fid", "geom"), areas)
     agg = hits.groupBy("area_id").agg(F.count_distinct("fid").alias("live_features"))
-    return (areas.select("area_id").join(broadcast_bounded(agg, areas), "area_id", "left")
+    return (areas.select("area_id").join(agg, "area_id", "left")
             .select("area_id", F.coalesce("live_features", F.lit(0)).cast("long")
                     .alias("live_features")))
 

@@ -63,12 +63,6 @@ _SPARK_TYPES = {
 ATTRIBUTE_SCHEMA = T.StructType(
     [T.StructField(name, _SPARK_TYPES[kind]) for name, _, kind in FEATURE_ATTRIBUTES])
 
-FEATURE_SCHEMA = T.StructType([T.StructField("fid", T.StringType())] + ATTRIBUTE_SCHEMA.fields)
-
-# The positional text schema of an export line: _c0 .. _c41, all text.
-EXPORT_TEXT_SCHEMA = T.StructType(
-    [T.StructField(f"_c{i}", T.StringType()) for i in range(EXPORT_FIELDS)])
-
 # Default query box (west, south, east, north): mainland Australia.
 DEFAULT_BOX = (112.8, -43.9, 154.0, -9.1)
 
@@ -77,6 +71,3 @@ EARTH_RADIUS_M = 6371008.7714
 
 # Vertices per buffer ring (segments; the ring repeats the first vertex).
 RING_SEGMENTS = 32
-
-# Reject reasons, in the order they are tested.
-REJECT_REASONS = ("bad_date", "bad_point", "bad_number")

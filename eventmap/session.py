@@ -1,24 +1,20 @@
-"""Session helpers: shared scratch folders and size-checked broadcasts."""
+"""Session helpers: shared folders for job outputs, and file listings."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count of a dimension-like table that is broadcast to every
-# task.  Above it a join falls back to a shuffle join (with AQE skew splits).
-BROADCAST_MAX_ROWS = 200_000
+from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
     On a cluster this is the folder the deployment names in
-    ``spark.checkpoint.dir`` (visible to every executor).  Only when that is
-    unset, as in local tests, a fresh local folder is created and set.
+    ``spark.checkpoint.dir`` (visible to every executor), or one set on the
+    context.  A local session without either gets a fresh local folder; on a
+    cluster that is an error, since executors could not see it.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -29,6 +25,8 @@ def shared_root(spark: SparkSession) -> str:
     # Unset: the session's own checkpoint folder (a subfolder Spark makes
     # under a fresh local folder the first time) serves every later call.
     if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventmap-"))
     return sc.getCheckpointDir().rstrip("/")
 
@@ -42,29 +40,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/eventmap/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Counting a dimension table is cheap; the check keeps a growing table from
-    being shipped whole to every task.  Larger inputs are returned unchanged
-    and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_bounded(df: DataFrame, bound: DataFrame,
-                      max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when ``bound`` (a table with at least as many rows as
-    ``df`` can have, e.g. the dimension it is grouped by) is small.
-
-    Counting the bounding dimension table is cheap and avoids computing
-    ``df`` twice.
-    """
-    n = bound.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop FileSystem of ``path`` and the path object, for listings."""
     jvm = spark.sparkContext._jvm
@@ -85,16 +60,3 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return sorted(s.getPath().getName() for s in statuses)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer partitions.
-
-    CPU-heavy text work on a small single-file table would otherwise run on
-    one or two tasks.  The check is made at plan time; large inputs already
-    have more partitions than cores and pass through without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -3,8 +3,7 @@
 Files are named ``yyyyMMdd`` followed by more text (``20240101.export.csv``);
 a day may have several.  Lines are read as text (line feed separated, no
 quoting) so that the original bytes stay available for the content id and
-the quarantine, and fields are cut from them with a declared all-text
-schema (:data:`eventmap.schema.EXPORT_TEXT_SCHEMA`).
+the quarantine, and fields are cut from them as text.
 """
 
 from __future__ import annotations
@@ -50,22 +49,23 @@ def number_lines(df: DataFrame) -> DataFrame:
 
     A large file is read in several splits, so a line's position in its file
     is its position inside its split plus the lines of the earlier splits of
-    that file.  The per-split counts form a small table (one row per file
-    split, i.e. at most input bytes / split size rows) that is broadcast
-    back; the lines themselves are never shuffled or sorted.  When ``df`` is
-    a written table, the counting pass reads only the three key columns.
+    that file.  The per-split counts form a small table that is broadcast back:
+    three longs for each file split, so 20 MB for 100 TB in splits of 128 MB.  The
+    lines themselves are never shuffled or sorted.  When ``df`` is a written
+    table, the counting pass reads only the three key columns.  Otherwise the
+    text is read twice, and a split that the two readings cut differently is
+    an error; no line is ever left out.
     """
-    splits = (df.groupBy("_path", "_block")
+    df = df.withColumn("_split", F.xxhash64("_path", "_block"))
+    splits = (df.groupBy("_path", "_block", "_split")
               .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_block", "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    rest = [c for c in df.columns if c not in SPLIT_KEYS and c not in ("file_name", "line_no")]
-    return (df.join(F.broadcast(splits), ["_path", "_block"])
-            .select("file_name",
-                    (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"),
-                    *rest))
+    splits = splits.select("_split", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    rest = [c for c in df.columns if c not in (*SPLIT_KEYS, "_split", "file_name", "line_no")]
+    shift = F.coalesce("_shift", F.raise_error(F.lit("the files were split differently when counted")).cast("long"))
+    return (df.join(F.broadcast(splits), "_split", "left")
+            .select("file_name", (F.col("_row") + shift + 1).alias("line_no"), *rest))
 
 
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -15,7 +15,8 @@ crowded cell does not funnel through a single task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 
 from eventmap.functions.geometry import cover_cells, strictly_inside, z2_cell
 from eventmap.schema import FEATURE_COLUMNS
-from eventmap.session import path_exists
+from eventmap.session import hadoop_fs, path_exists
 
 BITS_KEY = "z2_bits"
 
@@ -75,31 +76,73 @@ def write_features(df: DataFrame, root: str, name: str, bits: int = 4,
         .partitionBy(*parts).parquet(store_path(root, name)))
 
 
-def replace_loads(df: DataFrame, root: str, name: str, load_ids: Iterable[str],
-                  bits: int = 4) -> None:
-    """Replace whole loads of a store laid out by load.
+def put_in_place(spark: SparkSession, new: str, target: str,
+                 parts: Iterable[str] | None = None) -> None:
+    """Move the complete folder ``new`` to ``target``, or only its sub-folders ``parts``.
 
-    For each load id, the folder ``load_id=<id>`` is overwritten with that
-    load's rows (static overwrite: every earlier row of the load goes, rows
-    of other loads stay).  The rows are recomputed from their source on a
-    retry, so a failure mid-write is repaired by running again.  Loads are
-    written concurrently from a small thread pool, one Spark job each.
+    What stood there before is moved to a hidden folder beside ``target``, for its
+    owner to remove; a part that ``new`` lacks leaves none behind.  Both
+    folders must be on one file system, so that nothing is copied.
     """
-    from concurrent.futures import ThreadPoolExecutor
+    fs, _ = hadoop_fs(spark, target)
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    parent, _, name = target.rstrip("/").rpartition("/")
+    old = f"{parent}/.replaced-{uuid.uuid4().hex[:12]}/{name}"
+
+    def move(source: str, to: str) -> None:
+        if fs.exists(to_path(source)):
+            fs.mkdirs(to_path(to).getParent())
+            if not fs.rename(to_path(source), to_path(to)):
+                raise OSError(f"could not move {source} to {to}")
+
+    for part in [""] if parts is None else [f"/{p}" for p in parts]:
+        move(target + part, old + part)
+        move(new + part, target + part)
+    spark.catalog.refreshByPath(target)
 
-    spark = df.sparkSession
-    _check_bits(spark, root, name, bits)
-    base = store_path(root, name)
-    laid = with_layout(df, bits)
 
-    def write_one(load_id: str) -> None:
-        part = laid.where(F.col("load_id") == F.lit(load_id)).drop("load_id")
-        (part.hint("rebalance", "day", "z2").write.mode("overwrite")
-             .partitionBy("day", "z2").parquet(f"{base}/load_id={load_id}"))
+def beside(target: str) -> str:
+    """A new hidden folder beside ``target`` to write its next version to."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return f"{parent}/.next-{uuid.uuid4().hex[:12]}/{name}"
 
+
+def replace_parts(df: DataFrame, target: str, parts: Iterable[str], *columns: str) -> None:
+    """Replace the sub-folders ``parts`` of a Parquet folder partitioned by
+    ``columns`` with the rows of ``df``: one job writes them all, then they are
+    moved into place.  A part without rows ends up empty."""
+    new = beside(target)
+    df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(new)
+    put_in_place(df.sparkSession, new, target, parts)
+
+
+def replace_loads(df: DataFrame, root: str, name: str, load_ids: Iterable[str],
+                  bits: int = 4) -> None:
+    """Replace whole loads of a store laid out by load; other loads stay as they are."""
+    _check_bits(df.sparkSession, root, name, bits)
     ids = sorted(set(load_ids))
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(ids)))) as pool:
-        list(pool.map(write_one, ids))
+    replace_parts(with_layout(df.where(F.col("load_id").isin(ids)), bits), store_path(root, name),
+                  [f"load_id={i}" for i in ids], "load_id", "day", "z2")
+
+
+def rewrite_store(df: DataFrame, root: str, name: str, bits: int = 4, by_load: bool = False) -> None:
+    """Replace a store by ``df``, which may read from it, once that is written whole."""
+    new = beside(store_path(root, name))
+    write_features(df, new.rpartition("/")[0], name, bits=bits, by_load=by_load)
+    put_in_place(df.sparkSession, new, store_path(root, name))
+
+
+def compact_loads(spark: SparkSession, root: str, name: str) -> None:
+    """Rewrite a store's many small files into one or a few for each load, day and
+    cell.  No row changes, and the old files serve readers until the new ones are complete."""
+    rewrite_store(read_features(spark, root, name), root, name,
+                  bits=stored_bits(spark, root, name) or 4, by_load=True)
+
+
+def keep_latest_copies(spark: SparkSession, root: str, name: str) -> None:
+    """Rewrite a store with one row for each feature id, that of the latest load."""
+    rewrite_store(latest_copies(read_features(spark, root, name)), root, name,
+                  bits=stored_bits(spark, root, name) or 4)
 
 
 def read_features(spark: SparkSession, root: str, name: str,
@@ -165,13 +208,13 @@ def copy_store(spark: SparkSession, src_root: str, dst_root: str, name: str,
                bits: int | None = None) -> None:
     """Copy a feature type to another root, optionally at another cell size.
 
-    Every row keeps its fid and attributes; the source is only read.
+    Every row keeps its fid and attributes; the source is only read.  A copy that
+    exists is replaced, so the job can be run again.
     """
     src = read_features(spark, src_root, name)
     if bits is None:
         bits = stored_bits(spark, src_root, name) or 4
-    mode = "append" if stored_bits(spark, dst_root, name) is not None else "overwrite"
-    write_features(src, dst_root, name, bits=bits, mode=mode)
+    rewrite_store(src, dst_root, name, bits=bits)
 
 
 def latest_copies(features: DataFrame, key: str = "fid", order: str = "load_id") -> DataFrame:
@@ -184,7 +227,3 @@ def latest_copies(features: DataFrame, key: str = "fid", order: str = "load_id")
     cols = features.columns
     return (features.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
             .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
-
-
-def load_ids_of(days: Sequence[dt.date | str]) -> list[str]:
-    return [dt.date.fromisoformat(str(d)).strftime("%Y%m%d") for d in days]

@@ -9,16 +9,17 @@ writes one sub-folder ``seq=<n>`` (overwritten on retry, so a re-run batch
 never duplicates messages) and readers take every file, as a batch or as a
 file stream with ``maxFilesPerTrigger``.
 
-Offsets of published records are ``seq << 44 | task << 24 | row``: unique,
-rising within a partition in publish order, with gaps, like a log.
+Offsets number the records of a topic without gaps, in publish order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventmap.session import new_run_dir, path_exists
+
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
@@ -69,20 +70,25 @@ def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8)
     Re-publishing the same ``seq`` replaces it, which makes a retried
     micro-batch idempotent.
     """
-    if not 0 <= seq < (1 << 19):
-        raise ValueError("seq must be in [0, 2^19)")
-    mid = F.monotonically_increasing_id()
-    task = F.shiftright(mid, 33)
-    row = mid.bitwiseAND(F.lit((1 << 33) - 1))
-    offset = (F.lit(seq << 44).bitwiseOR(F.shiftleft(task, 24)).bitwiseOR(row))
-    checked = F.when((task < F.lit(1 << 20)) & (row < F.lit(1 << 24)), offset).otherwise(
-        F.raise_error(F.lit("topic publish: task or row index out of offset range")))
-    records = df.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
-        partition_for(F.col("key"), partitions).alias("partition"),
-        checked.cast("long").alias("offset"),
+    spark = df.sparkSession
+    staged = new_run_dir(spark, "publish")
+    # Written first, so that counts and records come from one evaluation.  The id
+    # holds the writing task above its 33 low bits and the row in that task below.
+    (df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+               partition_for(F.col("key"), partitions).alias("partition"),
+               F.monotonically_increasing_id().alias("_id"))
+     .withColumn("_task", F.shiftright("_id", 33)).write.parquet(staged))
+    rows = spark.read.parquet(staged)
+    base = 0
+    if path_exists(spark, path):
+        earlier = spark.read.schema(_READ_SCHEMA).parquet(path).where(F.col("seq") < seq)
+        base = (earlier.agg(F.max("offset")).first()[0] or -1) + 1
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    records = rows.join(tasks, "_task").select(
+        "key", "value", F.lit(topic).alias("topic"), "partition",
+        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + base).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/seq={seq:07d}")

@@ -1,8 +1,10 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventmap.functions.geometry import cover_cells
 from eventmap.schema import FEATURE_COLUMNS
 from eventmap.sources import export_files as ef
 from eventmap.sources import store as fstore
@@ -91,13 +93,19 @@ def test_pruned_read_equals_full_scan_and_prunes(spark, scratch):
     fstore.write_features(_features(spark, rows), scratch, "t", bits=8)
     box, days = (150.5, -34.2, 151.4, -33.5), ("2024-01-02", "2024-01-05")
     pruned = fstore.read_pruned(spark, scratch, "t", box=box, days=days)
+    full_cells = spark.range(1).select(F.explode(cover_cells(*map(F.lit, box), 8)).alias("z2")).collect()
     full = fstore.read_features(spark, scratch, "t").where(
         F.to_date("dtg").between("2024-01-02", "2024-01-05")
         & (F.col("geom.x") > 150.5) & (F.col("geom.x") < 151.4)
         & (F.col("geom.y") > -34.2) & (F.col("geom.y") < -33.5))
-    assert sorted(map(tuple, pruned.collect())) == sorted(map(tuple, full.collect()))
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "z2" in plan and "day" in plan
+    want = sorted(map(tuple, full.collect()))
+    # Files of other days and cells are made unreadable: a read that opens one fails.
+    for path in Path(f"{scratch}/t").rglob("*.parquet"):
+        day, cell = (part.partition("=")[2] for part in path.parts[-3:-1])
+        if not days[0] <= day <= days[1] or cell not in {str(r.z2) for r in full_cells}:
+            path.write_bytes(b"no parquet")
+            path.with_name(f".{path.name}.crc").unlink()
+    assert sorted(map(tuple, pruned.collect())) == want
 
 
 def test_replace_loads_keeps_other_loads_and_is_repeatable(spark, scratch):

@@ -18,14 +18,13 @@ def _text_records(lines, partition=0, start=0):
 
 
 def test_word_updates_are_one_per_occurrence_across_batches(spark, scratch):
-    lines = ["all streams lead to kafka", "hello kafka streams", "join kafka summit"]
+    lines = ["two boats left the bay", "the bay froze", "boats wait"]
     _write_topic(spark, f"{scratch}/src", [_text_records(lines[:1]), _text_records(lines[1:], start=1)])
     WC.run_word_updates(spark, f"{scratch}/src", f"{scratch}/ck", sink_path=f"{scratch}/out",
                         max_files_per_trigger=1)
     got = sorted((r.word, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == sorted([("all", 1), ("streams", 1), ("lead", 1), ("to", 1), ("kafka", 1),
-                          ("hello", 1), ("kafka", 2), ("streams", 2), ("join", 1), ("kafka", 3),
-                          ("summit", 1)])
+    assert got == sorted([("two", 1), ("boats", 1), ("left", 1), ("the", 1), ("bay", 1),
+                          ("the", 2), ("bay", 2), ("froze", 1), ("boats", 2), ("wait", 1)])
 
 
 def test_word_count_resumes_from_checkpoint(spark, scratch):

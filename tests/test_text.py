@@ -23,10 +23,9 @@ def _records(spark, lines):
 
 
 def test_sample_word_counts(spark):
-    recs = _records(spark, ["all streams lead to kafka", "hello kafka streams", "join kafka summit", None])
+    recs = _records(spark, ["two boats left the bay", "the bay froze", "boats wait", None])
     got = {r.word: r["count"] for r in word_counts(recs).collect()}
-    assert got == {"kafka": 3, "streams": 2, "all": 1, "lead": 1, "to": 1, "hello": 1,
-                   "join": 1, "summit": 1}
+    assert got == {"boats": 2, "the": 2, "bay": 2, "two": 1, "left": 1, "froze": 1, "wait": 1}
 
 
 def test_top_words_ties_by_word(spark):
