@@ -35,15 +35,17 @@ def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count published to a count topic; final counts read back."""
     run = new_run_dir(spark, "word-count")
-    WC.run_word_count(spark, folder, f"{run}/counts-topic", f"{run}/checkpoint",
-                      source_glob=_glob(TEXT_TOPIC))
+    WC.run_word_count(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+                      topics.folder_publisher(f"{run}/counts-topic", "word-counts"), f"{run}/checkpoint")
     return WC.latest_counts(spark, f"{run}/counts-topic")
 
 
 def stream_word_count_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every update of a word's count, one per occurrence, kept in a folder."""
     run = new_run_dir(spark, "word-updates")
-    WC.run_word_updates(spark, folder, f"{run}/checkpoint", sink_path=f"{run}/out",
-                        source_glob=_glob(TEXT_TOPIC))
+    WC.run_word_updates(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+                        lambda batch, number: batch.write.mode("overwrite").parquet(f"{run}/out/seq={number}"),
+                        f"{run}/checkpoint")
     return spark.read.schema("word string, n long, seq long").parquet(f"{run}/out") \
         .select("word", "n")
 
@@ -52,8 +54,10 @@ def word_count_changelog(spark: SparkSession, folder: str, changelog: str | None
                          ) -> DataFrame:
     """Per-occurrence updates published to a changelog topic, read back decoded."""
     changelog = changelog or f"{new_run_dir(spark, 'changelog')}/topic"
-    WC.run_word_updates(spark, folder, f"{changelog}.checkpoint", changelog_topic=changelog,
-                        source_glob=_glob(TEXT_TOPIC))
+    publish = topics.folder_publisher(changelog, "word-count-changelog")
+    WC.run_word_updates(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+                        lambda batch, number: publish(WC.count_messages(batch, "n"), number),
+                        f"{changelog}.checkpoint")
     return WC.decode_changelog(topics.read_topic(spark, changelog))
 
 

@@ -14,6 +14,8 @@ Offsets number the records of a topic without gaps, in publish order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,6 +96,25 @@ def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8)
     records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/seq={seq:07d}")
 
 
+def folder_publisher(path: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """Publishes the micro-batches of a stream to a topic folder.
+
+    A stream that starts over with a new checkpoint needs a new topic: its first
+    batch raises an error if the topic holds later ones.
+    """
+    def run(batch: DataFrame, number: int) -> None:
+        if number == 0 and path_exists(batch.sparkSession, f"{path.rstrip('/')}/seq={1:07d}"):
+            raise ValueError(f"{path} holds the batches of another run; use a new topic with a new checkpoint")
+        publish(batch, path, number, topic)
+    return run
+
+
+def kafka_publisher(bootstrap_servers: str, topic: str) -> Callable[[DataFrame, int], None]:
+    """Publishes the micro-batches of a stream to Kafka; a batch that is run
+    again is sent again."""
+    return lambda batch, number: publish_kafka(batch, bootstrap_servers, topic)
+
+
 def text_messages(df: DataFrame, col: str) -> DataFrame:
     """One keyless message per line of a text column (split at line feeds)."""
     lines = df.select(F.explode(F.split(F.col(col), "\n", -1)).alias("line"))

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+from pyspark.sql import functions as F
 
 from eventmap.sources import topics
 from eventmap.streaming import features as FS
@@ -20,20 +22,41 @@ def _text_records(lines, partition=0, start=0):
 def test_word_updates_are_one_per_occurrence_across_batches(spark, scratch):
     lines = ["two boats left the bay", "the bay froze", "boats wait"]
     _write_topic(spark, f"{scratch}/src", [_text_records(lines[:1]), _text_records(lines[1:], start=1)])
-    WC.run_word_updates(spark, f"{scratch}/src", f"{scratch}/ck", sink_path=f"{scratch}/out",
-                        max_files_per_trigger=1)
+    WC.run_word_updates(topics.read_topic_stream(spark, f"{scratch}/src", max_files_per_trigger=1),
+                        lambda batch, n: batch.write.parquet(f"{scratch}/out/seq={n}"), f"{scratch}/ck")
     got = sorted((r.word, r.n) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == sorted([("two", 1), ("boats", 1), ("left", 1), ("the", 1), ("bay", 1),
                           ("the", 2), ("bay", 2), ("froze", 1), ("boats", 2), ("wait", 1)])
 
 
+def test_updates_of_a_frequent_word_are_dealt_out(spark):
+    totals = spark.createDataFrame([("the", 5, 1_000_005), ("a", 0, 2), ("b", 3, 3)], "word string, before long, total long")
+    updates = WC.updates_between(totals).withColumn("task", F.spark_partition_id())
+    got = {r.word: r for r in updates.groupBy("word").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.count_distinct("n").alias("rows"),
+        F.count_distinct("task").alias("tasks")).collect()}
+    assert set(got) == {"the", "a"} and (got["the"].low, got["the"].high, got["the"].rows) == (6, 1_000_005, 1_000_000)
+    assert got["the"].tasks > 2
+
+
+def test_a_new_checkpoint_needs_a_new_topic(spark, scratch):
+    _write_topic(spark, f"{scratch}/src", [_text_records(["a b"]), _text_records(["a"], start=9)])
+    publish = topics.folder_publisher(f"{scratch}/out", "t")
+    stream = topics.read_topic_stream(spark, f"{scratch}/src", max_files_per_trigger=1)
+    WC.run_word_count(stream, publish, f"{scratch}/ck")
+    with pytest.raises(Exception, match="use a new topic"):
+        WC.run_word_count(stream, publish, f"{scratch}/ck2")
+
+
 def test_word_count_resumes_from_checkpoint(spark, scratch):
     _write_topic(spark, f"{scratch}/src", [_text_records(["a b a"])])
-    WC.run_word_count(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    WC.run_word_count(topics.read_topic_stream(spark, f"{scratch}/src"),
+                      topics.folder_publisher(f"{scratch}/out", "t"), f"{scratch}/ck")
     _write_topic(spark, f"{scratch}/src2", [])
     spark.createDataFrame(_text_records(["b c", ""], start=5), topics.TOPIC_SCHEMA) \
         .write.parquet(f"{scratch}/src/seq=0000001")
-    WC.run_word_count(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck")
+    WC.run_word_count(topics.read_topic_stream(spark, f"{scratch}/src"),
+                      topics.folder_publisher(f"{scratch}/out", "t"), f"{scratch}/ck")
     got = {r.word: r["count"] for r in WC.latest_counts(spark, f"{scratch}/out").collect()}
     assert got == {"a": 2, "b": 2, "c": 1, "": 1}
     log = WC.decode_changelog(topics.read_topic(spark, f"{scratch}/out")).collect()
