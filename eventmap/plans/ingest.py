@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmap.functions.sql import register_spatial_functions
-from eventmap.operators.ingest import IngestResult, ingest_lines
-from eventmap.schema import DEFAULT_BOX, FEATURE_COLUMNS
+from eventmap.operators.convert import accepted, convert_lines, in_box
+from eventmap.operators.ingest import IngestResult, ingest_lines, quarantine_path_of
+from eventmap.operators.views import sql_over_view
+from eventmap.schema import DEFAULT_BOX, EXPORT_FIELDS, FEATURE_COLUMNS
 from eventmap.session import new_run_dir
 from eventmap.sources import export_files as ef
 from eventmap.sources import store as fstore
@@ -31,8 +34,6 @@ def prefilter(lines: DataFrame, sql: str, view: str = "raw_data") -> DataFrame:
     line (``SELECT *`` does); otherwise the lines could not be converted or
     traced to their files, so a ValueError is raised.
     """
-    from eventmap.operators.views import sql_over_view
-
     raw = lines.select("*", *ef.export_fields("line"))
     out = sql_over_view(raw, sql, view)
     needed = ["file_name", "line", *[c for c in ("line_no", *ef.SPLIT_KEYS)
@@ -69,6 +70,33 @@ def ingest_days(spark: SparkSession, export_root: str, store_root: str,
                         bits=bits, replace=replace, load_ids=load_ids)
 
 
+def ingest_feature_type(spark: SparkSession, export_root: str, name: str, attributes: Sequence[tuple],
+                        box: tuple[float, float, float, float], sql: str,
+                        store_root: str | None = None, bits: int = 4) -> DataFrame:
+    """Ingest all export files as the user's own feature type and read it back.
+
+    Lines strictly inside ``box`` become the view ``raw_data`` with the text fields
+    _c0.._c41.  ``sql`` may drop rows and change fields but must keep all columns.
+    What it returns is the record that is converted, by ``attributes`` (see
+    :func:`eventmap.operators.convert.convert_lines`; the date must be named dtg and
+    the point geom), and hashed into ``fid``.  Rejected records go to the
+    quarantine folder beside the store.
+    """
+    store_root = store_root or new_run_dir(spark, "store")
+    lines = in_box(ef.scan_lines(spark, f"{export_root.rstrip('/')}/*"), box)
+    edited = sql_over_view(lines.select("file_name", "line_no", *ef.export_fields("line")), sql, "raw_data")
+    fields = [F.coalesce(F.col(f"_c{i}"), F.lit("")) for i in range(EXPORT_FIELDS)]
+    records = edited.select("file_name", "line_no", F.concat_ws("\t", *fields).alias("line"))
+    staging = new_run_dir(spark, "staging")
+    convert_lines(records, keep=("file_name", "line_no", "line"), attributes=attributes).write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    fstore.rewrite_store(accepted(staged).drop("file_name", "line_no", "line"), store_root, name, bits=bits)
+    (staged.where(F.col("reject_reason").isNotNull())
+     .select("file_name", "line_no", F.col("reject_reason").alias("reason"), "line")
+     .write.mode("overwrite").parquet(quarantine_path_of(store_root, name)))
+    return fstore.read_features(spark, store_root, name)
+
+
 def ingest_daily_events(spark: SparkSession, export_root: str, start="2024-01-01",
                         end="2024-01-30", store_root: str | None = None,
                         name: str = FEATURE_NAME) -> DataFrame:

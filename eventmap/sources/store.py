@@ -166,6 +166,7 @@ def read_features(spark: SparkSession, root: str, name: str,
         fields.append(f)
     df = spark.read.schema(T.StructType(fields)).parquet(path)
     cols = [c for c in FEATURE_COLUMNS if c in df.columns]
+    cols += [c for c in df.columns if c not in (*cols, "load_id", "day", "z2")]
     if "load_id" in df.columns:
         cols.append("load_id")
     if keep_layout:

@@ -86,3 +86,28 @@ def test_many_small_boxes_keep_a_fine_grid(spark):
     points = spark.createDataFrame([(-149.995, -64.995), (0.5, 0.5)], "x double, y double").select(F.struct("x", "y").alias("geom"))
     hits = join_points_boxes(points, boxes).select("id").collect()
     assert hits and all(r.id % 300 == 0 and r.id % 130 == 0 for r in hits)
+
+
+def test_own_feature_type_with_an_edited_field(spark, scratch):
+    import hashlib
+    import os
+
+    from eventmap.plans.ingest import ingest_feature_type
+    from eventmap.sources.store import read_features
+
+    os.makedirs(f"{scratch}/files")
+    kept = _line({37: "Lyon, Rhone", 40: "45.7", 41: "4.8", 33: "not declared"}) + "\tdropped"
+    lines = [kept, kept, _line({36: "x", 40: "45.7", 41: "4.8"}), _line()]
+    with open(f"{scratch}/files/20240101.export.csv", "w", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    attributes = [("place", 37, "string"), ("kind", 36, "int"), ("dtg", 2, "date"), ("geom", (41, 40), "point")]
+    sql = "SELECT * EXCEPT (_c36), upper(substring_index(_c36, ',', 1)) AS _c36 FROM raw_data"
+    for _ in range(2):
+        got = ingest_feature_type(spark, f"{scratch}/files", "places", attributes, (0.0, 40.0, 10.0, 50.0), sql,
+                                  f"{scratch}/store").collect()
+        fields = kept.split("\t")[:42]
+        fields[36] = "LYON"
+        assert [(r.place, r.fid) for r in got] == [("LYON", hashlib.md5("\t".join(fields).encode()).hexdigest())] * 2
+    rejects = spark.read.parquet(f"{scratch}/store/places.quarantine").collect()
+    assert [(r.line_no, r.reason) for r in rejects] == [(3, "bad_number")]
+    assert read_features(spark, f"{scratch}/store", "places").count() == 2
