@@ -44,9 +44,9 @@ class Subwords(dict):
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+    # Clipping and a product with ones cost less than a maximum and a sum over a short axis.
+    np.exp(np.clip(x, -60, 60, out=x), out=x)
+    x /= x @ np.ones((x.shape[-1], 1), x.dtype)
     return x
 
 
