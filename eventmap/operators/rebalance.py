@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import z2_cell
+from eventmap.session import new_run_dir
 
 MAX_BITS = 30
 
@@ -25,10 +26,13 @@ def rebalance_cells(points: DataFrame, geom: str = "geom", cap_fraction: float =
     The cap is ``cap_fraction`` of all points (NULL points excluded from the
     cells but counted in N).
     """
-    z = points.select(z2_cell(geom, max_bits, as_long=True).alias("z"))
-    total = points.count()
-    cap = total * cap_fraction
-    located = z.where(F.col("z").isNotNull())
+    # Points are counted once, per finest cell; all that follows adds up these counts.
+    spark, path = points.sparkSession, new_run_dir(points.sparkSession, "cell-counts")
+    (points.groupBy(z2_cell(geom, max_bits, as_long=True).alias("z")).agg(F.count(F.lit(1)).alias("n"))
+     .write.parquet(path))
+    counts = spark.read.schema("z long, n long").parquet(path)
+    cap = (counts.agg(F.sum("n")).first()[0] or 0) * cap_fraction
+    located = counts.where(F.col("z").isNotNull())
 
     def prefix(b: int):
         return F.shiftright(F.col("z"), max_bits - b)
@@ -38,9 +42,9 @@ def rebalance_cells(points: DataFrame, geom: str = "geom", cap_fraction: float =
     # (partial counts per task first).  At most 1 / cap_fraction cells are
     # crowded per level, which bounds what reaches the driver.
     levels = list(range(start_bits, max_bits + 1, 2))
-    per_level = located.select(F.explode(F.array(*[
+    per_level = located.select("n", F.explode(F.array(*[
         F.struct(F.lit(b).alias("b"), prefix(b).alias("c")) for b in levels])).alias("p"))
-    crowded_rows = (per_level.groupBy("p.b", "p.c").agg(F.count(F.lit(1)).alias("n"))
+    crowded_rows = (per_level.groupBy("p.b", "p.c").agg(F.sum("n").alias("n"))
                     .where((F.col("n") > F.lit(cap)) & (F.col("b") < F.lit(max_bits)))
                     .select("b", "c").collect())
     over: dict[int, list[int]] = {}
@@ -56,5 +60,5 @@ def rebalance_cells(points: DataFrame, geom: str = "geom", cap_fraction: float =
             break
     final = located.withColumn("bits", expr)
     final = final.withColumn("cell", F.expr(f"shiftright(z, {max_bits} - bits)"))
-    return (final.groupBy("bits", "cell").agg(F.count(F.lit(1)).alias("points"))
+    return (final.groupBy("bits", "cell").agg(F.sum("n").alias("points"))
             .select(F.col("bits").cast("int"), F.col("cell").cast("long"), "points"))

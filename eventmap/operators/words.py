@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmap.functions.text import tokens
+from eventmap.session import new_run_dir
 
 
 def token_positions(records: DataFrame) -> DataFrame:
@@ -61,9 +62,11 @@ def frequent_words(records: DataFrame, share: float = 0.005) -> DataFrame:
     """Words whose count exceeds ``share`` of all non-empty tokens.
 
     Counts come from the partially aggregated word count, so they are exact
-    (well inside any stated error), and the threshold needs only the total,
-    taken from the same counts.
+    (well inside any stated error).  They are written down, so that their total
+    and the words above the threshold come from one count.
     """
-    counts = word_counts(records).where(F.col("word") != F.lit(""))
+    path = new_run_dir(records.sparkSession, "word-counts")
+    word_counts(records).where(F.col("word") != F.lit("")).write.parquet(path)
+    counts = records.sparkSession.read.schema("word string, count long").parquet(path)
     total = counts.agg(F.sum("count").alias("n")).collect()[0]["n"] or 0
     return counts.where(F.col("count") > F.lit(total * share)).select("word", "count")
