@@ -87,6 +87,42 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def _searched(groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Compare the queries of each block with its targets, on the full sets.
+
+    Rows are sorted by ``hub`` and ``block``, and targets come before queries.  A query
+    gets one link at most to each root other than its own.
+    """
+    def links(query: tuple, ids: list, roots: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, starts: np.ndarray):
+        own, root, found = query
+        shared = np.add.reduceat(np.isin(shingles, found, kind="sort"), starts, dtype="int64")
+        near = (100 * shared >= percent * (sizes + len(found) - shared)) & (roots != root)
+        for i in np.flatnonzero(near)[np.unique(roots[near], return_index=True)[1]]:
+            yield own, ids[i]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, place, targets, packed = WordHashes(), None, [], None
+        for batch in batches:
+            out = []
+            for hub, block, query, own, root, text in zip(*(batch.column(c).to_pylist() for c in range(5)), batch.column(5)):
+                if (hub, block) != place:
+                    place, targets, packed = (hub, block), [], None
+                entry = own, root, shingle_set(text.as_py(), hashes, width)
+                if not query:
+                    targets.append(entry)
+                elif targets:
+                    if packed is None:
+                        sizes = np.array([len(t[2]) for t in targets])
+                        packed = ([t[0] for t in targets], np.array([t[1] for t in targets]),
+                                  np.concatenate([t[2] for t in targets]), sizes, np.cumsum(sizes) - sizes)
+                    out += links(entry, *packed)
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in out], batch.column(3).type) for i in (0, 1)],
+                                             names=["a", "b"])
+
+    kind = groups.schema["id"].dataType.simpleString()
+    return groups.select("hub", "block", "query", "id", "root", "text").mapInArrow(run, f"a {kind}, b {kind}")
+
+
 def components(links: DataFrame, label: str = "components") -> DataFrame:
     """(id, root) for each id in ``links`` (a, b) that is connected to a smaller
     one: the smallest of its component.
@@ -112,20 +148,31 @@ def components(links: DataFrame, label: str = "components") -> DataFrame:
         seen = state
 
 
+def _apart(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The members of buckets whose documents are not all connected yet, with the
+    most connected document of the bucket as ``hub``."""
+    now = members.withColumn("root", F.col("id")) if roots is None else \
+        members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    hubs = now.groupBy("bucket").agg(F.max(F.struct("score", "id", "root")).alias("hub"),
+                                     F.min("root").alias("low"), F.max("root").alias("high"))
+    return now.join(hubs.where("low != high").select("bucket", "hub"), "bucket")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
-                    percent: int = 80, star_rounds: int = 3) -> DataFrame:
+                    percent: int = 80, block: int = 1000) -> DataFrame:
     """Group documents whose sets of ``width``-word shingles have a Jaccard
     similarity of ``percent`` or more, directly or through others.
 
     Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key of the group)
     and ``kept`` (whether that is the document itself) for each row.
 
-    All pairs whose signatures differ in fewer than 16 of 40 values are candidates
+    All pairs whose signatures differ in fewer than 16 of 40 values meet in a bucket
     (and most others above the similarity: at 80 percent, one pair in 40,000
     shares no search key).  Links are confirmed on the full sets.  Equal sets count as
-    one document.  Candidates are compared with the most connected document of
-    their bucket first; only those that stay apart are compared with the rest of
-    the bucket, so a large group of copies costs no comparison of all its pairs.
+    one document.  Each document is first compared with the most connected one of
+    its buckets.  The few that stay apart are then searched for among all
+    documents of their buckets, dealt out in blocks of ``block``; pairs of
+    documents that are already connected are never formed.
 
     Texts without words are linked with nothing.  Rows with equal keys are one
     document; rows with a null key are kept and belong to no group.
@@ -136,40 +183,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     keyed = sets.select("id", F.explode("keys").alias("bucket"))
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = written(keyed.join(shared, "bucket"), "buckets")
-    scores = members.groupBy("id").agg(F.sum("size").alias("score"))
-    scores = written(scores, "scores")
+    scores = written(members.groupBy("id").agg(F.sum("size").alias("score")), "scores")
     members = written(members.drop("size").join(scores, "id"), "buckets")
     source = written(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
                      .join(scores, "id", "semi"), "texts")
 
+    pairs = _apart(members, None).where("root != hub.root").groupBy("id").agg(F.max("hub").alias("hub")) \
+        .select(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+    links = written(_confirmed(written(pairs, "pairs"), source, width, percent), "links")
+
+    apart = written(_apart(members, components(links)), "apart")
+    targets = apart.select(F.col("hub.id").alias("hub"), "id", "root").distinct()
+    queries = apart.where("root != hub.root").select(F.col("hub.id").alias("hub"), "id", "root").distinct()
+    blocks = targets.groupBy("hub").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    dealt = targets.join(blocks, "hub").select(
+        "hub", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), F.lit(False).alias("query"), "id", "root")
+    asked = queries.join(blocks, "hub").select(
+        "hub", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("query"), "id", "root")
+    groups = dealt.union(asked).join(source, "id").repartition("hub", "block").sortWithinPartitions("hub", "block", "query")
+    more = written(_searched(groups, width, percent), "links")
+
     same = rows.where("n_shingles > 0").select("digest", "id").join(
         sets.select("digest", F.col("id").alias("first")), "digest")
-    copies = written(same.select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b").distinct(), "links")
-    links, tried = copies.limit(0), copies.limit(0)
-    for step in range(star_rounds + 1):
-        roots = components(links) if step else None
-        now = (members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-               if step else members.withColumn("root", F.col("id")))
-        hubs = now.groupBy("bucket").agg(F.max(F.struct("score", "id", "root")).alias("hub"),
-                                         F.min("root").alias("low"), F.max("root").alias("high")) \
-                  .where("low != high").select("bucket", "hub")
-        apart = written(now.join(hubs, "bucket"), "apart")
-        others = apart.where("root != hub.root")
-        if step < star_rounds:
-            pairs = others.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), "hub.score").distinct() \
-                .join(tried, ["a", "b"], "anti").groupBy("a").agg(F.max_by("b", F.struct("score", "b")).alias("b"))
-        else:
-            x, y = others.alias("x"), apart.alias("y")
-            pairs = x.join(y, F.expr("x.bucket = y.bucket and x.root != y.root")).select(
-                F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-            pairs = pairs.join(tried, ["a", "b"], "anti").join(
-                tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "anti")
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        tried = tried.union(pairs)
-        links = links.union(written(_confirmed(pairs, source, width, percent), "links"))
-    roots = components(links.union(copies))
+    copies = same.select(F.col("id").alias("a"), F.col("first").alias("b")).where("a != b")
+    roots = components(links.union(more).union(copies))
     return rows.join(roots, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("root", "id").alias("component_id"),
         F.coalesce(F.coalesce("root", "id") == F.col("id"), F.lit(True)).alias("kept"))
