@@ -136,7 +136,9 @@ def repeated_windows(docs: DataFrame, key: str, text: str, window: int) -> DataF
     settled = written(filed.select("doc", "start", "count", "known"), "stretches")
     part = F.struct("start", "count")
     left = settled.where("not known").groupBy("doc").agg(F.collect_list(part).alias("stretches"))
-    suffixes = _suffixes(own.join(written(left, "open"), "doc").select("doc", "text", "stretches"), window)
+    # Written, since dealing by range reads its input twice, first for the bounds.
+    suffixes = written(_suffixes(own.join(written(left, "open"), "doc").select("doc", "text", "stretches"), window),
+                       "suffixes")
     later = _repeats(suffixes.repartitionByRange("suffix").sortWithinPartitions("suffix", "doc", "start"))
     return (settled.where("known").select("doc", "start", "count")
             .union(later.select("doc", "start", F.lit(1).alias("count")))
