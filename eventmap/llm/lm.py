@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,10 @@ from eventmap.llm.hashing import WordHashes
 CLASSES = 64       # the model predicts a class; the token within it follows corpus counts
 CONTEXT = STEP = 16  # a window scores STEP tokens that see CONTEXT or more before them
 WIDTH = 16
+BATCH = 256        # windows a training step
+ROUNDS = 4         # how often the copies of the model that tasks train are averaged
+RATE = 0.01
+SLICE = 8192       # weights that are averaged together
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _END = -1  # the key of the end of a text among the word hashes
 
@@ -50,6 +55,28 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _windows(ids: np.ndarray, start: int) -> np.ndarray:
+    """The windows of a text.  They overlap by their context, so that each token is
+    among the last STEP of one window; ``start`` fills up both ends."""
+    steps = -(-len(ids) // STEP)
+    padded = np.full(CONTEXT + 1 + steps * STEP, start, "int32")
+    padded[CONTEXT + 1:CONTEXT + 1 + len(ids)] = ids
+    return np.lib.stride_tricks.sliding_window_view(padded, CONTEXT + STEP + 1)[::STEP]
+
+
+def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The rows of all parts, ``size`` or more at a time; the last ones may be fewer."""
+    held, n = [], 0
+    for part in parts:
+        held.append(part)
+        n += len(part)
+        if n >= size:
+            yield np.concatenate(held)
+            held, n = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
 @dataclass
 class Model:
     """One attention layer over token and place embeddings, then a softmax over
@@ -72,6 +99,15 @@ class Model:
         weights = {k: (rng.normal(size=s) / 4).astype("float32") for k, s in shapes.items()}
         return Model(weights, classes, np.log10((counts + 1.0) / totals[classes]))
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def copy(self, flat: np.ndarray | None = None) -> Model:
+        """The same model with weights of its own, from ``flat`` if given."""
+        ends = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        values = np.split(self.flat() if flat is None else flat.copy(), ends)
+        return replace(self, weights={k: v.reshape(w.shape) for (k, w), v in zip(self.weights.items(), values)})
+
     def forward(self, inputs: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
         """Class probabilities of the tokens that follow places ``first`` and later."""
         w, n = self.weights, inputs.shape[1]
@@ -82,48 +118,51 @@ class Model:
         h = x[:, first:] + attention @ v
         return _softmax(h @ w["out"] + w["bias"]), h, attention, x, q, k, v
 
-    def gradients(self, windows: np.ndarray) -> dict[str, np.ndarray]:
-        w, inputs = self.weights, windows[:, :-1]
-        p, h, attention, x, q, k, v = self.forward(inputs)
-        d = p
-        np.put_along_axis(d, self.classes[windows[:, 1:]][..., None], np.take_along_axis(
-            d, self.classes[windows[:, 1:]][..., None], -1) - 1, -1)
-        d /= inputs.size
+    def gradients(self, windows: np.ndarray, first: int = 0, padding: int = -1) -> dict[str, np.ndarray]:
+        """Of the mean loss of the tokens that follow places ``first`` and later, without ``padding``."""
+        w, inputs, targets = self.weights, windows[:, :-1], windows[:, first + 1:]
+        d, h, attention, x, q, k, v = self.forward(inputs, first)
+        at = self.classes[targets][..., None]
+        np.put_along_axis(d, at, np.take_along_axis(d, at, -1) - 1, -1)
+        real = targets != padding
+        d *= (real / np.float32(max(1, real.sum())))[..., None].astype(d.dtype)
         flat = lambda a: a.reshape(-1, a.shape[-1])
         dh = d @ w["out"].T
         da = dh @ v.transpose(0, 2, 1)
         ds = attention * (da - (da * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
-        dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-        token = np.zeros_like(w["token"])
+        dx = dk @ w["key"].T + dv @ w["value"].T
+        dx[:, first:] += dh + dq @ w["query"].T
+        token, place = np.zeros_like(w["token"]), np.zeros_like(w["place"])
         np.add.at(token, inputs, dx)
-        return {"token": token, "place": dx.sum(0), "query": flat(x).T @ flat(dq), "key": flat(x).T @ flat(dk),
+        place[:inputs.shape[1]] = dx.sum(0)
+        return {"token": token, "place": place, "query": flat(x[:, first:]).T @ flat(dq), "key": flat(x).T @ flat(dk),
                 "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
 
-    def train(self, ids: np.ndarray, steps: int, batch: int = 256, rate: float = 0.01, seed: int = 0) -> None:
-        """Adam on random windows of a long sequence of tokens."""
-        rng, size = np.random.default_rng(seed), CONTEXT + STEP + 1
+    def train(self, texts: Iterator[np.ndarray], start: int, passes: int, held: int,
+              rates: Callable[[int], float]) -> int:
+        """Adam on all windows of the texts, ``passes`` times, shuffled among the ``held`` or more that
+        are in memory together; ``rates`` has the rate of each step.  Returns the number of windows."""
+        rng, step, seen = np.random.default_rng(0), 0, 0
         moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.weights.items()}
-        if len(ids) < size:
-            return
-        windows = np.lib.stride_tricks.sliding_window_view(ids, size)
-        for step in range(1, steps + 1):
-            for k, g in self.gradients(windows[rng.integers(len(windows), size=batch)]).items():
-                m, s = moments[k]
-                m += (g - m) * np.float32(0.1)
-                s += (g * g - s) * np.float32(0.01)
-                self.weights[k] -= np.float32(rate * (1 - step / (steps + 1))) * (m / np.float32(1 - 0.9 ** step)) \
-                    / (np.sqrt(s / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
+        for windows in _gathered((_windows(ids, start) for ids in texts), held):
+            seen += len(windows)
+            for order in (rng.permutation(len(windows)) for _ in range(passes)):
+                for at in range(0, len(order), BATCH):
+                    step += 1
+                    for k, g in self.gradients(windows[order[at:at + BATCH]], CONTEXT, start).items():
+                        m, s = moments[k]
+                        m += (g - m) * np.float32(0.1)
+                        s += (g * g - s) * np.float32(0.01)
+                        self.weights[k] -= np.float32(rates(step)) * (m / np.float32(1 - 0.9 ** step)) \
+                            / (np.sqrt(s / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
+        return seen
 
     def score(self, ids: np.ndarray, start: int) -> float:
-        """The log10 probability of all tokens.  Windows overlap by their context, so
-        that each token is scored once, by the window that it ends."""
+        """The log10 probability of all tokens."""
         total = 0.0
-        steps = -(-len(ids) // STEP)
-        padded = np.full(CONTEXT + 1 + steps * STEP, start, "int64")
-        padded[CONTEXT + 1:CONTEXT + 1 + len(ids)] = ids
-        windows = np.lib.stride_tricks.sliding_window_view(padded, CONTEXT + STEP + 1)[::STEP]
-        for at in range(0, steps, 1024):
+        windows = _windows(ids, start)
+        for at in range(0, len(windows), 1024):
             part = windows[at:at + 1024]
             targets = part[:, CONTEXT + 1:]
             p = np.take_along_axis(self.forward(part[:, :-1], CONTEXT)[0], self.classes[targets][..., None], -1)[..., 0]
@@ -154,32 +193,72 @@ def _counted(train: DataFrame, ranks) -> DataFrame:
     return train.mapInArrow(run, "subword boolean, key long, n long").groupBy("subword", "key").agg(F.sum("n").alias("n"))
 
 
-def _trained(sample: DataFrame, ranks, counts: np.ndarray, steps: int) -> Model:
-    """The model after training on the sampled texts, in one task."""
+def _averaged(copies: DataFrame) -> np.ndarray | None:
+    """The mean of the tasks' weights, each counted as often as the windows it has seen."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, model = Subwords(ranks.value), Model.new(ranks.value, counts)
-        ids = [subwords.of(_words(text.as_py())) for batch in batches for text in batch.column(0)]
-        model.train(np.concatenate([np.empty(0, "uint32"), *ids]).astype("int64"), steps)
-        yield pa.RecordBatch.from_pydict({"name": list(model.weights),
-                                          "value": [w.astype("float32").tobytes() for w in model.weights.values()]})
-
-    model = Model.new(ranks.value, counts)
-    for row in sample.repartition(1).sortWithinPartitions("text").mapInArrow(run, "name string, value binary").collect():
-        model.weights[row["name"]] = np.frombuffer(row.value, "float32").reshape(model.weights[row["name"]].shape)
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for part, seen, value in zip(*(batch.column(c) for c in ("part", "seen", "value"))):
+                own = sums.setdefault(part.as_py(), [0, 0.0])
+                own[0] += seen.as_py()
+                own[1] = own[1] + np.frombuffer(value.as_buffer(), "float32") * float(seen.as_py())
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(list(sums), pa.int32()),
+            "value": pa.array([(total / seen).astype("float32").tobytes() for seen, total in sums.values()], pa.binary())})
+
+    # Sorted, so that rounding is the same each time.
+    rows = copies.repartition("part").sortWithinPartitions("part", "task").mapInArrow(run, "part int, value binary").collect()
+    return np.frombuffer(b"".join(r.value for r in sorted(rows)), "float32") if rows else None
+
+
+def _trained(train: DataFrame, ranks, counts: np.ndarray, steps: int) -> Model:
+    """The model after training on all texts.
+
+    In each round every task trains a copy of the model on its own texts, then the
+    copies are averaged.  A round takes twice as many texts as the one before, and
+    each text is in one round.  A task has texts for ``steps`` steps or more; if there are
+    not as many in all, one task goes through them several times.
+    """
+    model, start = Model.new(ranks.value, counts), len(ranks.value)
+    windows = counts.sum() / STEP + counts[start + 1] / 2  # the last one of a text is half full on average
+    tasks = max(1, int(windows / (steps * BATCH)))
+    passes = max(1, round(steps * BATCH / max(1, windows)))
+    rounds = ROUNDS if tasks > 1 else 1
+    parts = 2 ** rounds - 1
+    for begun in (2 ** r - 1 for r in range(rounds)):
+        shared = train.sparkSession.sparkContext.broadcast(model)
+        expected = windows * passes / BATCH / tasks / parts  # steps for one of the parts
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            subwords, own = Subwords(ranks.value), shared.value.copy()
+            texts = (subwords.of(_words(text.as_py())) for batch in batches for text in batch.column(0))
+            seen = own.train(texts, start, passes, steps * BATCH, lambda step: RATE * (
+                1 - (begun + min(step / expected, begun + 1)) / (parts + 0.01)))
+            if seen:
+                flat = own.flat()
+                values = [flat[at:at + SLICE].tobytes() for at in range(0, len(flat), SLICE)]
+                yield pa.RecordBatch.from_pydict({
+                    "part": np.arange(len(values), dtype="int32"), "seen": np.full(len(values), seen),
+                    "task": np.full(len(values), TaskContext.get().partitionId(), "int32"), "value": values})
+
+        part = F.pmod(F.xxhash64("id", "text"), F.lit(parts))
+        mean = _averaged(train.where(part.between(begun, 2 * begun)).select("text").coalesce(tasks)
+                         .mapInArrow(run, "part int, seen long, task int, value binary"))
+        if mean is not None:
+            model = model.copy(mean)
     return model
 
 
 def score(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
-          sample_texts: int = 3000, steps: int = 800, frequent: int = 200_000) -> DataFrame:
+          steps: int = 800, frequent: int = 200_000) -> DataFrame:
     """Score each text with models of the texts that are not ``held_out``.
 
     Returns ``key``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (those that occur in
     training), ``train_tokens``, ``base_score`` (log10 probability by smoothed word counts) and ``score``
     (by the attention model over subwords).
 
-    Counts of words and subwords cover all training texts.  The weights of the
-    attention layer are fitted on about ``sample_texts`` of them, chosen by a hash of
-    the text.  The counts of the ``frequent`` commonest words go to every task; those of
+    Counts and the weights of the attention model come from all training texts; the model is
+    trained for ``steps`` steps or more.  The counts of the ``frequent`` commonest words go to every task; those of
     the others are joined.  Null and empty texts hold just their end.  Repeated
     rows and null keys are kept.  Without training texts all tokens are equally
     unlikely.
@@ -187,19 +266,16 @@ def score(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], key: str =
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     own = docs.select(F.col(key).alias("id"), F.col(text).alias("text"),
                       F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    train = own.where("not held_out").select("text")
-    counts = written(_counted(train, shared), "counts")
+    train = own.where("not held_out").select("id", "text")
+    counts = written(_counted(train.select("text"), shared), "counts")
     words = counts.where("not subword").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = words.where(F.col("key") == _END).first()
-    share = min(1.0, sample_texts / max(1, texts.n if texts else 1))
     subword_counts = np.zeros(len(ranks) + 2)
     for row in counts.where("subword").collect():  # at most one for each token of the vocabulary
         subword_counts[row.key] = row.n
-    sample = train.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
     common = words.orderBy(F.desc("n"), "key").limit(frequent).toPandas().sort_values("key")
     tools = docs.sparkSession.sparkContext.broadcast(
-        (_trained(sample, shared, subword_counts, steps), common["key"].to_numpy("int64"), common["n"].to_numpy("int64")))
+        (_trained(train, shared, subword_counts, steps), common["key"].to_numpy("int64"), common["n"].to_numpy("int64")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, subwords = WordHashes(), Subwords(shared.value)

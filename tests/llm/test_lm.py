@@ -72,3 +72,15 @@ def test_base_scores_and_held_out_texts(spark, ranks):
     plain = [r for r in got if r.held_out and r.doc_id < 240]
     assert sum(r.score for r in plain) > 0.8 * sum(r.base_score for r in plain)
     assert score(rows.limit(0), F.lit(False), ranks, steps=1).count() == 0
+
+
+def test_training_grows_with_the_texts(spark, ranks):
+    rng = random.Random(4)
+    texts = [" ".join(w for _ in range(40) for w in (rng.choice(["red", "blue"]), "house", "stands", "there"))
+             for _ in range(1200)]
+    mean = []
+    for n in (60, 1200):
+        rows = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string").repartition(4)
+        got = score(rows, F.col("doc_id") < 20, ranks, steps=1).where("held_out")
+        mean.append(got.agg(F.avg("score")).first()[0])
+    assert mean[1] > 0.8 * mean[0]
