@@ -17,10 +17,10 @@ from eventmap.llm.bpe import SPLIT
 from eventmap.llm.common import written
 from eventmap.llm.hashing import WordHashes
 
-CLASSES = 64       # the model predicts a class; the token within it follows corpus counts
-CONTEXT = STEP = 16  # a window scores STEP tokens that see CONTEXT or more before them
+CLASSES = 64       # the model predicts a class, then the token within it
+CONTEXT = STEP = 64  # a window scores STEP tokens that see CONTEXT or more before them
 WIDTH = 16
-BATCH = 256        # windows a training step
+BATCH = 128        # windows a training step
 ROUNDS = 4         # how often the copies of the model that tasks train are averaged
 RATE = 0.01
 SLICE = 8192       # weights that are averaged together
@@ -79,25 +79,38 @@ def _gathered(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 @dataclass
 class Model:
-    """One attention layer over token and place embeddings, then a softmax over
-    classes; ``within`` has the log10 probability of each token in its class."""
+    """One attention layer over token and place embeddings, then a softmax over classes
+    and one over the tokens of the class.
+
+    Tokens are numbered by class: ``rank`` has the number of each token, and those of
+    class c go from ``bounds[c]`` to ``bounds[c + 1]``.
+    """
     weights: dict[str, np.ndarray]
-    classes: np.ndarray
-    within: np.ndarray
+    rank: np.ndarray
+    bounds: np.ndarray
 
     @staticmethod
-    def new(ranks: dict[bytes, int], counts: np.ndarray, seed: int = 0) -> Model:
-        """Classes hold similar shares of the corpus and tokens that start alike."""
-        order = np.array([ranks[t] for t in sorted(ranks)] + [len(ranks), len(ranks) + 1])
-        mass = np.cumsum(counts[order] + 1.0)
-        classes = np.empty(len(order), "int64")
-        classes[order] = np.minimum(mass * CLASSES / mass[-1], CLASSES - 1).astype("int64")
-        totals = np.bincount(classes, counts + 1.0, CLASSES)
+    def new(counts: np.ndarray, seed: int = 0) -> Model:
+        """A model that gives each token its share of the corpus, whatever the context.
+
+        Classes hold tokens of similar counts, and similar sums of the counts' square
+        roots: that makes the class of an average token of the corpus smallest.
+        """
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(order), "int64")
+        rank[order] = np.arange(len(order))
+        shares = (counts[order] + 1.0) / (counts + 1.0).sum()
+        mass = np.cumsum(np.sqrt(shares))
+        bounds = np.unique(np.searchsorted(mass, mass[-1] * np.arange(1, CLASSES) / CLASSES) + 1)
+        bounds = np.concatenate([[0], bounds[bounds < len(order)], [len(order)]])
+        totals = np.add.reduceat(shares, bounds[:-1])
         rng = np.random.default_rng(seed)
         shapes = {"token": (len(order), WIDTH), "place": (CONTEXT + STEP, WIDTH), "query": (WIDTH, WIDTH),
-                  "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-        weights = {k: (rng.normal(size=s) / 4).astype("float32") for k, s in shapes.items()}
-        return Model(weights, classes, np.log10((counts + 1.0) / totals[classes]))
+                  "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH)}
+        weights = {k: rng.normal(size=s) / 4 for k, s in shapes.items()} | {
+            "out": np.zeros((WIDTH, len(totals))), "bias": np.log(totals),
+            "member": np.zeros((len(order), WIDTH)), "prior": np.log(shares / np.repeat(totals, np.diff(bounds)))}
+        return Model({k: v.astype("float32") for k, v in weights.items()}, rank, bounds)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([w.ravel() for w in self.weights.values()])
@@ -112,32 +125,65 @@ class Model:
         """Class probabilities of the tokens that follow places ``first`` and later."""
         w, n = self.weights, inputs.shape[1]
         x = w["token"][inputs] + w["place"][:n]
-        q, k, v = x[:, first:] @ w["query"], x @ w["key"], x @ w["value"]
-        seen = np.arange(first, n)[:, None] >= np.arange(n)
-        attention = _softmax(np.where(seen, q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)), np.float32(-1e9)))
+        q, k, v = x[:, first:] @ (w["query"] / np.float32(np.sqrt(WIDTH))), x @ w["key"], x @ w["value"]
+        attention = q @ k.transpose(0, 2, 1)
+        attention += np.where(np.arange(first, n)[:, None] >= np.arange(n), np.float32(0), np.float32(-1e9))
+        attention = _softmax(attention)
         h = x[:, first:] + attention @ v
         return _softmax(h @ w["out"] + w["bias"]), h, attention, x, q, k, v
 
+    def members(self, h: np.ndarray, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """For some of the states at a time, all of one class: which they are, the numbers of
+        the class's tokens and the probabilities of those."""
+        classes = np.searchsorted(self.bounds, ranks, "right") - 1
+        order = np.argsort(classes, kind="stable")
+        edges = np.searchsorted(classes[order], np.arange(len(self.bounds)))
+        for c in np.flatnonzero(np.diff(edges)):
+            own = slice(self.bounds[c], self.bounds[c + 1])
+            block = max(1, (1 << 20) // (own.stop - own.start))  # a class can have most tokens of the vocabulary
+            for begin in range(edges[c], edges[c + 1], block):
+                at = order[begin:min(begin + block, edges[c + 1])]
+                yield at, own, _softmax(h[at] @ self.weights["member"][own].T + self.weights["prior"][own])
+
+    def logs(self, windows: np.ndarray, first: int = 0) -> np.ndarray:
+        """The log10 probabilities of the tokens that follow places ``first`` and later."""
+        p, h, *_ = self.forward(windows[:, :-1], first)
+        ranks = self.rank[windows[:, first + 1:]].ravel()
+        classes = np.searchsorted(self.bounds, ranks, "right") - 1
+        found = np.log10(np.maximum(p.reshape(len(ranks), -1)[np.arange(len(ranks)), classes], 1e-30))
+        for at, own, within in self.members(h.reshape(-1, WIDTH), ranks):
+            found[at] += np.log10(np.maximum(within[np.arange(len(at)), ranks[at] - own.start], 1e-30))
+        return found.reshape(len(windows), -1)
+
     def gradients(self, windows: np.ndarray, first: int = 0, padding: int = -1) -> dict[str, np.ndarray]:
         """Of the mean loss of the tokens that follow places ``first`` and later, without ``padding``."""
         w, inputs, targets = self.weights, windows[:, :-1], windows[:, first + 1:]
         d, h, attention, x, q, k, v = self.forward(inputs, first)
-        at = self.classes[targets][..., None]
-        np.put_along_axis(d, at, np.take_along_axis(d, at, -1) - 1, -1)
-        real = targets != padding
-        d *= (real / np.float32(max(1, real.sum())))[..., None].astype(d.dtype)
         flat = lambda a: a.reshape(-1, a.shape[-1])
-        dh = d @ w["out"].T
-        da = dh @ v.transpose(0, 2, 1)
-        ds = attention * (da - (da * attention).sum(-1, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-        dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
+        ranks, real = self.rank[targets].ravel(), (targets != padding).ravel()
+        share = (real / max(1, real.sum())).astype(d.dtype)[:, None]
+        flat(d)[np.arange(len(ranks)), np.searchsorted(self.bounds, ranks, "right") - 1] -= 1
+        flat(d)[:] *= share
+        dh, states = d @ w["out"].T, flat(h)
+        member, prior = np.zeros_like(w["member"]), np.zeros_like(w["prior"])
+        for at, own, within in self.members(states, ranks):
+            within[np.arange(len(at)), ranks[at] - own.start] -= 1
+            within *= share[at]
+            member[own] += within.T @ states[at]
+            prior[own] += within.sum(0)
+            flat(dh)[at] += within @ w["member"][own]
+        ds = dh @ v.transpose(0, 2, 1)
+        ds -= (dh * (h - x[:, first:])).sum(-1, keepdims=True)  # the mean of ds under the attention
+        ds *= attention
+        dq, dk, dv = ds @ k / np.float32(np.sqrt(WIDTH)), ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ dh
         dx = dk @ w["key"].T + dv @ w["value"].T
         dx[:, first:] += dh + dq @ w["query"].T
         token, place = np.zeros_like(w["token"]), np.zeros_like(w["place"])
         np.add.at(token, inputs, dx)
         place[:inputs.shape[1]] = dx.sum(0)
         return {"token": token, "place": place, "query": flat(x[:, first:]).T @ flat(dq), "key": flat(x).T @ flat(dk),
-                "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(d), "bias": flat(d).sum(0)}
+                "value": flat(x).T @ flat(dv), "out": flat(h).T @ flat(d), "bias": flat(d).sum(0),
+                "member": member, "prior": prior}
 
     def train(self, texts: Iterator[np.ndarray], start: int, passes: int, held: int,
               rates: Callable[[int], float]) -> int:
@@ -152,23 +198,31 @@ class Model:
                     step += 1
                     for k, g in self.gradients(windows[order[at:at + BATCH]], CONTEXT, start).items():
                         m, s = moments[k]
-                        m += (g - m) * np.float32(0.1)
-                        s += (g * g - s) * np.float32(0.01)
-                        self.weights[k] -= np.float32(rates(step)) * (m / np.float32(1 - 0.9 ** step)) \
-                            / (np.sqrt(s / np.float32(1 - 0.99 ** step)) + np.float32(1e-8))
+                        m *= np.float32(0.9)
+                        m += np.float32(0.1) * g
+                        s *= np.float32(0.99)
+                        s += np.float32(0.01) * np.square(g, out=g)
+                        np.sqrt(s, out=g)
+                        g += np.float32(1e-8)
+                        np.divide(m, g, out=g)
+                        g *= np.float32(rates(step) * np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step))
+                        self.weights[k] -= g
         return seen
 
-    def score(self, ids: np.ndarray, start: int) -> float:
-        """The log10 probability of all tokens."""
-        total = 0.0
-        windows = _windows(ids, start)
-        for at in range(0, len(windows), 1024):
-            part = windows[at:at + 1024]
-            targets = part[:, CONTEXT + 1:]
-            p = np.take_along_axis(self.forward(part[:, :-1], CONTEXT)[0], self.classes[targets][..., None], -1)[..., 0]
-            real = (np.arange(p.size) + at * STEP < len(ids)).reshape(p.shape)
-            total += float((np.log10(np.maximum(p, 1e-30)) + self.within[targets])[real].sum())
-        return total
+    def score(self, texts: Iterator[np.ndarray], start: int) -> np.ndarray:
+        """The log10 probability of all tokens of each text; none is empty."""
+        sizes, sums = [], []
+
+        def parts() -> Iterator[np.ndarray]:
+            for ids in texts:
+                sizes.append(-(-len(ids) // STEP))
+                yield _windows(ids, start)
+
+        for windows in _gathered(parts(), 256):
+            for at in range(0, len(windows), 256):
+                part = windows[at:at + 256]
+                sums.append(np.where(part[:, CONTEXT + 1:] == start, 0, self.logs(part, CONTEXT)).sum(1, dtype="float64"))
+        return np.add.reduceat(np.concatenate(sums), np.cumsum([0, *sizes[:-1]])) if sizes else np.empty(0)
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -219,7 +273,7 @@ def _trained(train: DataFrame, ranks, counts: np.ndarray, steps: int) -> Model:
     each text is in one round.  A task has texts for ``steps`` steps or more; if there are
     not as many in all, one task goes through them several times.
     """
-    model, start = Model.new(ranks.value, counts), len(ranks.value)
+    model, start = Model.new(counts), len(ranks.value)
     windows = counts.sum() / STEP + counts[start + 1] / 2  # the last one of a text is half full on average
     tasks = max(1, int(windows / (steps * BATCH)))
     passes = max(1, round(steps * BATCH / max(1, windows)))
@@ -282,6 +336,8 @@ def score(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], key: str =
         model, known, times = tools.value
         for batch in batches:
             rows: dict[str, list] = {c: [] for c in ("row", "n_tokens", "seen", "logs", "score", "rare")}
+            texts = (subwords.of(_words(value.as_py())) for value in batch.column(1))
+            rows["score"] = model.score(texts, subwords.start)
             for value in batch.column(1):
                 own_words = _words(value.as_py())
                 found = np.append(hashes.of(own_words).view("int64"), _END)
@@ -291,7 +347,6 @@ def score(docs: DataFrame, held_out: Column, ranks: dict[bytes, int], key: str =
                 rows["n_tokens"].append(len(found))
                 rows["seen"].append(int(hit.sum()))
                 rows["logs"].append(float(np.log10(times[at[hit]] + 1.0).sum()) if len(known) else 0.0)
-                rows["score"].append(model.score(subwords.of(own_words).astype("int64"), subwords.start))
                 rows["rare"].append(found[~hit])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2)] + [pa.array(v) if c != "rare" else pa.array(v, pa.list_(pa.int64()))

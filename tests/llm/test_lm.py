@@ -17,19 +17,19 @@ def ranks():
 
 
 def tiny():
-    return Model.new({bytes([b]): b for b in range(256)}, np.ones(258))
+    return Model.new(np.arange(258.0) % 50)
 
 
-def test_gradients_equal_finite_differences():
+@pytest.mark.parametrize("first", [0, 3])
+def test_gradients_equal_finite_differences(first):
     model, rng = tiny(), np.random.default_rng(1)
-    model.weights = {k: v.astype("float64") for k, v in model.weights.items()}
+    model.weights = {k: v + rng.normal(size=v.shape) / 4 for k, v in model.weights.items()}
     windows = rng.integers(0, 256, (3, 9))
 
     def loss():
-        p = model.forward(windows[:, :-1])[0]
-        return -np.log(np.take_along_axis(p, model.classes[windows[:, 1:]][..., None], -1)).mean()
+        return -model.logs(windows, first).mean() * math.log(10)
 
-    for name, g in model.gradients(windows).items():
+    for name, g in model.gradients(windows, first).items():
         place = np.unravel_index(np.abs(g).argmax(), g.shape)
         w = model.weights[name]
         w[place] += 1e-5
@@ -41,14 +41,27 @@ def test_gradients_equal_finite_differences():
 
 def test_every_token_is_scored_once_with_its_context():
     model, rng = tiny(), np.random.default_rng(2)
+    model.weights = {k: v + (rng.normal(size=v.shape) / 4).astype("float32") for k, v in model.weights.items()}
     ids = rng.integers(0, 256, 3 * STEP + 5)
     padded = np.concatenate([np.full(CONTEXT + 1, 256), ids])
     total = 0.0
     for i, token in enumerate(ids):
         at = i // STEP * STEP  # where this token's window starts
-        p = model.forward(padded[None, at:i + CONTEXT + 1])[0][0, -1]
-        total += math.log10(p[model.classes[token]]) + model.within[token]
-    assert model.score(ids, 256) == pytest.approx(total, rel=1e-5)
+        total += model.logs(padded[None, at:i + CONTEXT + 2])[0, -1]
+    assert model.score(iter([ids[:1], ids, ids[:1]]), 256)[1] == pytest.approx(total, rel=1e-5)
+
+
+def test_context_tells_tokens_of_one_class_apart():
+    counts = np.ones(258)
+    model, rng = Model.new(counts), np.random.default_rng(5)
+    one, other = np.argsort(model.rank)[model.bounds[3]:model.bounds[3] + 2]
+    after = {250: one, 251: other}
+    texts = [np.array([t for first in rng.choice([250, 251], 60) for t in (first, after[first])]) for _ in range(200)]
+    model.train(iter(texts), 256, 40, 1000, lambda step: 0.01)
+    for first, token in after.items():
+        each = model.logs(np.array([[256] * (CONTEXT + 1) + [first, t] for t in range(258)]), CONTEXT + 1)[:, 0]
+        assert (10 ** each).sum() == pytest.approx(1, rel=1e-4)
+        assert 10 ** each[token] > 0.9
 
 
 def test_base_scores_and_held_out_texts(spark, ranks):
