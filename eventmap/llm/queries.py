@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmap.llm import bpe, decontaminate, lm, neardup, quality, secrets, sharding, substrings
+from eventmap.llm import alignment, bpe, decontaminate, lm, neardup, quality, secrets, sharding, substrings, wavelet
 from eventmap.plans.tables import table
+from eventmap.session import new_run_dir
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,12 @@ def vocabulary(ranks: str = "byte_bpe_multi_50k.tiktoken") -> dict[bytes, int]:
     return bpe.read_ranks(os.path.join(os.environ.get("TOKENIZER_DIR", ""), ranks))
 
 
+def tokenizer_file(name: str) -> bytes:
+    """A tokenizer file, in the folder TOKENIZER_DIR unless a path is given."""
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), name), "rb") as file:
+        return file.read()
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document and what they decode to, as digests."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
@@ -76,3 +83,20 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return lm.score(docs, held_out, vocabulary())
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how well
+    all documents support those links."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return alignment.link_support(docs, tokenizer_file("byte_bpe_50k.json").decode(),
+                                  tokenizer_file("piece_bpe_32k.model"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents, in order, to searchable compressed
+    files, and describe each document as read back from them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    shards = wavelet.write(docs, tokenizer_file("byte_bpe_50k.json").decode(), new_run_dir(spark, "token-files"))
+    return wavelet.read(shards, docs.schema["doc_id"].dataType).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
