@@ -10,7 +10,9 @@ group, and the product of those two the links between tokens of one group.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventmap.llm.common import written
-from eventmap.llm.segments import Memo, byte_bpe, byte_level_tokens, cut, groups, pieces
+from eventmap.llm.segments import Memo, byte_bpe, byte_level_tokens, cut, groups, pieces, shared
 
 
 class Csr(NamedTuple):
@@ -108,6 +110,7 @@ class Aligner:
 
     def __init__(self, bpe: str, model: bytes):
         self.encode_a, self.a_bytes = byte_bpe(bpe), byte_level_tokens(bpe)
+        self._ids = partial(array, "I")
         self.encode_b, self.b_bytes = pieces(model)
         self.sizes = [np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes)]
         # Each id's text within a group and at its end, first those of a and then those of b.
@@ -120,13 +123,13 @@ class Aligner:
         aligned = iter(self._aligned([ab for ab in spelled if ab]))
         return [next(aligned) if ab else None for ab in spelled]
 
-    def spelled(self, segments: list[str]) -> list[tuple[list[int], list[int]] | None]:
+    def spelled(self, segments: list[str]) -> list[tuple[Sequence[int], Sequence[int]] | None]:
         """The ids of both sides, or None where the tokens of one don't spell the segment."""
-        encoded = zip(segments, self.encode_a(segments), self.encode_b(segments))
+        encoded = zip(segments, map(self._ids, self.encode_a(segments)), self.encode_b(segments))
         return [(a, b) if b"".join(map(self.a_bytes.__getitem__, a)) == s.encode()
                 == b"".join(map(self.b_bytes.__getitem__, b)) else None for s, a, b in encoded]
 
-    def _aligned(self, pairs: list[tuple[list[int], list[int]]]) -> Iterator[Aligned]:
+    def _aligned(self, pairs: list[tuple[Sequence[int], Sequence[int]]]) -> Iterator[Aligned]:
         a, b = (np.fromiter(chain.from_iterable(ids), "int64") for ids in zip(*pairs)) if pairs else np.zeros((2, 0), int)
         found = link(self.sizes[0][a], self.sizes[1][b])
         a_group, b_group = found.a_groups.columns, found.b_groups.columns
@@ -148,6 +151,10 @@ class Aligner:
             before = after
 
 
+def _known_segments(bpe: str, model: bytes) -> Memo:
+    return Memo(Aligner(bpe, model), remembered=120_000)
+
+
 class Block:
     """Documents of one task that are counted together, with each distinct segment stored once."""
 
@@ -211,7 +218,7 @@ def align(docs: DataFrame, bpe: str, model: bytes, text: str = "text") -> DataFr
     ``in_groups``, the positions of each two tokens between the same common ends.
     Without tokens (see ``link_support``) all four are empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((bpe, model))
+    files = docs.sparkSession.sparkContext.broadcast((bpe, model))
     added = {"a_ids": "array<int>", "b_ids": "array<int>", "overlaps": "array<struct<a: int, b: int, bytes: int>>",
              "in_groups": "array<struct<a: int, b: int>>"}
     kept = [c for c in docs.columns if c not in added]
@@ -223,13 +230,13 @@ def align(docs: DataFrame, bpe: str, model: bytes, text: str = "text") -> DataFr
                 zip(found.rows.tolist(), found.columns.tolist(), found.values.tolist())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
+        aligner = shared(Aligner, *files.value)
         for batch in batches:
             rows = []
             for value in batch.column(text):
                 a, b = aligner.spelled([" " + value.as_py()])[0] or ([], []) if value.as_py() else ([], [])
                 found = link(aligner.sizes[0][np.array(a, int)], aligner.sizes[1][np.array(b, int)])
-                rows.append({"a_ids": a, "b_ids": b, "overlaps": entries(found.overlaps, "a", "b", "bytes"),
+                rows.append({"a_ids": list(a), "b_ids": b, "overlaps": entries(found.overlaps, "a", "b", "bytes"),
                              "in_groups": entries(found.in_groups(), "a", "b")})
             new = pa.RecordBatch.from_pylist(rows, pa.schema([(c, to_arrow_type(schema[c].dataType)) for c in added]))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new.columns, names=schema.names)
@@ -257,11 +264,11 @@ def link_support(docs: DataFrame, bpe: str, model: bytes, id_column: str = "doc_
     or one that either side can't spell, has zeros and an empty digest.  Repeated rows
     count each time.  Other columns are not returned.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((bpe, model))
+    files = docs.sparkSession.sparkContext.broadcast((bpe, model))
     id_type = docs.schema[id_column].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Memo(Aligner(*shared.value), remembered=200_000)
+        known = shared(_known_segments, *files.value)
         number, block, task = 0, Block(), TaskContext.get().partitionId() << 32
         for batch in batches:
             keys = iter(batch.column(0).to_pylist())

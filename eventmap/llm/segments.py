@@ -9,11 +9,17 @@ remembered while it fits.
 from __future__ import annotations
 
 import json
-import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
+import regex
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
+from eventmap.llm.bpe import SPLIT
+
 _CUT = re.compile(r"(?<=\S)(?=\x20.)", re.DOTALL)
 cut = _CUT.split
 
@@ -32,34 +38,80 @@ def groups(texts: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
 
 
 class Memo(dict):
-    """What ``compute`` makes of each distinct segment, remembered while it fits."""
+    """What ``compute`` makes of each distinct segment.
+
+    When it is full, what was used since the last time stays for one more round.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], remembered: int = 400_000,
-                 chars: int = 1 << 23):
+    def __init__(self, compute: Callable[[list[str]], Iterable[Any]], remembered: int = 250_000,
+                 chars: int = 1 << 22):
         super().__init__()
-        self.compute, self.remembered, self.chars, self.size = compute, remembered, chars, 0
+        self.compute, self.remembered, self.chars = compute, remembered, chars
+        self.size, self.older = 0, {}
 
-    def add(self, segments: set[str]) -> None:
-        """Make sure that all ``segments`` are known."""
+    def make_room(self) -> None:
         if len(self) > self.remembered or self.size > self.chars:
+            self.older = dict(self)
             self.clear()
             self.size = 0
-        new = [s for s in segments if s not in self]
-        self.size += sum(map(len, new))
+
+    def __missing__(self, segment: str) -> Any:
+        self.make_room()
+        value = self.older.get(segment)
+        if value is None:
+            value, = self.compute([segment])
+        self.size += len(segment)
+        self[segment] = value
+        return value
+
+    def add(self, segments: set[str]) -> None:
+        """Compute all unknown ``segments`` at once, and keep them until the next call."""
+        self.make_room()
+        missing = segments.difference(self)
+        self.size += sum(map(len, missing))
+        known = missing & self.older.keys()
+        self.update(zip(known, map(self.older.__getitem__, known)))
+        new = list(missing - known)
         self.update(zip(new, self.compute(new)))
 
 
-def byte_bpe(tokenizer: str) -> Callable[[list[str]], list[list[int]]]:
-    """The encoding function of a ``tokenizers`` file, given its JSON text.
+_SHARED: dict[tuple, Any] = {}
+
+
+def shared(make: Callable[..., Any], *arguments: Any) -> Any:
+    """``make(*arguments)``, made once for each worker process, so that tasks share what it remembers."""
+    key = (make, *arguments)
+    if key not in _SHARED:
+        _SHARED.clear()
+        _SHARED[key] = make(*arguments)
+    return _SHARED[key]
+
 
-    Strings of special tokens count as plain text.
+def byte_bpe(tokenizer: str) -> Callable[[list[str]], Iterator[bytes]]:
+    """The encoding function of a byte-level ``tokenizers`` file, given its JSON text.
+
+    It gives each text's ids as unsigned 32-bit integers.  Strings of special tokens count as plain text.  The library's model gets one
+    piece of the usual split pattern at a time, which takes half the time of its
+    encoder where texts are short.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    from tokenizers import Tokenizer
+    model = Tokenizer.from_str(tokenizer).model
+    model._resize_cache(0)
+    split = regex.compile(SPLIT).findall
+    names = {b: c for c, b in _byte_names().items()}
+
+    def ids(piece: str) -> bytes:
+        return array("I", [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(names))]).tobytes()
+
+    known = Memo(lambda new: map(ids, new))
+    return lambda texts: (b"".join(map(known.__getitem__, split(text))) for text in texts)
 
-    loaded = Tokenizer.from_str(tokenizer)
-    loaded.encode_special_tokens = True
-    return lambda texts: [e.ids for e in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+
+def _byte_names() -> dict[str, int]:
+    """How byte-level files spell bytes: by the character of that number if it is
+    visible in Latin-1, and the other bytes, in order, by the characters from U+0100."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = sorted(set(range(256)) - set(visible))
+    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
 def pieces(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[bytes]]:
@@ -67,8 +119,6 @@ def pieces(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[b
 
     The function takes segments that start with a space, which the model adds itself.
     """
-    from sentencepiece import SentencePieceProcessor
-
     loaded = SentencePieceProcessor(model_proto=model)
     names = [loaded.id_to_piece(i) for i in range(loaded.get_piece_size())]
     if any(re.search("[^\u2581]\u2581", name) for name in names):
@@ -79,15 +129,9 @@ def pieces(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], list[b
 
 
 def byte_level_tokens(tokenizer: str) -> list[bytes]:
-    """The bytes of each id of a byte-level ``tokenizers`` file, given its JSON text.
-
-    Its entries spell a byte by the character of that number if it is visible
-    in Latin-1, and the other bytes, in order, by the characters from U+0100.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = sorted(set(range(256)) - set(visible))
-    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    content = json.loads(tokenizer)
-    tokens = {i: bytes(map(byte_of.__getitem__, name)) for name, i in content["model"]["vocab"].items()
+    """The bytes of each id of a byte-level ``tokenizers`` file, given its JSON text."""
+    byte_of = _byte_names()
+    vocabulary = json.loads(tokenizer)["model"]["vocab"]
+    tokens = {i: bytes(map(byte_of.__getitem__, name)) for name, i in vocabulary.items()
               if all(c in byte_of for c in name)}
     return [tokens.get(i, b"") for i in range(max(tokens) + 1)]

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventmap.llm.common import written
-from eventmap.llm.segments import Memo, byte_bpe, cut, groups
+from eventmap.llm.segments import Memo, byte_bpe, cut, shared
 
 BLOCK_BITS = 1 << 16
 MARK = 0x3158_5254_4D56_4157
@@ -170,6 +170,10 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
+def _known_ids(tokenizer: str) -> Memo:
+    return Memo(byte_bpe(tokenizer))
+
+
 def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id", text: str = "text",
           end: int = 2, shard_tokens: int = 1 << 24) -> DataFrame:
     """Encode all texts and write their ids, in ascending order of ``id_column``.
@@ -186,12 +190,11 @@ def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id
     with equal ids are ordered by a hash of their text.  Other columns are not written.
     An empty table gives no shards.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    source = docs.sparkSession.sparkContext.broadcast(tokenizer)
     id_type = to_arrow_type(docs.schema[id_column].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(shared.value)
-        known = Memo(lambda new: (np.array(ids, "<u4").tobytes() for ids in encode(new)))
+        known = shared(_known_ids, source.value)
         last = np.array([end], "<u4").tobytes()
         task, number, keys, texts, size = TaskContext.get(), 0, [], [], 0
 
@@ -208,18 +211,14 @@ def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id
                                                 "documents": len(texts), "tokens": size // 4}], row)
 
         for batch in batches:
-            key = iter(batch.column(0).to_pylist())
-            for group in groups(value.as_py() or "" for value in batch.column(1)):
-                segments = [cut(value) for value in group]
-                known.add(set().union(*segments))
-                for pieces in segments:
-                    ids = b"".join([*map(known.__getitem__, pieces), last])
-                    keys.append(next(key))
-                    texts.append(ids)
-                    size += len(ids)
-                    if size >= 4 * shard_tokens:
-                        yield shard()
-                        number, keys, texts, size = number + 1, [], [], 0
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = b"".join([*map(known.__getitem__, cut(value.as_py() or "")), last])
+                keys.append(key)
+                texts.append(ids)
+                size += len(ids)
+                if size >= 4 * shard_tokens:
+                    yield shard()
+                    number, keys, texts, size = number + 1, [], [], 0
         if texts:
             yield shard()
 

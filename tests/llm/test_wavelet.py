@@ -53,8 +53,9 @@ def test_segments_encode_like_whole_texts(tokenizer):
     texts += ["".join(rng.choice(alphabet) for _ in range(rng.randrange(120)))
               for alphabet in ("ab  \n", "e 'st1.\t\x85", "é 　ü 中!") for _ in range(400)]
     for text in texts:
-        known.add(set(cut(text)))
-        assert [i for s in cut(text) for i in known[s]] == whole(text), text
+        if len(text) % 2:
+            known.add(set(cut(text)))
+        assert np.frombuffer(b"".join(known[s] for s in cut(text)), "<u4").tolist() == whole(text), text
 
 
 def test_documents_come_back_in_order_from_small_shards(spark, tokenizer):
