@@ -46,7 +46,11 @@ def parse_feature_json(text: Column) -> Column:
     objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>",
                           {"allowSingleQuotes": "false"})
     p = F.get(objects, 0)
-    is_object = F.coalesce((F.size(objects) == 1) & p.isNotNull(), F.lit(False))
+    # A parser stops at the bracket that closes the array, so a text such as "{...}] x"
+    # is tested inside an object too, where that bracket is an error.
+    closed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "end int",
+                         {"allowSingleQuotes": "false"}).getField("end")
+    is_object = F.coalesce((F.size(objects) == 1) & p.isNotNull() & (closed == 1), F.lit(False))
 
     dtg_text = p.getField("dtg")
     dtg_date = F.try_to_date(F.substring(dtg_text, 1, 10), "yyyy-MM-dd")

@@ -87,6 +87,18 @@ def join_points_boxes(points: DataFrame, boxes: DataFrame, geom: str = "geom") -
         F.col("east"), F.col("north"))).drop("cell")
 
 
+def boxes_by_cell(boxes: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """Per cell, the boxes that touch it (``boxes``: array of ``key`` and the four bounds),
+    and the cell size in bits.
+
+    A join with this table keeps one row per point, as streams need it.
+    """
+    boxes = boxes.where(valid_box(F.col("west"), F.col("south"), F.col("east"), F.col("north")))
+    bits = choose_bits(boxes)
+    bounds = F.struct(key, "west", "south", "east", "north")
+    return explode_box_cells(boxes, bits).groupBy("cell").agg(F.collect_list(bounds).alias("boxes")), bits
+
+
 def circle_boxes(sites: DataFrame, lon: str = "lon", lat: str = "lat",
                  radius: str = "radius_m") -> DataFrame:
     """Bounding boxes (one or two, split at the date line) of site circles.

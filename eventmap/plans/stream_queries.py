@@ -12,11 +12,13 @@ from eventmap.plans.tables import export_lines, stored_features, topic_records
 from eventmap.session import new_run_dir
 from eventmap.sources import topics
 from eventmap.streaming import features as FS
+from eventmap.streaming import geofence, lateness
 from eventmap.streaming import wordcount as WC
 from eventmap.streaming.runner import run_available
 
 TEXT_TOPIC = "line_records"
 FEATURE_TOPIC = "feature_messages"
+POSITION_TOPIC = "position_messages"
 
 
 def _glob(name: str) -> str:
@@ -151,3 +153,18 @@ def feature_stream_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out")
     return spark.read.schema(out.schema).parquet(f"{run}/out")
 
+
+def geofence_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each time a live feature entered or left a watch area, from the feature topic as a stream."""
+    run = new_run_dir(spark, "crossings")
+    areas = valid_areas(spark, folder).select("area_id", "west", "south", "east", "north")
+    out = geofence.crossings(topics.read_topic_stream(spark, folder, _glob(FEATURE_TOPIC)), areas)
+    run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out")
+    return spark.read.schema(out.schema).parquet(f"{run}/out")
+
+
+def feature_stream_late_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feature of the feature and position topics, its messages that are out of time order."""
+    run = new_run_dir(spark, "late-messages")
+    feature, position = (topics.read_topic_stream(spark, folder, _glob(t)) for t in (FEATURE_TOPIC, POSITION_TOPIC))
+    return lateness.run_late_messages(feature.union(position), f"{run}/changes", f"{run}/checkpoint")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmap.session import new_run_dir, path_exists
+from eventmap.session import glob_names, new_run_dir, path_exists
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -66,6 +66,16 @@ def partition_for(key: Column, partitions: int) -> Column:
         F.pmod(F.spark_partition_id(), F.lit(partitions))).cast("int")
 
 
+def _next_offset(spark: SparkSession, path: str, seq: int) -> int:
+    """The offset after those of earlier publishes, read from the last one that has any."""
+    earlier = [name for name in glob_names(spark, f"{path.rstrip('/')}/seq=*") if int(name[4:]) < seq]
+    for name in reversed(earlier):
+        last = spark.read.schema(TOPIC_SCHEMA).parquet(f"{path.rstrip('/')}/{name}").agg(F.max("offset")).first()[0]
+        if last is not None:
+            return last + 1
+    return 0
+
+
 def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8) -> None:
     """Append ``df`` (columns ``key`` and ``value``, binary) as publish ``seq``.
 
@@ -81,10 +91,7 @@ def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8)
                F.monotonically_increasing_id().alias("_id"))
      .withColumn("_task", F.shiftright("_id", 33)).write.parquet(staged))
     rows = spark.read.parquet(staged)
-    base = 0
-    if path_exists(spark, path):
-        earlier = spark.read.schema(_READ_SCHEMA).parquet(path).where(F.col("seq") < seq)
-        base = (earlier.agg(F.max("offset")).first()[0] or -1) + 1
+    base = _next_offset(spark, path, seq)
     before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
         "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
