@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import buffer_ring, ring_bounds, z2_cell
+from eventmap.operators.hotspots import hotspots
 from eventmap.operators.rebalance import rebalance_cells
 from eventmap.operators.views import preview
 from eventmap.plans.ingest import FEATURE_NAME, buffer_query_sql
@@ -13,6 +14,7 @@ from eventmap.plans.tables import stored_features
 from eventmap.schema import FEATURE_COLUMNS
 from eventmap.session import new_run_dir
 from eventmap.sources import store as fstore
+from eventmap.sources.text_tables import read_text_table, write_text_table
 
 
 def daily_cell_counts(spark: SparkSession, folder: str, bits: int = 8) -> DataFrame:
@@ -145,3 +147,18 @@ def cell_day_tone(spark: SparkSession, folder: str, bits: int = 8) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("features"), F.avg("avgTone").alias("avg_tone"),
                  F.min("goldsteinScale").alias("min_goldstein"),
                  F.max("goldsteinScale").alias("max_goldstein")))
+
+
+def daily_event_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where events piled up each day: density clusters of the stored features."""
+    return hotspots(stored_features(spark, folder).select(F.to_date("dtg").alias("day"), "fid", "geom"))
+
+
+def store_text_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the store as tab-separated text with header lines, and load the files back."""
+    path = f"{new_run_dir(spark, 'text-export')}/features"
+    flat = {"geom": [F.col("geom.x").alias("lon"), F.col("geom.y").alias("lat")]}
+    rows = stored_features(spark, folder).select(
+        *[c for name in [*FEATURE_COLUMNS, "load_id"] for c in flat.get(name, [F.col(name)])])
+    write_text_table(rows, path)
+    return read_text_table(spark, path, rows.schema)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import z2_cell
+from eventmap.operators.encounters import encounters
 from eventmap.operators.spatial import join_points_boxes
 from eventmap.plans.area_queries import valid_areas
 from eventmap.plans.tables import export_lines, stored_features, topic_records
@@ -168,3 +169,8 @@ def feature_stream_late_positions(spark: SparkSession, folder: str) -> DataFrame
     run = new_run_dir(spark, "late-messages")
     feature, position = (topics.read_topic_stream(spark, folder, _glob(t)) for t in (FEATURE_TOPIC, POSITION_TOPIC))
     return lateness.run_late_messages(feature.union(position), f"{run}/changes", f"{run}/checkpoint")
+
+
+def feature_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of moving features that came within 1,000 m and ten minutes of each other."""
+    return encounters(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))

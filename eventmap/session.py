@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,3 +60,11 @@ def glob_names(spark: SparkSession, pattern: str) -> list[str]:
     if statuses is None:
         return []
     return sorted(s.getPath().getName() for s in statuses)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: the work is done once, survives
+    lost executors, and the planner knows the table's real size."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
