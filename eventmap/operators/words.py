@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmap.functions.text import tokens
-from eventmap.session import new_run_dir
 
 
 def token_positions(records: DataFrame) -> DataFrame:
@@ -59,14 +60,16 @@ def approx_distinct_words(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def frequent_words(records: DataFrame, share: float = 0.005) -> DataFrame:
-    """Words whose count exceeds ``share`` of all non-empty tokens.
+    """Words that make up more than ``share`` of all non-empty tokens, with estimated counts.
 
-    Counts come from the partially aggregated word count, so they are exact
-    (well inside any stated error).  They are written down, so that their total
-    and the words above the threshold come from one count.
+    Every such word is listed, and none below half that share.  Each task keeps a
+    sketch of a fixed number of words, and sketches are merged, so memory and
+    shuffle don't grow with the vocabulary.  Counts are off by at most a thousandth of
+    the tokens times ``share * 20``, far less than the gap between the two limits.
     """
-    path = new_run_dir(records.sparkSession, "word-counts")
-    word_counts(records).where(F.col("word") != F.lit("")).write.parquet(path)
-    counts = records.sparkSession.read.schema("word string, count long").parquet(path)
-    total = counts.agg(F.sum("count").alias("n")).collect()[0]["n"] or 0
-    return counts.where(F.col("count") > F.lit(total * share)).select("word", "count")
+    # At most 2 / share words reach half the share, so as many of the top hold all that are wanted.
+    listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
+    found = words(records).where("word <> ''").agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k(word, {listed}, {tracked})").alias("top"))
+    return found.select("n", F.inline("top")).where(F.col("count") > F.col("n") * (0.75 * share)).select(
+        F.col("item").alias("word"), "count")

@@ -13,9 +13,10 @@ from eventmap.operators.convert import accepted, convert_lines, in_box
 from eventmap.operators.ingest import IngestResult, ingest_lines, quarantine_path_of
 from eventmap.operators.views import sql_over_view
 from eventmap.schema import DEFAULT_BOX, EXPORT_FIELDS, FEATURE_COLUMNS
-from eventmap.session import new_run_dir
+from eventmap.session import new_run_dir, path_exists
 from eventmap.sources import export_files as ef
 from eventmap.sources import store as fstore
+from eventmap.sources.summaries import rolling_distinct_events, summarise_loads
 
 FEATURE_NAME = "events"
 
@@ -63,11 +64,14 @@ def ingest_days(spark: SparkSession, export_root: str, store_root: str,
         lines = prefilter(ef.scan_lines(spark, globs), sql)
     else:
         lines = ef.scan_lines_unnumbered(spark, globs)
-    start_d, end_d = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
-    load_ids = [(start_d + dt.timedelta(days=i)).strftime("%Y%m%d")
-                for i in range((end_d - start_d).days + 1)]
     return ingest_lines(lines, new_run_dir(spark, "staging"), store_root, name, box=box,
-                        bits=bits, replace=replace, load_ids=load_ids)
+                        bits=bits, replace=replace, load_ids=load_ids_of(start, end))
+
+
+def load_ids_of(start: dt.date | str, end: dt.date | str) -> list[str]:
+    """The loads of the file days start..end, both inclusive."""
+    first, last = dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end))
+    return [f"{first + dt.timedelta(days=i):%Y%m%d}" for i in range((last - first).days + 1)]
 
 
 def ingest_feature_type(spark: SparkSession, export_root: str, name: str, attributes: Sequence[tuple],
@@ -150,6 +154,19 @@ def incremental_ingest(spark: SparkSession, export_root: str, store_root: str,
     return fstore.read_features(spark, store_root, name)
 
 
+def ingest_with_event_counts(spark: SparkSession, export_root: str, store_root: str, summaries: str,
+                             start="2024-01-01", end="2024-01-30", name: str = FEATURE_NAME) -> DataFrame:
+    """Replace the loads of the file days start..end, and return the rolling counts of distinct
+    events afterwards.  Summaries of the whole store are made if there are none yet;
+    otherwise only those of the replaced loads are.  A run that fails is made good by
+    running it again."""
+    if not path_exists(spark, summaries):
+        summarise_loads(fstore.read_features(spark, store_root, name), summaries)
+    ingest_days(spark, export_root, store_root, start, end, name=name, replace=True)
+    summarise_loads(fstore.read_features(spark, store_root, name), summaries, load_ids_of(start, end))
+    return rolling_distinct_events(spark, summaries)
+
+
 def store_reconciliation(spark: SparkSession, export_root: str, store_root: str,
                          name: str = FEATURE_NAME) -> DataFrame:
     """Compare a store built by overlapping loads with its source files.
