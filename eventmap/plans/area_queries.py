@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmap.functions.geometry import buffer_ring, cover_cells, make_point, valid_box
 from eventmap.functions.sql import register_spatial_functions
+from eventmap.operators.polygons import join_points_polygons
 from eventmap.operators.spatial import join_points_boxes, join_points_within, nearest_k
 from eventmap.plans.tables import stored_features, table
 
@@ -88,3 +89,11 @@ def area_cover_cells(spark: SparkSession, folder: str, bits: int = 8) -> DataFra
     cells = areas.select("area_id", F.explode(cover_cells(
         F.col("west"), F.col("south"), F.col("east"), F.col("north"), bits)).alias("z2"))
     return cells.select("area_id", F.col("z2").cast("int"))
+
+
+def features_in_polygons(features: DataFrame, polygons: DataFrame, key: str) -> DataFrame:
+    """The distinct features inside each polygon: ``key`` and fid.
+
+    ``polygons`` has ``key`` and ring, a closed ring of points."""
+    points = features.select("fid", "geom").distinct()
+    return join_points_polygons(points, polygons.select(key, "ring")).select(key, "fid").distinct()

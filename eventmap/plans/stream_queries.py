@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmap.functions.geometry import z2_cell
 from eventmap.operators.encounters import encounters
 from eventmap.operators.spatial import join_points_boxes
+from eventmap.operators.stays import stays
 from eventmap.plans.area_queries import valid_areas
 from eventmap.plans.tables import export_lines, stored_features, topic_records
 from eventmap.session import new_run_dir
@@ -174,3 +175,8 @@ def feature_stream_late_positions(spark: SparkSession, folder: str) -> DataFrame
 def feature_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of moving features that came within 1,000 m and ten minutes of each other."""
     return encounters(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))
+
+
+def feature_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when moving features stayed within 1,000 m for half an hour or more."""
+    return stays(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))
