@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventmap.functions.parsing import file_day_of
 from eventmap.operators.convert import box_flag, convert_lines
 from eventmap.schema import ATTRIBUTE_NAMES, DEFAULT_BOX
 from eventmap.sources import store as fstore
 from eventmap.sources.export_files import SPLIT_KEYS, number_lines
+from eventmap.sources.versions import read_version, write_version
 
 
 def classify_lines(lines: DataFrame, box: tuple[float, float, float, float] = DEFAULT_BOX
@@ -72,7 +74,7 @@ class IngestResult:
     def quarantine(self) -> DataFrame:
         spark = self.staging.sparkSession
         schema = "file_name string, line_no long, reason string, line string, load_id string"
-        return spark.read.schema(schema).parquet(self.quarantine_path).drop("load_id")
+        return read_version(spark, self.quarantine_path, T.StructType.fromDDL(schema)).drop("load_id")
 
     def count_outcomes(self) -> DataFrame:
         """Line counts per load, file day and outcome (every line counts once)."""
@@ -82,8 +84,8 @@ class IngestResult:
     def report(self) -> DataFrame:
         """The report kept beside the store: lines per file day and outcome."""
         schema = "file_day date, outcome string, lines long, load_id string"
-        return self.staging.sparkSession.read.schema(schema).parquet(
-            report_path_of(self.store_root, self.name)).drop("load_id")
+        return read_version(self.staging.sparkSession, report_path_of(self.store_root, self.name),
+                            T.StructType.fromDDL(schema)).drop("load_id")
 
 
 def quarantine_path_of(root: str, name: str) -> str:
@@ -138,9 +140,6 @@ def ingest_lines(lines: DataFrame, staging_path: str, store_root: str, name: str
         "file_name", "line_no", F.col("outcome").alias("reason"), "line", "load_id")
     counts = result.count_outcomes()
     for df, path in ((rejects, result.quarantine_path), (counts, report_path_of(store_root, name))):
-        if replace:
-            # Loads without rejects now lose those of an earlier run.
-            fstore.replace_parts(df, path, [f"load_id={i}" for i in load_ids or []], "load_id")
-        else:
-            df.write.mode("overwrite").partitionBy("load_id").parquet(path)
+        # Loads without rejects now lose those of an earlier run.
+        write_version(df, path, "load_id", replaced=[f"load_id={i}" for i in load_ids or []] if replace else None)
     return result

@@ -94,7 +94,7 @@ def ingest_feature_type(spark: SparkSession, export_root: str, name: str, attrib
     staging = new_run_dir(spark, "staging")
     convert_lines(records, keep=("file_name", "line_no", "line"), attributes=attributes).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    fstore.rewrite_store(accepted(staged).drop("file_name", "line_no", "line"), store_root, name, bits=bits)
+    fstore.write_features(accepted(staged).drop("file_name", "line_no", "line"), store_root, name, bits=bits)
     (staged.where(F.col("reject_reason").isNotNull())
      .select("file_name", "line_no", F.col("reject_reason").alias("reason"), "line")
      .write.mode("overwrite").parquet(quarantine_path_of(store_root, name)))

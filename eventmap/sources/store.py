@@ -15,7 +15,6 @@ crowded cell does not funnel through a single task.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,8 @@ from pyspark.sql import types as T
 
 from eventmap.functions.geometry import cover_cells, strictly_inside, z2_cell
 from eventmap.schema import FEATURE_COLUMNS
-from eventmap.session import hadoop_fs, path_exists
+from eventmap.session import path_exists
+from eventmap.sources.versions import read_version, write_version
 
 BITS_KEY = "z2_bits"
 
@@ -48,7 +48,7 @@ def stored_bits(spark: SparkSession, root: str, name: str) -> int | None:
     path = store_path(root, name)
     if not path_exists(spark, path):
         return None
-    schema = spark.read.parquet(path).schema
+    schema = read_version(spark, path).schema
     meta = schema["geom"].metadata or {}
     return int(meta[BITS_KEY]) if BITS_KEY in meta else None
 
@@ -67,53 +67,17 @@ def write_features(df: DataFrame, root: str, name: str, bits: int = 4,
     ``mode='overwrite'`` replaces the whole store; ``'append'`` adds files and
     refuses a store whose cell size differs.
     """
-    spark = df.sparkSession
+    spark, path = df.sparkSession, store_path(root, name)
     if mode == "append":
         _check_bits(spark, root, name, bits)
     parts = (["load_id"] if by_load else []) + ["day", "z2"]
-    out = with_layout(df, bits).hint("rebalance", *parts)
-    (out.write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*parts).parquet(store_path(root, name)))
-
-
-def put_in_place(spark: SparkSession, new: str, target: str,
-                 parts: Iterable[str] | None = None) -> None:
-    """Move the complete folder ``new`` to ``target``, or only its sub-folders ``parts``.
-
-    What stood there before is moved to a hidden folder beside ``target``, for its
-    owner to remove; a part that ``new`` lacks leaves none behind.  Both
-    folders must be on one file system, so that nothing is copied.
-    """
-    fs, _ = hadoop_fs(spark, target)
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    parent, _, name = target.rstrip("/").rpartition("/")
-    old = f"{parent}/.replaced-{uuid.uuid4().hex[:12]}/{name}"
-
-    def move(source: str, to: str) -> None:
-        if fs.exists(to_path(source)):
-            fs.mkdirs(to_path(to).getParent())
-            if not fs.rename(to_path(source), to_path(to)):
-                raise OSError(f"could not move {source} to {to}")
-
-    for part in [""] if parts is None else [f"/{p}" for p in parts]:
-        move(target + part, old + part)
-        move(new + part, target + part)
-    spark.catalog.refreshByPath(target)
-
-
-def beside(target: str) -> str:
-    """A new hidden folder beside ``target`` to write its next version to."""
-    parent, _, name = target.rstrip("/").rpartition("/")
-    return f"{parent}/.next-{uuid.uuid4().hex[:12]}/{name}"
-
-
-def replace_parts(df: DataFrame, target: str, parts: Iterable[str], *columns: str) -> None:
-    """Replace the sub-folders ``parts`` of a Parquet folder partitioned by
-    ``columns`` with the rows of ``df``: one job writes them all, then they are
-    moved into place.  A part without rows ends up empty."""
-    new = beside(target)
-    df.hint("rebalance", *columns).write.partitionBy(*columns).parquet(new)
-    put_in_place(df.sparkSession, new, target, parts)
+    out = with_layout(df, bits)
+    if path_exists(spark, path):
+        write_version(out, path, *parts, replaced=[] if mode == "append" else None,
+                      maxRecordsPerFile=max_records_per_file)
+    else:
+        (out.hint("rebalance", *parts).write.option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*parts).parquet(path))
 
 
 def replace_loads(df: DataFrame, root: str, name: str, load_ids: Iterable[str],
@@ -121,27 +85,20 @@ def replace_loads(df: DataFrame, root: str, name: str, load_ids: Iterable[str],
     """Replace whole loads of a store laid out by load; other loads stay as they are."""
     _check_bits(df.sparkSession, root, name, bits)
     ids = sorted(set(load_ids))
-    replace_parts(with_layout(df.where(F.col("load_id").isin(ids)), bits), store_path(root, name),
-                  [f"load_id={i}" for i in ids], "load_id", "day", "z2")
-
-
-def rewrite_store(df: DataFrame, root: str, name: str, bits: int = 4, by_load: bool = False) -> None:
-    """Replace a store by ``df``, which may read from it, once that is written whole."""
-    new = beside(store_path(root, name))
-    write_features(df, new.rpartition("/")[0], name, bits=bits, by_load=by_load)
-    put_in_place(df.sparkSession, new, store_path(root, name))
+    write_version(with_layout(df.where(F.col("load_id").isin(ids)), bits), store_path(root, name),
+                  "load_id", "day", "z2", replaced=[f"load_id={i}" for i in ids])
 
 
 def compact_loads(spark: SparkSession, root: str, name: str) -> None:
     """Rewrite a store's many small files into one or a few for each load, day and
     cell.  No row changes, and the old files serve readers until the new ones are complete."""
-    rewrite_store(read_features(spark, root, name), root, name,
+    write_features(read_features(spark, root, name), root, name,
                   bits=stored_bits(spark, root, name) or 4, by_load=True)
 
 
 def keep_latest_copies(spark: SparkSession, root: str, name: str) -> None:
     """Rewrite a store with one row for each feature id, that of the latest load."""
-    rewrite_store(latest_copies(read_features(spark, root, name)), root, name,
+    write_features(latest_copies(read_features(spark, root, name)), root, name,
                   bits=stored_bits(spark, root, name) or 4)
 
 
@@ -154,7 +111,7 @@ def read_features(spark: SparkSession, root: str, name: str,
     helpers and are dropped unless ``keep_layout``.
     """
     path = store_path(root, name)
-    found = spark.read.parquet(path).schema
+    found = read_version(spark, path).schema
     fields = []
     for f in found.fields:
         if f.name == "load_id":
@@ -164,7 +121,7 @@ def read_features(spark: SparkSession, root: str, name: str,
         elif f.name == "z2":
             f = T.StructField("z2", T.IntegerType())
         fields.append(f)
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
+    df = read_version(spark, path, T.StructType(fields))
     cols = [c for c in FEATURE_COLUMNS if c in df.columns]
     cols += [c for c in df.columns if c not in (*cols, "load_id", "day", "z2")]
     if "load_id" in df.columns:
@@ -215,7 +172,7 @@ def copy_store(spark: SparkSession, src_root: str, dst_root: str, name: str,
     src = read_features(spark, src_root, name)
     if bits is None:
         bits = stored_bits(spark, src_root, name) or 4
-    rewrite_store(src, dst_root, name, bits=bits)
+    write_features(src, dst_root, name, bits=bits)
 
 
 def latest_copies(features: DataFrame, key: str = "fid", order: str = "load_id") -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventmap.session import path_exists
-from eventmap.sources.store import replace_parts
+from eventmap.sources.versions import read_version, write_version
 
 # 2 ** 13 registers: a standard error of about one percent.
 SKETCH_BITS = 13
@@ -31,16 +31,13 @@ def summarise_loads(features: DataFrame, path: str, load_ids: Iterable[str] | No
         features = features.where(F.col("load_id").isin(load_ids))
     days = features.where("dtg is not null").groupBy("load_id", F.to_date("dtg").alias("day")).agg(
         F.hll_sketch_agg("globalEventId", SKETCH_BITS).alias("events"))
-    if load_ids is None or not path_exists(features.sparkSession, path):
-        days.write.mode("overwrite").partitionBy("load_id").parquet(path)
-    else:
-        replace_parts(days, path, [f"load_id={i}" for i in load_ids], "load_id")
+    write_version(days, path, "load_id", replaced=None if load_ids is None else [f"load_id={i}" for i in load_ids])
 
 
 def rolling_distinct_events(spark: SparkSession, path: str, periods: Iterable[int] = (7, 30)) -> DataFrame:
     """Per event day with rows, the estimated number of distinct events of that day and the days
     before it, for periods of so many days: day, events_7d, events_30d."""
-    daily = spark.read.schema(_SCHEMA).parquet(path).groupBy("day").agg(F.hll_union_agg("events").alias("events"))
+    daily = read_version(spark, path, T.StructType.fromDDL(_SCHEMA)).groupBy("day").agg(F.hll_union_agg("events").alias("events"))
     ahead = F.sequence(F.lit(0), F.lit(max(periods) - 1))
     later = daily.select(F.explode(ahead).alias("ago"), "day", "events").select(
         F.date_add("day", F.col("ago")).alias("day"), "ago", "events")

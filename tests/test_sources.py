@@ -197,3 +197,40 @@ def test_loads_one_at_a_time_in_any_order_equal_one_load(spark, scratch):
     key = lambda df: sorted((r.fid, r.globalEventId, r.load_id) for r in df.collect())
     assert key(all_at_once) == key(one_by_one)
     assert sorted(r.globalEventId for r in all_at_once.collect()) == ["2", "3", "4", "5", "500001", "o2"]
+
+
+@pytest.mark.parametrize("end_at", ["writing", "listing", "half a list", None])
+def test_a_rewrite_that_ends_early_leaves_the_old_version(spark, scratch, monkeypatch, end_at):
+    from eventmap.sources import versions
+
+    rows = [(f"f{i}", 150.0 + i % 5, -30.0, f"2024-01-0{1 + i % 3}", f"2024010{1 + i % 2}") for i in range(40)]
+    fstore.write_features(_features(spark, rows), scratch, "t", bits=4, by_load=True)
+    def content():
+        return sorted((r.fid, r.load_id) for r in fstore.read_features(spark, scratch, "t").collect())
+
+    def ended_early():
+        before = content()
+        lists = Path(f"{scratch}/t/_versions")
+        if end_at == "half a list":
+            lists.mkdir(exist_ok=True)
+            (lists / f"{len(list(lists.glob('0*'))) + 1:010d}").write_text("load_id=20240102")
+        elif end_at:
+            real = versions.glob_names
+            with monkeypatch.context() as ending:
+                # The run ends before it has read the old list, or before it writes the new one.
+                ending.setattr(versions, "glob_names", lambda s, p: real(s, p) if end_at == "listing" and ".version" not in p else 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    versions.write_version(spark.read.parquet(f"{scratch}/t"), f"{scratch}/t", "load_id", "day", "z2")
+        assert content() == before
+        return before
+
+    assert len(ended_early()) == 40
+    fstore.replace_loads(_features(spark, rows[:1]), scratch, "t", ["20240101"])
+    before = ended_early()
+    assert len(before) == 21
+    for _ in range(2):
+        fstore.compact_loads(spark, scratch, "t")
+        assert content() == before
+    assert fstore.stored_bits(spark, scratch, "t") == 4
+    fstore.write_features(_features(spark, rows[:2]), scratch, "t", bits=4, by_load=True, mode="append")
+    assert len(content()) == 23
