@@ -113,7 +113,7 @@ def neighbours(queries: np.ndarray, points: np.ndarray, leaf: int = 24,
 
 
 def variants(occurrences: DataFrame, word: str = "word", min_length: int = 7, min_count: int = 2, ratio: int = 10,
-             block_words: int = 20_000, sample: int = 200_000) -> DataFrame:
+             block_words: int = 60_000, sample: int = 200_000) -> DataFrame:
     """Name the usual form of each rare spelling.
 
     Words of ``min_length`` code points and ``min_count`` rows count.  Two are near if one

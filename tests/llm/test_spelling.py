@@ -41,7 +41,7 @@ def test_neighbours_equal_all_pairs():
             assert got == [(i, j) for i, a in enumerate(words) for j, b in enumerate(points) if edits_apart(a, b)]
 
 
-@pytest.mark.parametrize("block_words,sample", [(20_000, 200_000), (5, 200_000), (4, 60)])
+@pytest.mark.parametrize("block_words,sample", [(60_000, 200_000), (5, 200_000), (4, 60)])
 def test_variants_equal_all_pairs(spark, block_words, sample):
     rng = random.Random(block_words)
     stems = ["".join(rng.choice("abcdeé") for _ in range(rng.randrange(4, 8))) for _ in range(12)] + ["aaaaa"]
