@@ -66,7 +66,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", item_key:
                 .where(100 * F.col("n_shared") >= percent * F.col("n_shingles"))
 
 
-def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that contain no item; rows with a null key are judged together."""
-    leaks = written(find_leaks(docs, items, key, **options).select(F.col(key).alias("__leaked")).distinct(), "leaks")
-    return docs.join(leaks, docs[key].eqNullSafe(leaks["__leaked"]), "anti")
+def without_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents that contain no item.  Rows are told apart by key and text, so one with
+    a null or repeated key doesn't take others along."""
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    leaks = written(find_leaks(docs.select(row.alias("row"), F.col(text).alias("text")), items, "row", **options)
+                    .select(F.col("row").alias("__leaked")).distinct(), "leaks")
+    return docs.join(leaks, row.eqNullSafe(leaks["__leaked"]), "anti")

@@ -155,7 +155,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     ``key`` is an integer column.  Rows with equal keys are one document; rows
     without a key keep all words and take none from others.  Null texts have no words.
     """
-    found = written(repeated_windows(docs, key, text, window), "repeats").withColumnRenamed("doc", "__doc")
+    found = written(repeated_windows(docs, key, text, window), "repeats").withColumnsRenamed(
+        {"doc": "__doc", "stretches": "__stretches"})
     added = {"n_words": "long", "n_removed": "long", "kept_sha256": "string"}
     own = [c for c in docs.columns if c not in added and c != text]
     texts = {} if digests_only else {text: "string"}
@@ -165,7 +166,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed = [], [], []
-            for value, stretches in zip(batch.column(text), batch.column("stretches")):
+            for value, stretches in zip(batch.column(text), batch.column("__stretches")):
                 words = _words(value.as_py())
                 edges = np.zeros(len(words) + 1, "int64")
                 for s in stretches.as_py() or ():
@@ -183,4 +184,4 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                 names=own + list(texts) + list(added))
 
     both = docs.join(found, docs[key] == found["__doc"], "left")
-    return both.select(*[docs[c] for c in dict.fromkeys([*own, text])], "stretches").mapInArrow(run, schema)
+    return both.select(*[docs[c] for c in dict.fromkeys([*own, text])], "__stretches").mapInArrow(run, schema)

@@ -89,11 +89,12 @@ def judge(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule], url: str =
     The longest rule that fits decides, and its name is given; without one,
     pages on the list are blocked and the rest allowed.
     """
-    found = mark_listed(pages, listed, url).withColumns({"__host": host(F.col(url)), "__path": path(F.col(url))})
+    found = mark_listed(pages.withColumnRenamed("listed", "__own"), listed, url).withColumns({"__host": host(F.col(url)), "__path": path(F.col(url))})
     rule = verdict = F.lit(None).cast("string")
     for r in sorted(rules, key=lambda r: len(r.name)):
         fits = ((F.col("__host") == r.host) | F.col("__host").endswith("." + r.host)) & F.col("__path").startswith(r.path)
         rule, verdict = F.when(fits, r.name).otherwise(rule), F.when(fits, r.verdict).otherwise(verdict)
-    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "listed")]
+    kept = [F.col("__own").alias(c) if c == "listed" else F.col(f"`{c}`")
+            for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     return found.select(*kept, F.col("__host").alias("host"), F.col("__path").alias("path"), rule.alias("rule"),
                         F.coalesce(verdict, F.when(F.col("listed"), "block").otherwise("allow")).alias("verdict"))

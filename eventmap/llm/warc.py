@@ -18,12 +18,58 @@ RESPONSE = "record_id string, target_uri string, date string, http_head string,
 DERIVED = ("warc_type string, record_id string, refers_to string, target_uri string, date string, "
            "content_type string, source_digest string, block_digest string, content_length long, block string")
 
-_UNSEEN = re.compile(r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<title\b.*?</title\s*>")
+_UNSEEN = re.compile(r"(?i)<!--|<(script|style|template|noscript|title)\b")
 _BREAKS = re.compile(r"(?i)</?(p|div|br|hr|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|"
                      r"blockquote|pre|dd|dt|dl|main|aside|figure|form|body|head|html)\b[^>]*>")
-_TAG = re.compile(r"(?s)</?[A-Za-z!?][^>]*>")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-_LINK = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_TAG = re.compile(r"</?[A-Za-z!?][^>]*>")
+_TITLE = re.compile(r"(?i)<title\b[^>]*>")
+_LINK = re.compile(r"(?i)<a\s")
+_HREF = re.compile(r"(?i)\bhref\s*=\s*")
+_VALUE = re.compile(r"""(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+
+
+class _Ends:
+    """The next end of each kind after a position.  Positions only grow, so a page is
+    searched once for each kind, however many starts have no end."""
+
+    def __init__(self, page: str):
+        self.page, self.next = page, {}
+
+    def after(self, kind: str, at: int) -> tuple[int, int] | None:
+        """Where the next end starts and stops; None if there is none."""
+        if kind not in self.next or (self.next[kind] and self.next[kind][0] < at):
+            found = re.compile(kind, re.IGNORECASE).search(self.page, at)
+            self.next[kind] = found and found.span()
+        return self.next[kind]
+
+
+def _seen(page: str) -> str:
+    """The page with a space for each comment, script, style, template and title that ends."""
+    ends, parts, at, start = _Ends(page), [], 0, _UNSEEN.search(page)
+    while start:
+        end = ends.after(rf"</{start[1]}\s*>" if start[1] else "-->", start.end())
+        if end:
+            parts += [page[at:start.start()], " "]
+            at = end[1]
+        start = _UNSEEN.search(page, end[1] if end else start.end())
+    return "".join([*parts, page[at:]])
+
+
+def _links(page: str) -> list[str]:
+    """The targets of all links, in order."""
+    ends, links, tag = _Ends(page), [], _LINK.search(page)
+    while tag:
+        end = (ends.after(">", tag.end()) or (len(page),))[0]
+        at, name = end, _HREF.search(page, tag.end(), end)
+        while name:
+            value = _VALUE.match(page, name.end())
+            if value:
+                links.append(html.unescape(value[1] or value[2] or value[3] or ""))
+                at = value.end()
+                break
+            name = _HREF.search(page, name.end(), end)
+        tag = _LINK.search(page, at)
+    return links
 
 
 def digest(data: bytes) -> str:
@@ -32,7 +78,9 @@ def digest(data: bytes) -> str:
 
 def plain_text(page: str) -> str:
     """The text a reader sees, a line for each block, without empty lines."""
-    text = _TAG.sub("", _BREAKS.sub("\n", re.sub(r"\s+", " ", _UNSEEN.sub(" ", page))))
+    page = re.sub(r"\s+", " ", _seen(page))
+    last = page.rfind(">") + 1  # no tag ends after it
+    text = _TAG.sub("", _BREAKS.sub("\n", page[:last])) + page[last:]
     lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -41,10 +89,11 @@ def metadata(head: str, page: str) -> str:
     """Status, all headers in order, title and links of a response, as JSON."""
     status, *lines = head.splitlines() or [""]
     headers = [[name.strip(), value.strip()] for name, mark, value in (x.partition(":") for x in lines) if mark]
-    title = _TITLE.search(page)
+    title = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = title and re.compile(r"(?i)</title\s*>").search(page, title.end())
     return json.dumps({"status": status, "headers": headers,
-                       "title": html.unescape(title[1]).strip() if title else None,
-                       "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(page)]}, ensure_ascii=False)
+                       "title": html.unescape(page[title.end():end.start()]).strip() if end else None,
+                       "links": _links(page)}, ensure_ascii=False)
 
 
 def derive(responses: DataFrame) -> DataFrame:

@@ -42,3 +42,11 @@ def test_null_keys_repeats_and_empty_tables(spark):
         (0, None), (1, None), (1, None)]
     assert find_leaks(docs.limit(0), items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
     assert without_leaks(docs, items.limit(0)).columns == docs.columns
+
+
+def test_a_leak_without_a_key_takes_no_other_row_along(spark):
+    text = "a passage of seven words in all"
+    docs = spark.createDataFrame([(None, text), (None, "clean"), (None, None), (1, text), (1, "clean too")],
+                                 "doc_id long, text string")
+    left = without_leaks(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in left) == [(0, ""), (0, "clean"), (1, "clean too")]

@@ -41,9 +41,10 @@ def corpus():
 def test_equals_comparing_all_windows(spark):
     docs = corpus()
     random.Random(2).shuffle(docs)
-    rows = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, n_words string")
+    rows = spark.createDataFrame([(d, t, "x", d) for d, t in docs], "doc_id long, text string, n_words string, stretches long")
     got = remove_repeats(rows.repartition(6)).collect()
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in got} == expected(docs, 20)
+    assert all(r.stretches == r.doc_id for r in got)
     assert all(r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in got)
 
 

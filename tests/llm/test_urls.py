@@ -29,9 +29,10 @@ def test_marks_equal_set_membership_even_with_a_tiny_filter(spark):
 def test_longest_fitting_rule_decides(spark):
     urls = ["http://example.com/en/1", "http://WWW.example.com/en/1", "http://a.example.com/en/1?x", "http://b.com/",
             "http://b.com", "http://notexample.com/en/", "http://bad.example/x", "http://ok.example/x#y", None, "example.com/en/"]
-    pages = frame(spark, urls).withColumn("host", F.lit("clash")).withColumn("verdict", F.lit(0))
-    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict)
-            for r in judge(pages, frame(spark, ["https://bad.example/x"]), RULES).collect()}
+    pages = frame(spark, urls).withColumn("host", F.lit("clash")).withColumn("verdict", F.lit(0)).withColumn("listed", F.col("page_id"))
+    judged = judge(pages, frame(spark, ["https://bad.example/x"]), RULES).collect()
+    assert all(r.listed == r.page_id for r in judged)
+    rows = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judged}
     assert rows == {
         0: ("example.com", "/en/1", "example.com/en/", "block"),
         1: ("www.example.com", "/en/1", "www.example.com/en/", "allow"),

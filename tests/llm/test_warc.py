@@ -1,7 +1,8 @@
 import json
+import time
 from pathlib import Path
 
-from eventmap.llm.warc import RESPONSE, derive, digest, plain_text, write_warc
+from eventmap.llm.warc import RESPONSE, derive, digest, metadata, plain_text, write_warc
 
 PAGE = """<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- <p>no</p> -->
 <script>var t="</p>";</script><p>One <b>bold</b>
@@ -44,3 +45,15 @@ def test_written_file_can_be_cut_by_its_lengths(spark, scratch):
         kinds.append(fields["WARC-Type"])
         data = rest[size + 4:]
     assert kinds == ["metadata", "conversion"] * 3
+
+
+def test_broken_pages_are_read_in_one_pass():
+    # Markup that is deliberately left open, made up for the test.
+    page = "a<!-- b<script>c</script>d<a x <a href='1'>e</a><a href=2 title=\"<p>\">f<title>g</title >h<title>i<p"
+    assert plain_text(page) == "aef hi<p"
+    assert json.loads(metadata("", page))["links"] == ["1", "2"]
+    started = time.monotonic()
+    for part in ("<!-- ", "<script> ", "<a x ", "<a href=x ", "<p ", "<title> ", "<title ", "<b "):
+        whole = part * (200_000 // len(part))
+        assert plain_text(whole + ">") is not None and json.loads(metadata("", whole))["title"] is None
+    assert time.monotonic() - started < 10  # a second pass for each tag would take minutes
