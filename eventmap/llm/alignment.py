@@ -96,20 +96,20 @@ def link(a_sizes: np.ndarray, b_sizes: np.ndarray) -> Links:
 
 class Aligned(NamedTuple):
     """A segment: its token and group counts, its groups as text, and its links
-    between tokens that end together, as ``a << 32 | b`` of their ids."""
+    between tokens that end together, as 64-bit integers ``a << 32 | b`` of their ids."""
 
     n_a: int
     n_b: int
     n_groups: int
     text: bytes
-    links: np.ndarray
+    links: bytes
 
 
 class Aligner:
     """Aligns segments of texts; each starts with a space."""
 
     def __init__(self, bpe: str, model: bytes):
-        self.encode_a, self.a_bytes = byte_bpe(bpe), byte_level_tokens(bpe)
+        self.encode_a, self.a_bytes = byte_bpe(bpe, 100_000), byte_level_tokens(bpe)
         self._ids = partial(array, "I")
         self.encode_b, self.b_bytes = pieces(model)
         self.sizes = [np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes)]
@@ -147,12 +147,12 @@ class Aligner:
         for after in zip(a_ends.tolist(), b_ends.tolist(), group_ends.tolist(), link_ends.tolist()):
             text = b"".join(map(self.names.__getitem__, names[before[0] + before[1]:after[0] + after[1]]))
             yield Aligned(after[0] - before[0], after[1] - before[1], after[2] - before[2], text,
-                          links[before[3]:after[3]])
+                          links[before[3]:after[3]].tobytes())  # a slice would keep all links in memory
             before = after
 
 
 def _known_segments(bpe: str, model: bytes) -> Memo:
-    return Memo(Aligner(bpe, model), remembered=120_000)
+    return Memo(Aligner(bpe, model), remembered=100_000)
 
 
 class Block:
@@ -181,10 +181,9 @@ class Block:
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         places = np.concatenate(self.places)
         sizes = np.array([len(p) for p in self.places], "<i8")
-        links = [s.links for s in self.segments]
-        widths = np.array([len(x) for x in links], "<i8")
-        pairs, which = np.unique(np.concatenate(links) if links else np.zeros(0, "int64"), return_inverse=True)
-        uses = np.repeat(np.bincount(places, minlength=len(links)), widths)
+        widths = np.array([len(s.links) // 8 for s in self.segments], "<i8")
+        pairs, which = np.unique(np.frombuffer(b"".join(s.links for s in self.segments), "int64"), return_inverse=True)
+        uses = np.repeat(np.bincount(places, minlength=len(widths)), widths)
         counts = np.bincount(which, uses, len(pairs)).astype("int64")
         per_segment = {"n_a": [s.n_a for s in self.segments], "n_b": [s.n_b for s in self.segments],
                        "n_groups": [s.n_groups for s in self.segments], "n_links": widths}
@@ -248,7 +247,7 @@ PER_DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def link_support(docs: DataFrame, bpe: str, model: bytes, id_column: str = "doc_id", text: str = "text",
-                 block_segments: int = 1 << 21) -> DataFrame:
+                 block_segments: int = 1 << 20) -> DataFrame:
     """How each text's tokens align, and how well the whole corpus supports its links.
 
     Side a is a byte-level ``tokenizers`` file (``bpe``, its JSON text) applied to a

@@ -87,7 +87,7 @@ def shared(make: Callable[..., Any], *arguments: Any) -> Any:
     return _SHARED[key]
 
 
-def byte_bpe(tokenizer: str) -> Callable[[list[str]], Iterator[bytes]]:
+def byte_bpe(tokenizer: str, remembered: int = 250_000) -> Callable[[list[str]], Iterator[bytes]]:
     """The encoding function of a byte-level ``tokenizers`` file, given its JSON text.
 
     It gives each text's ids as unsigned 32-bit integers.  Strings of special tokens count as plain text.  The library's model gets one
@@ -102,7 +102,7 @@ def byte_bpe(tokenizer: str) -> Callable[[list[str]], Iterator[bytes]]:
     def ids(piece: str) -> bytes:
         return array("I", [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(names))]).tobytes()
 
-    known = Memo(lambda new: map(ids, new))
+    known = Memo(lambda new: map(ids, new), remembered)
     return lambda texts: (b"".join(map(known.__getitem__, split(text))) for text in texts)
 
 
