@@ -64,8 +64,8 @@ def frequent_words(records: DataFrame, share: float = 0.005) -> DataFrame:
 
     Every such word is listed, and none below half that share.  Each task keeps a
     sketch of a fixed number of words, and sketches are merged, so memory and
-    shuffle don't grow with the vocabulary.  Counts are off by at most a thousandth of
-    the tokens times ``share * 20``, far less than the gap between the two limits.
+    shuffle don't grow with the vocabulary.  Counts are off by less than a tenth of
+    ``share`` of all tokens, far less than the gap between the two limits.
     """
     # At most 2 / share words reach half the share, so as many of the top hold all that are wanted.
     listed, tracked = math.ceil(2 / share), math.ceil(40 / share)
