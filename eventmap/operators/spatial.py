@@ -14,9 +14,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmap.functions.geometry import (cover_index_ranges, haversine_m, interleave,
-                                         strictly_inside_cols, valid_box, z2_cell)
+from eventmap.functions.geometry import (cell_index_x, cell_index_y, cover_index_ranges, haversine_m,
+                                         interleave, strictly_inside_cols, valid_box, z2_cell)
 from eventmap.schema import EARTH_RADIUS_M
+from eventmap.session import written
 
 # Cells that a box may cover on average; a short list of boxes may use more.
 CELLS_PER_BOX, CELLS_AT_LEAST = 32, 50_000
@@ -25,9 +26,10 @@ LEVELS = tuple(range(30, 1, -2))
 # Salt buckets for per-site top-k, so one site with a crowd of candidates is
 # ranked by many tasks.
 TOPK_SALT = 32
-# Cell size of the partitions the nearest-feature search writes its points
-# in (8 bits: a 16 x 16 grid, so at most 256 partition ids per round).
-NEAREST_PARTITION_BITS = 8
+# Cell sizes of the nearest-feature search, coarse to fine.
+NEAREST_LEVELS = (6, 12, 18, 24, 30)
+# Up to this size a grid has at most 262,144 cells, whatever the data, and is broadcast.
+BROADCAST_BITS = 18
 
 
 def choose_bits(boxes: DataFrame) -> int:
@@ -172,71 +174,58 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 def nearest_k(points: DataFrame, sites: DataFrame, k: int = 5, key: str = "fid",
               geom: str = "geom", site_key: str = "site_id", lon: str = "lon",
-              lat: str = "lat", start_radius_m: float = 10_000.0, growth: float = 30.0
-              ) -> DataFrame:
+              lat: str = "lat") -> DataFrame:
     """The k nearest points of every site, exact, ties by ``key`` ascending.
 
-    Search radii grow geometrically per site: a site is settled once at
-    least k points lie within its radius (its k nearest are then all inside
-    it).  Sites still open are searched again with a larger radius; the
-    last round covers the whole sphere.  Each round is one grid join, so no
-    site is ever paired with every point.  Returns site_key, rank, key,
-    distance_m.
+    The search goes from coarse cells to fine ones.  At each size, the number of
+    points per cell bounds how far a site's k-th point can be, and only cells that
+    reach within that bound are split further.  So a site meets the points of a few small
+    cells, wherever on the globe they lie.  Of many points at one place only
+    the k first by ``key`` can rank, and only they are searched.
+    Returns site_key, rank, key, distance_m.
     """
-    spark = points.sparkSession
-    from eventmap.session import new_run_dir
-
-    def written(df: DataFrame, label: str, *parts: str) -> DataFrame:
-        # A written table in the shared folder cuts the lineage between rounds.
-        path = new_run_dir(spark, label)
-        df.write.partitionBy(*parts).parquet(path)
-        return spark.read.parquet(path)
-
-    empty = spark.createDataFrame([], f"{site_key} bigint, rank int, {key} string, distance_m double")
-    # The points are written once, partitioned by a coarse cell, so that each
-    # round reads only the partitions its open sites' circles cover.
-    pb = NEAREST_PARTITION_BITS
-    pts = written(points.where(F.col(geom).isNotNull()).select(key, geom)
-                  .withColumn("pcell", z2_cell(geom, pb, as_long=True))
-                  .hint("rebalance", "pcell"), "nearest-points", "pcell")
-    want = min(k, pts.count())
-    open_sites = written(sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-                         .select(site_key, lon, lat), "nearest-open")
-    if want == 0 or open_sites.isEmpty():
-        return empty
-    results = []
-    radius = start_radius_m
-    half_circumference = math.pi * EARTH_RADIUS_M
-    while True:
-        final = radius >= half_circumference
-        r = min(radius, half_circumference) * (1.0 + 1e-9)
-        probe = open_sites.withColumn("radius_m", F.lit(r))
-        # Coarse cells the circles cover: at most 4 ** (pb / 2) ids, a bound
-        # set by the grid, not by the data, so they are listed on the driver
-        # and become a partition filter.
-        boxes = circle_boxes(probe, lon, lat, "radius_m")
-        boxes = boxes.where(valid_box(F.col("west"), F.col("south"), F.col("east"), F.col("north")))
-        covered = sorted(int(row.cell) for row in
-                         explode_box_cells(boxes, pb).select("cell").distinct().collect())
-        near = pts.where(F.col("pcell").isin(covered)).drop("pcell")
-        hits = join_points_within(near, probe, geom, lon, lat, "radius_m").select(
-            site_key, key, "distance_m")
-        # The ranked rows are at most k per open site; kept (recomputable if
-        # an executor is lost) so the settled test and the result share them.
-        ranked = top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], want, key).persist()
-        if final:
-            results.append(ranked)
-            break
-        # A site is settled once its k-th candidate exists within the radius.
-        # Settled and open sites stay distributed tables: semi and anti joins
-        # split them, so no list of sites passes through the driver.
-        settled = ranked.where(F.col("rank") == want).select(site_key)
-        results.append(ranked.join(settled, site_key, "left_semi"))
-        open_sites = written(open_sites.join(settled, site_key, "left_anti"), "nearest-open")
-        if open_sites.isEmpty():
-            break
-        radius *= growth
-    out = results[0]
-    for r_df in results[1:]:
-        out = out.unionByName(r_df)
-    return out.select(site_key, F.col("rank").cast("int").alias("rank"), key, "distance_m")
+    finest = NEAREST_LEVELS[-1]
+    at = points.where(F.col(geom).isNotNull()).select(
+        key, F.col(f"{geom}.x").alias("_x"), F.col(f"{geom}.y").alias("_y"))
+    placed = written(top_k(at, ["_x", "_y"], [F.col(key)], k, key).select(
+        key, "_x", "_y", cell_index_x(F.col("_x"), finest).alias("_ix"),
+        cell_index_y(F.col("_y"), finest).alias("_iy")), "nearest-points")
+    counts = written(placed.groupBy("_ix", "_iy").agg(F.count(F.lit(1)).alias("_n")), "nearest-cells")
+    found = sites.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
+        site_key, lon, lat, F.lit(0).cast("long").alias("_ix"), F.lit(0).cast("long").alias("_iy"))
+    above = 0
+    for bits in NEAREST_LEVELS:
+        found = _cells_in_reach(found, _coarser(counts, finest, bits, above), k, bits, site_key, lon, lat)
+        above = bits
+    distance = haversine_m(F.col(lon), F.col(lat), F.col("_x"), F.col("_y"))
+    hits = found.join(placed, ["_ix", "_iy"]).select(site_key, key, distance.alias("distance_m"))
+    return top_k(hits, [site_key], [F.col("distance_m"), F.col(key)], k, key).select(
+        site_key, F.col("rank").cast("int").alias("rank"), key, "distance_m")
+
+
+def _coarser(counts: DataFrame, finest: int, bits: int, above: int) -> DataFrame:
+    """Points per cell of ``bits`` bits (_cx, _cy, _n), with the cell of ``above`` bits it lies in."""
+    down, up = (finest - bits) // 2, (bits - above) // 2
+    cells = (counts.groupBy(F.shiftright("_ix", down).alias("_cx"), F.shiftright("_iy", down).alias("_cy"))
+             .agg(F.sum("_n").alias("_n"))
+             .withColumns({"_ix": F.shiftright("_cx", up), "_iy": F.shiftright("_cy", up)}))
+    return F.broadcast(cells) if bits <= BROADCAST_BITS else cells
+
+
+def _cells_in_reach(found: DataFrame, cells: DataFrame, k: int, bits: int, site_key: str, lon: str,
+                    lat: str) -> DataFrame:
+    """The cells within those found so far that can hold one of a site's k nearest points."""
+    width, height = 360.0 / (1 << bits // 2), 180.0 / (1 << bits // 2)
+    x = (F.col("_cx") + 0.5) * width - 180.0
+    y = (F.col("_cy") + 0.5) * height - 90.0
+    # No point of a cell is farther from its centre than its farthest corner.
+    radius = F.greatest(*[haversine_m(x, y, x + width / 2, y + side) for side in (-height / 2, height / 2)])
+    centre = haversine_m(F.col(lon), F.col(lat), x, y)
+    split = found.join(cells, ["_ix", "_iy"]).withColumns({"_far": centre + radius, "_near": centre - radius})
+    of_site = Window.partitionBy(site_key)
+    within = F.sum("_n").over(of_site.orderBy("_far").rowsBetween(Window.unboundedPreceding, 0))
+    bound = F.min(F.when(F.col("_within") >= k, F.col("_far"))).over(of_site)
+    # A metre of slack covers rounding.  Without a bound, the site needs all points.
+    return (split.withColumn("_within", within).withColumn("_bound", bound)
+            .where("_bound is null or _near <= _bound + 1")
+            .select(site_key, lon, lat, F.col("_cx").alias("_ix"), F.col("_cy").alias("_iy")))

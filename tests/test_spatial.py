@@ -70,7 +70,7 @@ def test_nearest_k_matches_brute_force(spark):
 
 def test_nearest_k_reaches_far_sites_and_breaks_ties_by_key(spark):
     # All points in one small cluster; site 2 is on the far side of the globe,
-    # so only the whole-sphere round can settle it.  Two pairs of points are
+    # so its nearest points lie half a globe away.  Two pairs of points are
     # at equal distance from site 1 and are ranked by fid.
     pts = [("b", 151.0, -33.0), ("a", 151.0, -33.0), ("d", 151.02, -33.0), ("c", 150.98, -33.0),
            ("e", 151.5, -33.5), ("f", 152.0, -32.0)]
@@ -87,6 +87,22 @@ def test_nearest_k_reaches_far_sites_and_breaks_ties_by_key(spark):
         assert got == sorted(want)
 
 
+def test_nearest_k_across_the_date_line_and_the_poles(spark):
+    rnd = random.Random(3)
+    pts = [(f"f{i:04d}", rnd.choice([-180.0, 180.0, rnd.uniform(-180, 180)]), rnd.choice([-90.0, 90.0, rnd.uniform(-90, 90)]))
+           for i in range(400)]
+    pts += [(f"g{i:04d}", 10.0, 89.99) for i in range(50)]  # a crowd at one place
+    df = spark.createDataFrame(pts, "fid string, x double, y double").select("fid", F.struct("x", "y").alias("geom"))
+    sites = [(i, rnd.uniform(-180, 180), rnd.uniform(-90, 90)) for i in range(40)]
+    sites += [(50, 180.0, 0.0), (51, -180.0, 0.0), (52, 0.0, 90.0), (53, 77.0, -90.0), (54, 10.0, 89.99)]
+    got = sorted((r.site_id, r["rank"], r.distance_m) for r in
+                 nearest_k(df, spark.createDataFrame(sites, "site_id long, lon double, lat double"), k=7).collect())
+    want = [(s, i + 1, d) for s, lo, la in sites
+            for i, d in enumerate(sorted(_hav(lo, la, x, y) for _, x, y in pts)[:7])]
+    assert [g[:2] for g in got] == [w[:2] for w in sorted(want)]
+    assert all(math.isclose(g[2], w[2], abs_tol=0.01) for g, w in zip(got, sorted(want)))
+
+
 def test_rebalance_cells_respect_cap(spark):
     pts, df = _points(spark, n=1000)
     out = rebalance_cells(df, cap_fraction=0.05).collect()
