@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmap.functions.parsing import file_day_of, split_fields
+from eventmap.operators.actor_network import actor_ranks
 from eventmap.operators.convert import accepted, box_flag, convert_lines, fid_of, in_box
+from eventmap.operators.history import add_to_history, read_history
 from eventmap.operators.ingest import classify_lines
 from eventmap.operators.views import sql_over_view
 from eventmap.plans.tables import export_lines
@@ -151,3 +153,23 @@ def root_code_day_counts(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("globalEventId").alias("distinct_events"),
                  F.avg("avgTone").alias("avg_tone")))
+
+
+def event_version_history(spark: SparkSession, folder: str, history: str | None = None) -> DataFrame:
+    """Every version of each event with the days it was current, kept as a table.
+
+    The earlier half of the lines starts the history and the later file days are added
+    to it, as a daily job would."""
+    history = history or new_run_dir(spark, "event-history")
+    lines = export_lines(spark, folder)
+    day = F.unix_date(file_day_of("file_name"))
+    middle = lines.agg(F.percentile_approx(day, 0.5)).first()[0]
+    if middle is not None:
+        add_to_history(lines.where(day <= middle), history)
+        add_to_history(lines.where(day > middle), history)
+    return read_history(spark, history)
+
+
+def actor_network_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Actors by their weight in the network of who acts on whom, over the last version of each event."""
+    return actor_ranks(latest_event_versions(spark, folder).select("actor1Code", "actor2Code"))

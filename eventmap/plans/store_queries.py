@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmap.functions.geometry import buffer_ring, ring_bounds, z2_cell
 from eventmap.operators.hotspots import hotspots
 from eventmap.operators.rebalance import rebalance_cells
+from eventmap.operators.tiles import TILE_SCHEMA, map_tiles
 from eventmap.operators.views import preview
 from eventmap.plans.ingest import FEATURE_NAME, buffer_query_sql
 from eventmap.plans.tables import stored_features
@@ -162,3 +163,12 @@ def store_text_export(spark: SparkSession, folder: str) -> DataFrame:
         *[c for name in [*FEATURE_COLUMNS, "load_id"] for c in flat.get(name, [F.col(name)])])
     write_text_table(rows, path)
     return read_text_table(spark, path, rows.schema)
+
+
+def build_map_tiles(spark: SparkSession, folder: str, tiles: str | None = None) -> DataFrame:
+    """Write the tiles of a web map, partitioned by zoom level, and read them back."""
+    tiles = tiles or new_run_dir(spark, "map-tiles")
+    features = stored_features(spark, folder).select("fid", "geom", "numMentions")
+    map_tiles(features).hint("rebalance", "zoom").write.partitionBy("zoom").mode("overwrite").parquet(tiles)
+    return spark.read.schema(TILE_SCHEMA).parquet(tiles).select(
+        "zoom", "tile_x", "tile_y", "features", "mentions", "top_fids")
