@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from eventmap.session import written
 
-# Steps between two written tables: they keep plans short and the number of jobs low.
-STEPS = 8
+# Every so many steps, the rest of the way is estimated from the last ones.
+STEPS = 4
 
 
 def actor_ranks(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
@@ -19,7 +19,8 @@ def actor_ranks(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-
 
     Actors who never act give their rank to all others alike.  That scales all ranks by the same
     factor, so the steps leave it out, and dividing by the sum at the end makes up for it.
-    The steps end once none raises a rank by more than the share ``tolerance``.
+    Steps soon shrink by a steady factor.  From it follows about where they lead, and they go
+    on from there, until one changes no rank by more than the share ``tolerance``.
     """
     pairs = written(events.where("actor1Code <> actor2Code").groupBy("actor1Code", "actor2Code")
                     .agg(F.count("*").alias("events")), "actor-pairs")
@@ -28,21 +29,23 @@ def actor_ranks(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-
         F.col("actor1Code").alias("source"), F.col("actor2Code").alias("actor"),
         (damping * F.col("events") / F.col("all_events")).alias("share")), "actor-links")
 
-    def step(weights: DataFrame) -> DataFrame:
-        # Actors on whom nobody acts have no row; their weight is 1.
-        sources = weights.select(F.col("actor").alias("source"), "weight")
-        return links.join(sources, "source", "left").groupBy("actor").agg(
-            (1.0 + F.sum(F.col("share") * F.coalesce("weight", F.lit(1.0)))).alias("weight"))
-
     weights = links.select("actor", F.lit(1.0).alias("weight")).distinct()
+    number, last = 0, None
     while True:
-        for _ in range(STEPS - 1):
-            weights = step(weights)
-        before = weights.withColumnRenamed("weight", "before")
-        weights = written(step(weights).join(before, "actor"), "actor-weights")
-        rise = weights.agg(F.max(F.col("weight") / F.col("before") - 1.0)).first()[0]
-        weights = weights.drop("before")
-        if rise is None or rise <= tolerance:
+        # Actors on whom nobody acts have no row; their weight is 1.
+        sources = weights.select(F.col("actor").alias("source"), "weight")
+        new = links.join(sources, "source", "left").groupBy("actor").agg(
+            (1.0 + F.sum(F.col("share") * F.coalesce("weight", F.lit(1.0)))).alias("new"))
+        change = F.col("new") - F.col("weight")
+        stepped = written(new.join(weights, "actor"), "actor-weights")
+        moved, most = stepped.agg(F.sum(change), F.max(F.abs(change) / F.col("new"))).first()
+        number += 1
+        factor = moved / last if last else 0.0
+        last = moved
+        done = most is None or most <= tolerance
+        rest = factor / (1.0 - factor) if not done and number % STEPS == 0 and 0.0 < factor <= damping else 0.0
+        weights = stepped.select("actor", F.greatest(F.lit(1.0), F.col("new") + rest * change).alias("weight"))
+        if done:
             break
     others = acted.select(F.col("actor1Code").alias("actor")).join(weights, "actor", "anti")
     everyone = weights.union(others.withColumn("weight", F.lit(1.0)))
