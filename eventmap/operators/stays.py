@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from eventmap.schema import EARTH_RADIUS_M
 from eventmap.session import written
 
-# A group: when and where it was opened, the last time in it, and its positions.
-_GROUPS = "fid string, chunk int, opened long, x double, y double, last long, positions long"
+# A group: when and where it was opened, its last position, and how many it has.
+_GROUPS = "fid string, chunk int, opened long, x double, y double, last long, last_x double, last_y double, positions long"
 _OPENER = ["opened", "x", "y"]
 
 
@@ -29,9 +29,20 @@ def stays(positions: DataFrame, metres: float = 1_000.0, seconds: int = 1_800) -
     feature goes on from the one before are grouped again from the group that was open there,
     until none of these changes; tracks soon agree, so this ends after a few rounds.
     """
-    order = ["fid", "at", "x", "y"]
-    seen = written(positions.select("fid", F.unix_micros("timestamp").alias("at"), F.col("geom.x").alias("x"),
+    whole = stay_groups(distinct_positions(positions), metres, seconds)
+    return whole.select("fid", F.timestamp_micros("opened").alias("start_at"),
+                        F.timestamp_micros("end.last").alias("end_at"), "positions", "x", "y")
+
+
+def distinct_positions(positions: DataFrame) -> DataFrame:
+    """Each position once: fid, at (microseconds), x and y.  Rows with a null are left out."""
+    return written(positions.select("fid", F.unix_micros("timestamp").alias("at"), F.col("geom.x").alias("x"),
                                     F.col("geom.y").alias("y")).dropna().distinct(), "positions")
+
+
+def stay_groups(seen: DataFrame, metres: float, seconds: int) -> DataFrame:
+    """The stays with their first position (opened, x, y) and their last one (``end``)."""
+    order = ["fid", "at", "x", "y"]
     chunks = written(seen.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()), "chunks")
     nothing = F.lit(None).cast("double")
     todo = chunks.select("*", F.lit(None).cast("long").alias("opened"), nothing.alias("open_x"), nothing.alias("open_y"))
@@ -50,28 +61,29 @@ def stays(positions: DataFrame, metres: float = 1_000.0, seconds: int = 1_800) -
             *chunks.columns, "open.opened", F.col("open.x").alias("open_x"), F.col("open.y").alias("open_y"))
         entered = written(now.withColumnRenamed("open", "earlier"), "entered")
         found = written(found.join(changed, ["fid", "chunk"], "anti").unionByName(_grouped(todo, metres)), "groups")
-    whole = found.groupBy("fid", *_OPENER).agg(F.max("last").alias("last"), F.sum("positions").alias("positions"))
-    return whole.where(F.col("last") - F.col("opened") >= seconds * 1_000_000).select(
-        "fid", F.timestamp_micros("opened").alias("start_at"), F.timestamp_micros("last").alias("end_at"), "positions", "x", "y")
+    whole = found.groupBy("fid", *_OPENER).agg(F.max(F.struct("last", "last_x", "last_y")).alias("end"),
+                                               F.sum("positions").alias("positions"))
+    return whole.where(F.col("end.last") - F.col("opened") >= seconds * 1_000_000)
 
 
 def _grouped(chunks: DataFrame, metres: float) -> DataFrame:
     """The groups of each feature and chunk, the first of which may go on from an open group."""
     def run(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(c, "ascending") for c in ("at", "x", "y")])
-        group = [rows[c][0].as_py() for c in ("opened", "open_x", "open_y")] + [None, 0]
+        group = [rows[c][0].as_py() for c in ("opened", "open_x", "open_y")] + [None, None, None, 0]
         groups = [group] if group[0] is not None else []
         for at, x, y in zip(*(rows[c].to_pylist() for c in ("at", "x", "y"))):
             if not groups or _distance(group[1], group[2], x, y) > metres:
-                group = [at, x, y, at, 0]
+                group = [at, x, y, at, x, y, 0]
                 groups.append(group)
-            group[3] = at
-            group[4] += 1
-        groups = [g for g in groups if g[4]]
+            group[3:6] = at, x, y
+            group[6] += 1
+        groups = [g for g in groups if g[6]]
         same = [pa.array([k.as_py()] * len(groups), t) for k, t in zip(key, (pa.string(), pa.int32()))]
-        kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.int64())
+        place = (pa.int64(), pa.float64(), pa.float64())
+        kinds = (*place, *place, pa.int64())
         return pa.table([*same, *map(pa.array, zip(*groups), kinds)],
-                        names=["fid", "chunk", "opened", "x", "y", "last", "positions"])
+                        names=["fid", "chunk", "opened", "x", "y", "last", "last_x", "last_y", "positions"])
 
     return chunks.groupBy("fid", "chunk").applyInArrow(run, _GROUPS)
 

@@ -222,3 +222,25 @@ def export_to_feature_topic(spark: SparkSession, export_root: str, topic: str,
     stored = staged.where(F.col("outcome") == "stored").select(*FEATURE_COLUMNS)
     topics.publish(FS.feature_messages_of(stored), topic, 0, "event-features")
     return FS.typed_features(topics.read_topic(spark, topic))
+
+
+def publish_store_changes(spark: SparkSession, export_root: str, store_root: str, topic: str,
+                          published: str, start="2024-01-01", end="2024-01-30",
+                          name: str = FEATURE_NAME) -> DataFrame:
+    """Replace the loads of the file days start..end, publish what that adds to the store or removes
+    from it, and read the topic back.
+
+    ``published`` keeps the fids that readers of the topic hold: at first those of the store before
+    the ingest.  It changes only after a publish, so a run that ends early is made good by running
+    it again; readers may then get some messages twice, which changes nothing for them.
+    """
+    from eventmap.sources import topics
+    from eventmap.streaming import changes
+
+    if not path_exists(spark, f"{published}/_versions"):
+        changes.keep_fids(fstore.read_features(spark, store_root, name), published)
+    store = incremental_ingest(spark, export_root, store_root, start, end, name)
+    messages = changes.change_messages(changes.kept_fids(spark, published), store)
+    topics.publish(messages, topic, topics.next_publish(spark, topic), "event-features")
+    changes.keep_fids(store, published)
+    return changes.typed_changes(topics.read_topic(spark, topic))

@@ -9,6 +9,7 @@ from eventmap.functions.geometry import z2_cell
 from eventmap.operators.encounters import encounters
 from eventmap.operators.spatial import join_points_boxes
 from eventmap.operators.stays import stays
+from eventmap.operators.trips import TRIP_SCHEMA, trips
 from eventmap.plans.area_queries import valid_areas
 from eventmap.plans.tables import export_lines, stored_features, topic_records
 from eventmap.session import new_run_dir
@@ -180,3 +181,12 @@ def feature_encounters(spark: SparkSession, folder: str) -> DataFrame:
 def feature_stays(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when moving features stayed within 1,000 m for half an hour or more."""
     return stays(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))
+
+
+def build_trip_table(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Write the trips of moving features, partitioned by day of departure, and read them back."""
+    table = table or new_run_dir(spark, "trips")
+    found = trips(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))
+    (found.withColumn("day", F.to_date("departed_at")).hint("rebalance", "day")
+     .write.partitionBy("day").mode("overwrite").parquet(table))
+    return spark.read.schema(TRIP_SCHEMA).parquet(table).select(*found.columns)

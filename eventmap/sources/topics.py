@@ -76,6 +76,11 @@ def _next_offset(spark: SparkSession, path: str, seq: int) -> int:
     return 0
 
 
+def next_publish(spark: SparkSession, path: str) -> int:
+    """The number of the publish after all earlier ones."""
+    return max((int(name[4:]) + 1 for name in glob_names(spark, f"{path.rstrip('/')}/seq=*")), default=0)
+
+
 def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8) -> None:
     """Append ``df`` (columns ``key`` and ``value``, binary) as publish ``seq``.
 
