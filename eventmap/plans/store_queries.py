@@ -16,6 +16,7 @@ from eventmap.schema import FEATURE_COLUMNS
 from eventmap.session import new_run_dir
 from eventmap.sources import store as fstore
 from eventmap.sources.text_tables import read_text_table, write_text_table
+from eventmap.sources.versions import read_version, write_version
 
 
 def daily_cell_counts(spark: SparkSession, folder: str, bits: int = 8) -> DataFrame:
@@ -169,6 +170,6 @@ def build_map_tiles(spark: SparkSession, folder: str, tiles: str | None = None)
     """Write the tiles of a web map, partitioned by zoom level, and read them back."""
     tiles = tiles or new_run_dir(spark, "map-tiles")
     features = stored_features(spark, folder).select("fid", "geom", "numMentions")
-    map_tiles(features).hint("rebalance", "zoom").write.partitionBy("zoom").mode("overwrite").parquet(tiles)
-    return spark.read.schema(TILE_SCHEMA).parquet(tiles).select(
+    write_version(map_tiles(features), tiles, "zoom")
+    return read_version(spark, tiles, TILE_SCHEMA).select(
         "zoom", "tile_x", "tile_y", "features", "mentions", "top_fids")

@@ -14,6 +14,7 @@ from eventmap.plans.area_queries import valid_areas
 from eventmap.plans.tables import export_lines, stored_features, topic_records
 from eventmap.session import new_run_dir
 from eventmap.sources import topics
+from eventmap.sources.versions import read_version, write_version
 from eventmap.streaming import features as FS
 from eventmap.streaming import geofence, lateness
 from eventmap.streaming import wordcount as WC
@@ -187,6 +188,5 @@ def build_trip_table(spark: SparkSession, folder: str, table: str | None = None)
     """Write the trips of moving features, partitioned by day of departure, and read them back."""
     table = table or new_run_dir(spark, "trips")
     found = trips(FS.valid_features(topic_records(spark, folder, POSITION_TOPIC)))
-    (found.withColumn("day", F.to_date("departed_at")).hint("rebalance", "day")
-     .write.partitionBy("day").mode("overwrite").parquet(table))
-    return spark.read.schema(TRIP_SCHEMA).parquet(table).select(*found.columns)
+    write_version(found.withColumn("day", F.to_date("departed_at")), table, "day")
+    return read_version(spark, table, TRIP_SCHEMA).select(*found.columns)
