@@ -25,14 +25,14 @@ FEATURE_TOPIC = "feature_messages"
 POSITION_TOPIC = "position_messages"
 
 
-def _glob(name: str) -> str:
+def _file(name: str) -> str:
     return f"{name}.parquet"
 
 
 def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the text topic from the earliest offsets, keys and values as text."""
     run = new_run_dir(spark, "read-text")
-    stream = topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC))
+    stream = topics.read_topic_stream(spark, folder, _file(TEXT_TOPIC))
     out = topics.utf8_records(stream)
     run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out")
     return spark.read.schema(out.schema).parquet(f"{run}/out")
@@ -41,7 +41,7 @@ def read_text_topic(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word count published to a count topic; final counts read back."""
     run = new_run_dir(spark, "word-count")
-    WC.run_word_count(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+    WC.run_word_count(topics.read_topic_stream(spark, folder, _file(TEXT_TOPIC)),
                       topics.folder_publisher(f"{run}/counts-topic", "word-counts"), f"{run}/checkpoint")
     return WC.latest_counts(spark, f"{run}/counts-topic")
 
@@ -49,7 +49,7 @@ def stream_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def stream_word_count_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of a word's count, one per occurrence, kept in a folder."""
     run = new_run_dir(spark, "word-updates")
-    WC.run_word_updates(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+    WC.run_word_updates(topics.read_topic_stream(spark, folder, _file(TEXT_TOPIC)),
                         lambda batch, number: batch.write.mode("overwrite").parquet(f"{run}/out/seq={number}"),
                         f"{run}/checkpoint")
     return spark.read.schema("word string, n long, seq long").parquet(f"{run}/out") \
@@ -61,7 +61,7 @@ def word_count_changelog(spark: SparkSession, folder: str, changelog: str | None
     """Per-occurrence updates published to a changelog topic, read back decoded."""
     changelog = changelog or f"{new_run_dir(spark, 'changelog')}/topic"
     publish = topics.folder_publisher(changelog, "word-count-changelog")
-    WC.run_word_updates(topics.read_topic_stream(spark, folder, _glob(TEXT_TOPIC)),
+    WC.run_word_updates(topics.read_topic_stream(spark, folder, _file(TEXT_TOPIC)),
                         lambda batch, number: publish(WC.count_messages(batch, "n"), number),
                         f"{changelog}.checkpoint")
     return WC.decode_changelog(topics.read_topic(spark, changelog))
@@ -90,7 +90,7 @@ def _feature_stream_job(spark: SparkSession, folder: str, label: str, job,
                         partition_by=None) -> DataFrame:
     run = new_run_dir(spark, label)
     return FS.run_to_folder(spark, folder, f"{run}/out", f"{run}/checkpoint", job,
-                            source_glob=_glob(FEATURE_TOPIC), partition_by=partition_by)
+                            source_entry=_file(FEATURE_TOPIC), partition_by=partition_by)
 
 
 def feature_message_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def feature_stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     messages are quarantined by a companion stream."""
     run = new_run_dir(spark, "feature-state")
     return FS.run_current_state(spark, folder, f"{run}/changes", f"{run}/checkpoint",
-                                source_glob=_glob(FEATURE_TOPIC), quarantine=f"{run}/quarantine")
+                                source_entry=_file(FEATURE_TOPIC), quarantine=f"{run}/quarantine")
 
 
 def live_features_per_area(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +162,7 @@ def geofence_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """Each time a live feature entered or left a watch area, from the feature topic as a stream."""
     run = new_run_dir(spark, "crossings")
     areas = valid_areas(spark, folder).select("area_id", "west", "south", "east", "north")
-    out = geofence.crossings(topics.read_topic_stream(spark, folder, _glob(FEATURE_TOPIC)), areas)
+    out = geofence.crossings(topics.read_topic_stream(spark, folder, _file(FEATURE_TOPIC)), areas)
     run_available(out, f"{run}/checkpoint", sink_path=f"{run}/out")
     return spark.read.schema(out.schema).parquet(f"{run}/out")
 
@@ -170,7 +170,7 @@ def geofence_crossings(spark: SparkSession, folder: str) -> DataFrame:
 def feature_stream_late_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Per feature of the feature and position topics, its messages that are out of time order."""
     run = new_run_dir(spark, "late-messages")
-    feature, position = (topics.read_topic_stream(spark, folder, _glob(t)) for t in (FEATURE_TOPIC, POSITION_TOPIC))
+    feature, position = (topics.read_topic_stream(spark, folder, _file(t)) for t in (FEATURE_TOPIC, POSITION_TOPIC))
     return lateness.run_late_messages(feature.union(position), f"{run}/changes", f"{run}/checkpoint")
 
 

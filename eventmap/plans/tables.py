@@ -21,5 +21,5 @@ def stored_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A topic dump (Kafka record columns) stored as one table file."""
+    """A topic dump (Kafka record columns) stored as a table."""
     return topics.read_topic(spark, folder, f"{name}.parquet")

@@ -35,28 +35,30 @@ RECORD_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
 _READ_SCHEMA = T.StructType(TOPIC_SCHEMA.fields + [T.StructField("seq", T.LongType())])
 
 
-def read_topic(spark: SparkSession, path: str, file_glob: str | None = None) -> DataFrame:
+def _entries(path: str, entry: str | None) -> str:
+    """The topic in ``path``, or the one that is its file or folder named ``entry``.
+
+    Written as a glob, since a stream takes a single file only as a match of one.
+    """
+    return f"{path.rstrip('/')}/{{{entry}}}" if entry else path
+
+
+def read_topic(spark: SparkSession, path: str, entry: str | None = None) -> DataFrame:
     """All records of a topic folder (a batch read from the earliest offset).
 
-    ``file_glob`` selects files of a folder that holds other data too.
+    ``entry`` names one topic, a file or a folder of files, in a folder that holds
+    other data too.
     """
-    reader = spark.read
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob).schema(TOPIC_SCHEMA)
-        return reader.parquet(path).select(*RECORD_COLUMNS)
-    return reader.schema(_READ_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+    return spark.read.schema(_READ_SCHEMA).parquet(_entries(path, entry)).select(*RECORD_COLUMNS)
 
 
-def read_topic_stream(spark: SparkSession, path: str, file_glob: str | None = None,
+def read_topic_stream(spark: SparkSession, path: str, entry: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as a stream from its earliest record."""
+    """The topic as a stream from its earliest record; ``entry`` as in :func:`read_topic`."""
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        return (reader.option("pathGlobFilter", file_glob).schema(TOPIC_SCHEMA)
-                .parquet(path).select(*RECORD_COLUMNS))
-    return reader.schema(_READ_SCHEMA).parquet(path).select(*RECORD_COLUMNS)
+    return reader.schema(_READ_SCHEMA).parquet(_entries(path, entry)).select(*RECORD_COLUMNS)
 
 
 def partition_for(key: Column, partitions: int) -> Column:

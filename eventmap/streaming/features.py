@@ -66,15 +66,14 @@ def archive_rows(records: DataFrame, bits: int = 4) -> DataFrame:
 
 
 def run_to_folder(spark: SparkSession, source: str, sink: str, checkpoint: str, job,
-                  source_glob: str | None = None, max_files_per_trigger: int | None = None,
+                  source_entry: str | None = None, max_files_per_trigger: int | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Run ``job`` (records -> rows) as a stream into an exactly-once file sink
     and return the folder read back."""
-    stream = topics.read_topic_stream(spark, source, source_glob, max_files_per_trigger)
+    stream = topics.read_topic_stream(spark, source, source_entry, max_files_per_trigger)
     out = job(stream)
     run_available(out, checkpoint, sink_path=sink, partition_by=partition_by)
-    return spark.read.schema(out.schema).parquet(sink) if not partition_by else \
-        spark.read.parquet(sink)
+    return spark.read.schema(out.schema).parquet(sink)
 
 
 # ------------------------------------------------------------ current state
@@ -107,7 +106,7 @@ def current_state(records: DataFrame) -> DataFrame:
 
 
 def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint: str,
-                      source_glob: str | None = None,
+                      source_entry: str | None = None,
                       max_files_per_trigger: int | None = None,
                       quarantine: str | None = None) -> DataFrame:
     """Streaming form: upsert by fid, delete on a NULL value.
@@ -117,7 +116,7 @@ def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint
     (one folder per batch id, replaced on retry).  The live table is the
     latest change of each fid that is not a deletion.
     """
-    stream = topics.read_topic_stream(spark, source, source_glob, max_files_per_trigger)
+    stream = topics.read_topic_stream(spark, source, source_entry, max_files_per_trigger)
     agg = latest_per_fid(_state_input(stream))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -128,13 +127,13 @@ def run_current_state(spark: SparkSession, source: str, changes: str, checkpoint
     if quarantine:
         # Invalid messages go to a side folder from a companion query over
         # the same source, running at the same time.
-        side = quarantine_rows(topics.read_topic_stream(spark, source, source_glob,
+        side = quarantine_rows(topics.read_topic_stream(spark, source, source_entry,
                                                         max_files_per_trigger))
         queries.append(start_available(side, f"{checkpoint}-quarantine", sink_path=quarantine))
     await_all(*queries)
     # Fold the changes by offset (not by batch), so the result never depends
     # on the order in which micro-batches delivered a fid's messages.
-    log = spark.read.parquet(changes)
+    log = spark.read.schema(agg.schema).parquet(changes)
     return live_rows(latest_per_fid(log.select("fid", *_STATE_FIELDS)))
 
 

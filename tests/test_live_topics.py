@@ -2,7 +2,9 @@
 
 import json
 import random
+import shutil
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -111,3 +113,16 @@ def test_offsets_go_on_after_small_and_empty_publishes(spark, scratch):
     got = {r.offset: r.value.decode() for r in topics.read_topic(spark, f"{scratch}/t").collect()}
     assert {o: v for o, v in got.items() if o not in (3, 4)} == {0: "a", 1: "b again", 2: "c", 5: "f"}
     assert {got[3], got[4]} == {"d", "e"}
+
+
+def test_a_topic_may_be_a_file_or_a_folder_of_files(spark, scratch):
+    table = spark.createDataFrame(made_up_messages(60, 3), topics.TOPIC_SCHEMA)
+    for name in ("feature_messages", "position_messages", "line_records"):
+        table.repartition(3).write.parquet(f"{scratch}/folder/{name}.parquet")
+        table.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part, = Path(f"{scratch}/{name}").glob("part-*")
+        Path(f"{scratch}/file").mkdir(exist_ok=True)
+        shutil.copy(part, f"{scratch}/file/{name}.parquet")
+    for query in (stream_queries.changelog_latest_counts,):
+        one, many = (query(spark, f"{scratch}/{kind}") for kind in ("file", "folder"))
+        assert one.count() and one.exceptAll(many).count() == many.exceptAll(one).count() == 0, query.__name__
