@@ -124,6 +124,6 @@ def test_a_topic_may_be_a_file_or_a_folder_of_files(spark, scratch):
         Path(f"{scratch}/file").mkdir(exist_ok=True)
         shutil.copy(part, f"{scratch}/file/{name}.parquet")
     for query in (stream_queries.changelog_latest_counts, stream_queries.feature_stream_archive,
-                  stream_queries.feature_stream_cell_counts):
+                  stream_queries.feature_stream_cell_counts, stream_queries.feature_stream_current_state):
         one, many = (query(spark, f"{scratch}/{kind}") for kind in ("file", "folder"))
         assert one.count() and one.exceptAll(many).count() == many.exceptAll(one).count() == 0, query.__name__
