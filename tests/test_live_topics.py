@@ -126,6 +126,6 @@ def test_a_topic_may_be_a_file_or_a_folder_of_files(spark, scratch):
     for query in (stream_queries.changelog_latest_counts, stream_queries.feature_stream_archive,
                   stream_queries.feature_stream_cell_counts, stream_queries.feature_stream_current_state,
                   stream_queries.feature_stream_late_positions, stream_queries.stream_word_count,
-                  stream_queries.stream_word_count_updates):
+                  stream_queries.stream_word_count_updates, stream_queries.word_count_changelog):
         one, many = (query(spark, f"{scratch}/{kind}") for kind in ("file", "folder"))
         assert one.count() and one.exceptAll(many).count() == many.exceptAll(one).count() == 0, query.__name__
