@@ -10,9 +10,7 @@ group, and the product of those two the links between tokens of one group.
 from __future__ import annotations
 
 import hashlib
-from array import array
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -110,45 +108,54 @@ class Aligner:
 
     def __init__(self, bpe: str, model: bytes):
         self.encode_a, self.a_bytes = byte_bpe(bpe, 100_000), byte_level_tokens(bpe)
-        self._ids = partial(array, "I")
         self.encode_b, self.b_bytes = pieces(model)
         self.sizes = [np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes)]
         # Each id's text within a group and at its end, first those of a and then those of b.
         self.names = [b"%d%c" % (i, end) for tokens, ends in ((self.a_bytes, b",|"), (self.b_bytes, b",;"))
                       for i in range(len(tokens)) for end in ends]
+        self.name_sizes = np.array(list(map(len, self.names)))
 
     def __call__(self, segments: list[str]) -> list[Aligned | None]:
         """None for a segment that the tokens of one side don't spell."""
-        spelled = self.spelled(segments)
-        aligned = iter(self._aligned([ab for ab in spelled if ab]))
-        return [next(aligned) if ab else None for ab in spelled]
-
-    def spelled(self, segments: list[str]) -> list[tuple[Sequence[int], Sequence[int]] | None]:
-        """The ids of both sides, or None where the tokens of one don't spell the segment."""
-        encoded = zip(segments, map(self._ids, self.encode_a(segments)), self.encode_b(segments))
-        return [(a, b) if b"".join(map(self.a_bytes.__getitem__, a)) == s.encode()
-                == b"".join(map(self.b_bytes.__getitem__, b)) else None for s, a, b in encoded]
-
-    def _aligned(self, pairs: list[tuple[Sequence[int], Sequence[int]]]) -> Iterator[Aligned]:
-        a, b = (np.fromiter(chain.from_iterable(ids), "int64") for ids in zip(*pairs)) if pairs else np.zeros((2, 0), int)
+        spelled, *tokens = self.spelled(segments)
+        aligned = self._aligned(*tokens)
+        return [next(aligned) if fits else None for fits in spelled]
+
+    def spelled(self, segments: list[str]) -> tuple[list[bool], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Whether the tokens of both sides spell each segment, and for those that do: the
+        joined ids of a, how many each segment has, and the same of b."""
+        texts = list(map(str.encode, segments))
+        a_ids, b_ids = list(self.encode_a(segments)), self.encode_b(segments)
+        sides = [(np.frombuffer(b"".join(a_ids), "<u4").astype("int64"), np.array([len(i) // 4 for i in a_ids], "int64")),
+                 (np.fromiter(chain.from_iterable(b_ids), "int64"), np.array(list(map(len, b_ids)), "int64"))]
+        fits = [True] * len(texts)
+        for (ids, counts), sizes, tokens in zip(sides, self.sizes, (self.a_bytes, self.b_bytes)):
+            found = _slices(b"".join(map(tokens.__getitem__, ids.tolist())), _sums(sizes[ids], counts))
+            fits = [same and text == part for same, text, part in zip(fits, texts, found)]
+        kept = np.array(fits, bool)
+        return fits, *(part for ids, counts in sides for part in (ids[np.repeat(kept, counts)], counts[kept]))
+
+    def _aligned(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> Iterator[Aligned]:
         found = link(self.sizes[0][a], self.sizes[1][b])
         a_group, b_group = found.a_groups.columns, found.b_groups.columns
-        links = a[found.overlaps.rows[found.together]] << 32 | b[found.overlaps.columns[found.together]]
+        a_linked = found.overlaps.rows[found.together]
+        links = a[a_linked] << 32 | b[found.overlaps.columns[found.together]]
         # The tokens in the order of the text: a group's a tokens, then its b tokens.
         names = np.empty(len(a) + len(b), "int64")
         names[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 2 * a + (np.diff(a_group, append=-1) != 0)
         names[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = (
             2 * (len(self.a_bytes) + b) + (np.diff(b_group, append=-1) != 0))
-        names = names.tolist()
-        a_ends, b_ends = (np.cumsum([len(ids) for ids in side], dtype="int64") for side in (zip(*pairs) if pairs else ((), ())))
-        group_ends = a_group[a_ends - 1] + 1
-        link_ends = np.searchsorted(found.overlaps.rows[found.together], a_ends)
-        before = (0, 0, 0, 0)
-        for after in zip(a_ends.tolist(), b_ends.tolist(), group_ends.tolist(), link_ends.tolist()):
-            text = b"".join(map(self.names.__getitem__, names[before[0] + before[1]:after[0] + after[1]]))
-            yield Aligned(after[0] - before[0], after[1] - before[1], after[2] - before[2], text,
-                          links[before[3]:after[3]].tobytes())  # a slice would keep all links in memory
-            before = after
+        a_ends = np.cumsum(n_a)
+        n_groups = np.diff(a_group[a_ends - 1] + 1, prepend=0)
+        n_links = np.diff(np.searchsorted(a_linked, a_ends), prepend=0)
+        texts = _slices(b"".join(map(self.names.__getitem__, names.tolist())), _sums(self.name_sizes[names], n_a + n_b))
+        return map(Aligned, n_a.tolist(), n_b.tolist(), n_groups.tolist(), texts, _slices(links.tobytes(), 8 * n_links))
+
+
+def _slices(joined: bytes, sizes: np.ndarray) -> Iterator[bytes]:
+    """The parts of the given sizes."""
+    ends = np.cumsum(sizes)
+    return map(joined.__getitem__, map(slice, (ends - sizes).tolist(), ends.tolist()))
 
 
 def _known_segments(bpe: str, model: bytes) -> Memo:
@@ -166,12 +173,13 @@ class Block:
 
     def add(self, key: object, segments: list[str], known: Memo) -> None:
         for s in set(segments).difference(self.index):
-            if known[s] is None:
+            aligned = known[s]
+            if aligned is None:
                 segments = []
                 break
             self.index[s] = len(self.index)
-            self.texts[s] = known[s].text
-            self.segments.append(known[s])
+            self.texts[s] = aligned.text
+            self.segments.append(aligned)
         self.ids.append(key)
         text = b"".join(map(self.texts.__getitem__, segments))[:-1]
         self.digests.append(hashlib.sha256(text).hexdigest() if segments else "")
@@ -181,12 +189,12 @@ class Block:
     def row(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         places = np.concatenate(self.places)
         sizes = np.array([len(p) for p in self.places], "<i8")
-        widths = np.array([len(s.links) // 8 for s in self.segments], "<i8")
-        pairs, which = np.unique(np.frombuffer(b"".join(s.links for s in self.segments), "int64"), return_inverse=True)
+        n_a, n_b, n_groups, _, links = zip(*self.segments) if self.segments else [()] * 5
+        widths = np.array(list(map(len, links)), "<i8") // 8
+        pairs, which = np.unique(np.frombuffer(b"".join(links), "int64"), return_inverse=True)
         uses = np.repeat(np.bincount(places, minlength=len(widths)), widths)
         counts = np.bincount(which, uses, len(pairs)).astype("int64")
-        per_segment = {"n_a": [s.n_a for s in self.segments], "n_b": [s.n_b for s in self.segments],
-                       "n_groups": [s.n_groups for s in self.segments], "n_links": widths}
+        per_segment = {"n_a": n_a, "n_b": n_b, "n_groups": n_groups, "n_links": widths}
         columns = {"block": pa.array([number], pa.int64()), "id": _one(pa.array(self.ids, id_type)),
                    "groups_sha256": _one(pa.array(self.digests, pa.string()))}
         columns |= {name: _one(pa.array(_sums(np.array(values, "int64")[places], sizes)))
@@ -233,9 +241,9 @@ def align(docs: DataFrame, bpe: str, model: bytes, text: str = "text") -> DataFr
         for batch in batches:
             rows = []
             for value in batch.column(text):
-                a, b = aligner.spelled([" " + value.as_py()])[0] or ([], []) if value.as_py() else ([], [])
-                found = link(aligner.sizes[0][np.array(a, int)], aligner.sizes[1][np.array(b, int)])
-                rows.append({"a_ids": list(a), "b_ids": b, "overlaps": entries(found.overlaps, "a", "b", "bytes"),
+                _, a, _, b, _ = aligner.spelled([" " + value.as_py()] if value.as_py() else [])
+                found = link(aligner.sizes[0][a], aligner.sizes[1][b])
+                rows.append({"a_ids": a.tolist(), "b_ids": b.tolist(), "overlaps": entries(found.overlaps, "a", "b", "bytes"),
                              "in_groups": entries(found.in_groups(), "a", "b")})
             new = pa.RecordBatch.from_pylist(rows, pa.schema([(c, to_arrow_type(schema[c].dataType)) for c in added]))
             yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + new.columns, names=schema.names)
@@ -247,7 +255,7 @@ PER_DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def link_support(docs: DataFrame, bpe: str, model: bytes, id_column: str = "doc_id", text: str = "text",
-                 block_segments: int = 1 << 20) -> DataFrame:
+                 block_segments: int = 1 << 17) -> DataFrame:
     """How each text's tokens align, and how well the whole corpus supports its links.
 
     Side a is a byte-level ``tokenizers`` file (``bpe``, its JSON text) applied to a
@@ -259,7 +267,9 @@ def link_support(docs: DataFrame, bpe: str, model: bytes, id_column: str = "doc_
     and ``groups_sha256``, the digest of the groups as text (``a1,a2|b1;a3|b2,b3``).
 
     Tasks count the links of about ``block_segments`` words at once, so what is
-    shuffled are the distinct pairs of a block, not the links.  A null or empty text,
+    shuffled are the distinct pairs of a block, not the links.  A block is one row of
+    about a megabyte, and Parquet holds at least 100 rows in memory before it writes
+    them, so much larger blocks exhaust an executor.  A null or empty text,
     or one that either side can't spell, has zeros and an empty digest.  Repeated rows
     count each time.  Other columns are not returned.
     """

@@ -67,7 +67,7 @@ class Memo(dict):
     def add(self, segments: set[str]) -> None:
         """Compute all unknown ``segments`` at once, and keep them until the next call."""
         self.make_room()
-        missing = segments.difference(self)
+        missing = {s for s in segments if s not in self}
         self.size += sum(map(len, missing))
         known = missing & self.older.keys()
         self.update(zip(known, map(self.older.__getitem__, known)))
@@ -99,11 +99,19 @@ def byte_bpe(tokenizer: str, remembered: int = 250_000) -> Callable[[list[str]],
     split = regex.compile(SPLIT).findall
     names = {b: c for c, b in _byte_names().items()}
 
-    def ids(piece: str) -> bytes:
-        return array("I", [t.id for t in model.tokenize(piece.encode().decode("latin-1").translate(names))]).tobytes()
+    def ids(new: list[str]) -> Iterator[bytes]:
+        # All pieces are spelled at once, parted by a byte that UTF-8 never holds.
+        spelled = b"\xff".join(map(str.encode, new)).decode("latin-1").translate(names).split(names[0xFF])
+        return (array("I", [t.id for t in model.tokenize(piece)]).tobytes() for piece in spelled)
 
-    known = Memo(lambda new: map(ids, new), remembered)
-    return lambda texts: (b"".join(map(known.__getitem__, split(text))) for text in texts)
+    known = Memo(ids, remembered)
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        found = list(map(split, texts))
+        known.add(set().union(*found))
+        return (b"".join(map(known.__getitem__, parts)) for parts in found)
+
+    return encode
 
 
 def _byte_names() -> dict[str, int]:

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 from eventmap.llm.alignment import Csr, align, link, link_support
 from eventmap.llm.queries import tokenizer_file
 from eventmap.llm.segments import byte_level_tokens
+from eventmap.session import glob_names, shared_root
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +102,13 @@ def test_links_of_a_table(spark, files):
         assert sum(o.bytes for o in full.overlaps if o.a == i) == size
     assert {(o.a, o.b) for o in full.overlaps} <= {(g.a, g.b) for g in full.in_groups}
     assert (empty.a_ids, empty.b_ids, empty.overlaps, empty.in_groups) == ([], [], [], [])
+
+
+def test_blocks_stay_small_however_many_words_a_task_reads(spark, files):
+    docs = spark.range(0, 600, 1, 1).selectExpr("id as doc_id", "repeat('one more word and ', 150) as text")
+    pattern = f"{shared_root(spark)}/eventmap/aligned-blocks-*"
+    before = set(glob_names(spark, pattern))
+    assert link_support(docs, *files).where("n_links >= 600").count() == 600
+    new, = set(glob_names(spark, pattern)) - before
+    blocks = spark.read.parquet(f"{pattern[:-len('aligned-blocks-*')]}{new}")
+    assert blocks.selectExpr("max(length(places))").first()[0] < 1_000_000
