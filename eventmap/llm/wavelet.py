@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventmap.llm.common import written
-from eventmap.llm.segments import Memo, byte_bpe, cut, shared
+from eventmap.llm.segments import Memo, byte_bpe, cut, groups, shared
 
 BLOCK_BITS = 1 << 16
 MARK = 0x3158_5254_4D56_4157
@@ -211,14 +211,18 @@ def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id
                                                 "documents": len(texts), "tokens": size // 4}], row)
 
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join([*map(known.__getitem__, cut(value.as_py() or "")), last])
-                keys.append(key)
-                texts.append(ids)
-                size += len(ids)
-                if size >= 4 * shard_tokens:
-                    yield shard()
-                    number, keys, texts, size = number + 1, [], [], 0
+            ids_of = iter(batch.column(0).to_pylist())
+            for group in groups(value.as_py() or "" for value in batch.column(1)):
+                cuts = list(map(cut, group))
+                known.add(set().union(*cuts))
+                for segments in cuts:
+                    ids = b"".join([*map(known.__getitem__, segments), last])
+                    keys.append(next(ids_of))
+                    texts.append(ids)
+                    size += len(ids)
+                    if size >= 4 * shard_tokens:
+                        yield shard()
+                        number, keys, texts, size = number + 1, [], [], 0
         if texts:
             yield shard()
 
