@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmap.llm.bpe import read_ranks
-from eventmap.llm.lm import CONTEXT, STEP, Model, score
+from eventmap.llm.lm import CONTEXT, STEP, Model, Words, score
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +97,29 @@ def test_training_grows_with_the_texts(spark, ranks):
         got = score(rows, F.col("doc_id") < 20, ranks, steps=1).where("held_out")
         mean.append(got.agg(F.avg("score")).first()[0])
     assert mean[1] > 0.8 * mean[0]
+
+
+def test_tokens_that_never_occur_have_a_class_of_their_own():
+    counts = np.zeros(5000)
+    counts[::50] = np.arange(100, 0, -1)
+    model = Model.new(counts)
+    assert model.bounds[-2] == 100 and set(model.rank[::50]) == set(range(100))
+
+
+def test_a_training_step_changes_only_what_its_windows_use():
+    model, ids = tiny(), np.arange(20, 40)
+    model.weights["out"][:] = np.random.default_rng(6).normal(size=model.weights["out"].shape)
+    before = model.copy()
+    model.train(iter([ids]), 256, 1, 1, lambda step: 0.01)
+    moved = np.flatnonzero((model.weights["token"] != before.weights["token"]).any(1))
+    assert set(moved) == {*ids[:-1], 256}
+
+
+def test_subwords_of_many_words_equal_those_of_each(ranks):
+    texts = ["Red house, red\tHOUSE", "", "a      b été ", None]
+    words = Words(ranks)
+    got = words.subwords(*words.of(texts))
+    for text, ids in zip(texts, got):
+        lower = (text or "").lower().encode().split()
+        expected = [i for w in lower for i in words.encoding.encode_ordinary(" " + w.decode())]
+        assert ids.tolist() == [*expected, words.end]
