@@ -12,8 +12,10 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, count
 from typing import Any
 
+import numpy as np
 import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -75,6 +77,67 @@ class Memo(dict):
         self.update(zip(new, self.compute(new)))
 
 
+class _Numbers(dict):
+    """The numbers of segments by what follows ``lead`` in them.  New segments are also added to ``new``."""
+
+    def __init__(self, lead: str, new: list[str], numbers: Iterator[int]):
+        super().__init__()
+        self.lead, self.new, self.numbers = lead, new, numbers
+
+    def __missing__(self, rest: str) -> int:
+        self.new.append(self.lead + rest)
+        self[rest] = number = next(self.numbers)
+        return number
+
+
+class Encoder:
+    """The ids of texts; each distinct segment is encoded once and remembered while it fits.
+
+    ``encode`` gives the ids of each segment as unsigned 32-bit integers.  Segments are
+    numbered, so that the ids of many texts are put together at once.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], remembered: int = 400_000,
+                 ids: int = 1 << 22):
+        self.encode, self.limits = encode, (remembered, ids)
+        self.forget()
+
+    def forget(self) -> None:
+        self.new: list[str] = []
+        numbers = count()
+        self.whole, self.spaced = (_Numbers(lead, self.new, numbers) for lead in ("", " "))
+        self.ids, self.ends = np.empty(0, "<u4"), np.zeros(1, "int64")
+        self.white = np.empty(0, bool)  # whether a segment ends with white space
+
+    def _learn(self) -> None:
+        if self.new:
+            found = list(self.encode(self.new))
+            self.ids = np.append(self.ids, np.frombuffer(b"".join(found), "<u4"))
+            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(i) // 4 for i in found]))
+            self.white = np.append(self.white, [s[-1:].isspace() for s in self.new])
+            self.new.clear()
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, as unsigned 32-bit integers."""
+        if len(self.white) > self.limits[0] or len(self.ids) > self.limits[1]:
+            self.forget()
+        numbers = []
+        for text in texts:
+            first, *others = text.split(" ")
+            numbers.append(array("q", [self.whole[first], *map(self.spaced.__getitem__, others)]))
+        self._learn()
+        for i, text in enumerate(texts):
+            # Splitting at every space is much faster than the rule, and differs only for such texts.
+            if text.endswith(" ") or self.white[np.frombuffer(numbers[i], "int64")[:-1]].any():
+                numbers[i] = array("q", map(self.whole.__getitem__, cut(text)))
+        self._learn()
+        joined = np.frombuffer(b"".join(numbers), "int64")
+        starts, sizes = self.ends[joined], np.diff(self.ends)[joined]
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum(list(map(len, numbers)))[:-1]]) if texts else []
+
+
 _SHARED: dict[tuple, Any] = {}
 
 
@@ -107,9 +170,12 @@ def byte_bpe(tokenizer: str, remembered: int = 250_000) -> Callable[[list[str]],
     known = Memo(ids, remembered)
 
     def encode(texts: list[str]) -> Iterator[bytes]:
-        found = list(map(split, texts))
-        known.add(set().union(*found))
-        return (b"".join(map(known.__getitem__, parts)) for parts in found)
+        # Most segments are a space and letters: one piece, which the caller remembers.
+        plain = [t[:1] == " " and t[1:].isalpha() for t in texts]
+        words, others = ids(list(compress(texts, plain))), [split(t) for t, one in zip(texts, plain) if not one]
+        known.add(set().union(*others))
+        parts = iter(others)
+        return (next(words) if one else b"".join(map(known.__getitem__, next(parts))) for one in plain)
 
     return encode
 

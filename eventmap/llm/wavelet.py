@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventmap.llm.common import written
-from eventmap.llm.segments import Memo, byte_bpe, cut, groups, shared
+from eventmap.llm.segments import Encoder, byte_bpe, groups, shared
 
 BLOCK_BITS = 1 << 16
 MARK = 0x3158_5254_4D56_4157
@@ -170,8 +170,8 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
-def _known_ids(tokenizer: str) -> Memo:
-    return Memo(byte_bpe(tokenizer))
+def _encoder(tokenizer: str) -> Encoder:
+    return Encoder(byte_bpe(tokenizer))
 
 
 def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id", text: str = "text",
@@ -194,7 +194,7 @@ def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id
     id_type = to_arrow_type(docs.schema[id_column].dataType)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared(_known_ids, source.value)
+        encode = shared(_encoder, source.value)
         last = np.array([end], "<u4").tobytes()
         task, number, keys, texts, size = TaskContext.get(), 0, [], [], 0
 
@@ -213,10 +213,8 @@ def write(docs: DataFrame, tokenizer: str, folder: str, id_column: str = "doc_id
         for batch in batches:
             ids_of = iter(batch.column(0).to_pylist())
             for group in groups(value.as_py() or "" for value in batch.column(1)):
-                cuts = list(map(cut, group))
-                known.add(set().union(*cuts))
-                for segments in cuts:
-                    ids = b"".join([*map(known.__getitem__, segments), last])
+                for found in encode(group):
+                    ids = found.tobytes() + last
                     keys.append(next(ids_of))
                     texts.append(ids)
                     size += len(ids)

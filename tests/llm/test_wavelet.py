@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from eventmap.llm import wavelet
 from eventmap.llm.queries import tokenizer_file
-from eventmap.llm.segments import Memo, byte_bpe, cut
+from eventmap.llm.segments import Encoder, Memo, byte_bpe, cut
 from eventmap.session import new_run_dir
 
 
@@ -90,3 +90,12 @@ def test_other_id_types_and_empty_tables(spark, tokenizer):
         (i, zlib.crc32(np.array(library(tokenizer)(t) + [50_256], "<u4").tobytes())) for i, t in [("a", "one"), ("b", "two")]]
     nothing = wavelet.write(docs.limit(0), tokenizer, new_run_dir(spark, "ids"), "name", "body")
     assert wavelet.read(nothing).count() == 0 and wavelet.find_tokens(nothing, 3).count() == 0
+
+
+def test_many_texts_encode_like_each_by_the_library(tokenizer):
+    rng = random.Random(8)
+    texts = ["", " ", "a ", " a", "x  y", "a\n b", "it's  \u00e9t\u00e9\t z"] + [
+        "".join(rng.choice("ab  \n\t'1\u00e9 ,") for _ in range(rng.randrange(1, 30))) for _ in range(500)]
+    library, encode = Tokenizer.from_str(tokenizer), Encoder(byte_bpe(tokenizer), remembered=100)
+    for part in (texts[:200], texts[200:], texts):
+        assert [ids.tolist() for ids in encode(part)] == [library.encode(t, add_special_tokens=False).ids for t in part]
