@@ -83,6 +83,18 @@ def next_publish(spark: SparkSession, path: str) -> int:
     return max((int(name[4:]) + 1 for name in glob_names(spark, f"{path.rstrip('/')}/seq=*")), default=0)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Adds ``_number``, the place of each staged row among all, from 0.
+
+    The counts are one row for each writing task, so they go to all tasks and no message is shuffled.
+    """
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(tasks), "_task").withColumn(
+        "_number", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before"))
+
+
 def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8) -> None:
     """Append ``df`` (columns ``key`` and ``value``, binary) as publish ``seq``.
 
@@ -96,15 +108,12 @@ def publish(df: DataFrame, path: str, seq: int, topic: str, partitions: int = 8)
     (df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                partition_for(F.col("key"), partitions).alias("partition"),
                F.monotonically_increasing_id().alias("_id"))
-     .withColumn("_task", F.shiftright("_id", 33)).write.parquet(staged))
+     .withColumn("_task", F.shiftright("_id", 33)).write.option("compression", "zstd").parquet(staged))
     rows = spark.read.parquet(staged)
     base = _next_offset(spark, path, seq)
-    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    tasks = rows.groupBy("_task").agg(F.count("*").alias("_n")).select(
-        "_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    records = rows.join(tasks, "_task").select(
+    records = _numbered(rows).select(
         "key", "value", F.lit(topic).alias("topic"), "partition",
-        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + base).alias("offset"),
+        (F.col("_number") + base).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     records.write.mode("overwrite").parquet(f"{path.rstrip('/')}/seq={seq:07d}")

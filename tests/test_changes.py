@@ -42,3 +42,18 @@ def test_readers_of_the_topic_follow_the_store(spark, scratch):
     assert publish().count() == 4
     live = current_state(topics.read_topic(spark, f"{scratch}/topic"))
     assert [r.globalEventId for r in live.collect()] == ["1"]
+
+
+def test_messages_are_numbered_where_they_lie(spark, scratch):
+    """Whatever size Spark expects the counts to have."""
+    ids = F.monotonically_increasing_id()
+    spark.range(0, 1000, 1, 7).select(F.col("id").alias("value"), ids.alias("_id"), F.shiftright(ids, 33).alias("_task")
+                                      ).write.parquet(f"{scratch}/rows")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = topics._numbered(spark.read.parquet(f"{scratch}/rows"))
+        assert "SortMergeJoin" not in numbered._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.value, r._number) for r in numbered.collect()) == [(n, n) for n in range(1000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
